@@ -34,11 +34,11 @@ def date_parts(d: Column) -> dict[str, Column]:
 
 
 def date_names(d: Column) -> dict[str, Column]:
-    """English month name and short and long weekday names of a date."""
+    """English month name and short and long weekday names of a date; NULL stays NULL."""
     return {
-        "month_name": F.element_at(F.array(*map(F.lit, MONTH_NAMES)), F.month(d)),
-        "weekday_short": F.element_at(F.array(*map(F.lit, WEEKDAY_SHORT)), F.weekday(d) + 1),
-        "weekday_name": F.element_at(F.array(*map(F.lit, WEEKDAY_NAMES)), F.weekday(d) + 1),
+        "month_name": F.date_format(d, "MMM"),
+        "weekday_short": F.date_format(d, "EEE"),
+        "weekday_name": F.date_format(d, "EEEE"),
     }
 
 

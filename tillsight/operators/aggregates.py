@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.dates import MONTH_NAMES, WEEKDAY_NAMES
+from tillsight.functions.dates import WEEKDAY_NAMES
 from tillsight.functions.measures import count_lines, money_sum, quantity_sum, safe_ratio
 
 
@@ -67,7 +67,7 @@ def monthly_sales_trend(fact: DataFrame) -> DataFrame:
     m = dated(fact).groupBy("year", "month").agg(money_sum("sales").alias("sales"))
     return m.select(
         _position(F.col("year"), F.col("month")).alias("position"), "year", "month",
-        F.element_at(F.array(*map(F.lit, MONTH_NAMES)), F.col("month")).alias("month_name"),
+        F.date_format(F.make_date("year", "month", F.lit(1)), "MMM").alias("month_name"),
         _dbl("sales").alias("sales"))
 
 
