@@ -80,34 +80,32 @@ def store_daily_history(fact: DataFrame) -> DataFrame:
 def daily_sales_forecast(history: DataFrame, horizon: int = 28, recent_days: int = 56) -> DataFrame:
     """Forecast each store's daily sales for ``horizon`` days after the history ends.
 
-    forecast = recent level x store weekday index x month-of-year index.
-    The level is the store's mean over the last ``recent_days``, taken out of
-    season by the month index of those days; the weekday index is the store's
-    mean on each weekday over its mean; the month index, pooled over stores,
-    is the mean daily sales of each calendar month over the overall mean.
+    forecast = store level x weekday index x month-of-year index.
+    The weekday and month indexes are learned from all stores together (mean
+    daily sales of each weekday, or calendar month, over the overall mean),
+    which is steadier than per-store patterns on sparse days. The level is the
+    store's mean over the last ``recent_days``, taken out of season by the
+    indexes of those days.
     """
     h = history.withColumns({"dow": F.weekday("date"), "moy": F.month("date")})
     end = h.agg(F.max("date")).scalar()
     mean_all = h.agg(F.avg("sales")).scalar()
-    month_idx = (h.groupBy("moy").agg(F.avg("sales").alias("m"))
-                 .select("moy", F.when(mean_all > 0, F.col("m") / mean_all)
-                         .otherwise(1.0).alias("month_index")))
-    store_mean = h.groupBy("store_id").agg(F.avg("sales").alias("store_mean"))
-    weekday_idx = (h.groupBy("store_id", "dow").agg(F.avg("sales").alias("w"))
-                   .join(store_mean, "store_id")
-                   .select("store_id", "dow",
-                           F.when(F.col("store_mean") > 0, F.col("w") / F.col("store_mean"))
-                           .otherwise(1.0).alias("weekday_index")))
+
+    def index(col: str, name: str) -> DataFrame:
+        return (h.groupBy(col).agg(F.avg("sales").alias("m"))
+                .select(col, F.when(mean_all > 0, F.col("m") / mean_all).otherwise(1.0).alias(name)))
+
+    month_idx, weekday_idx = index("moy", "month_index"), index("dow", "weekday_index")
     recent = (h.where(F.col("date") > F.date_sub(end, recent_days))
-              .join(F.broadcast(month_idx), "moy")
+              .join(F.broadcast(month_idx), "moy").join(F.broadcast(weekday_idx), "dow")
               .groupBy("store_id")
-              .agg((F.avg("sales") / F.greatest(F.avg("month_index"), F.lit(1e-9)))
-                   .alias("level")))
+              .agg((F.avg("sales") / F.greatest(F.avg(F.col("month_index") * F.col("weekday_index")),
+                                                F.lit(1e-9))).alias("level")))
     grid = recent.select(
         "store_id", "level",
         F.explode(F.sequence(F.date_add(end, 1), F.date_add(end, horizon))).alias("forecast_date"),
     ).withColumns({"dow": F.weekday("forecast_date"), "moy": F.month("forecast_date")})
-    return (grid.join(weekday_idx, ["store_id", "dow"], "left")
+    return (grid.join(F.broadcast(weekday_idx), "dow", "left")
             .join(F.broadcast(month_idx), "moy", "left")
             .select("store_id", "forecast_date",
                     F.date_format("forecast_date", "EEE").alias("weekday_short"),
