@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.dates import WEEKDAY_NAMES
 from tillsight.functions.measures import count_lines, money_sum, quantity_sum, safe_ratio
+from tillsight.session import materialize
 
 
 def _dbl(c: Column | str) -> Column:
@@ -167,7 +168,7 @@ def keep_top(df: DataFrame, top: DataFrame, label: str) -> DataFrame:
 
 def top_occupation_value(fact: DataFrame, k: int = 12) -> DataFrame:
     """The ``k`` best-selling occupations, ordered by sales per active customer."""
-    pre = per_customer(fact, ["occupation"])
+    pre = materialize(per_customer(fact, ["occupation"]))
     v = keep_top(customer_value(pre, ["occupation"]), top_occupations(pre, k), "occupation")
     return v.select(_position(F.col("sales_per_customer").asc(), F.col("occupation").asc())
                     .alias("position"), "occupation", *VALUE_COLUMNS)
@@ -175,7 +176,7 @@ def top_occupation_value(fact: DataFrame, k: int = 12) -> DataFrame:
 
 def occupation_rank(fact: DataFrame, k: int = 12) -> DataFrame:
     """The top occupations ranked by sales per active customer, highest first."""
-    pre = per_customer(fact, ["occupation"])
+    pre = materialize(per_customer(fact, ["occupation"]))
     v = keep_top(customer_value(pre, ["occupation"]), top_occupations(pre, k), "occupation")
     return v.select("occupation", "sales_per_customer",
                     _position(F.col("sales_per_customer").desc(), F.col("occupation").asc())
@@ -187,7 +188,7 @@ def occupation_region_value(fact: DataFrame, k: int = 12) -> DataFrame:
 
     A customer who buys in two regions counts in each.
     """
-    pre = per_customer(fact, ["occupation", "sales_region"])
+    pre = materialize(per_customer(fact, ["occupation", "sales_region"]))
     v = keep_top(customer_value(pre, ["occupation", "sales_region"]),
                  top_occupations(pre, k), "occupation")
     return v.select("occupation", "sales_region", "sales", "active_customers",
@@ -196,7 +197,7 @@ def occupation_region_value(fact: DataFrame, k: int = 12) -> DataFrame:
 
 def occupation_member_mix(fact: DataFrame, k: int = 12) -> DataFrame:
     """Each card tier's share of a top occupation's distinct customers."""
-    pre = per_customer(fact, ["occupation", "member_card"])
+    pre = materialize(per_customer(fact, ["occupation", "member_card"]))
     pairs = keep_top(
         pre.groupBy("occupation", "member_card").agg(F.count("customer_id").alias("customers")),
         top_occupations(pre, k), "occupation")
@@ -325,16 +326,26 @@ def kpi_slice_grid(fact: DataFrame) -> DataFrame:
 
     A rolled-up column is NULL with its ``*_all`` flag true. Lines without a
     date are left out of the sets that group by year. Distinct counts are
-    exact within each row's group.
+    exact within each row's group. The lines are first reduced to one row per
+    (year, region, gender, customer, store), which keeps both distinct counts
+    exact and shrinks what the eight grouping sets expand.
     """
-    g = (fact.cube("year", "sales_region", "gender")
-         .agg(*kpi_columns(), count_lines().alias("lines"),
-              F.grouping("year").alias("g_year"), F.grouping("sales_region").alias("g_region"),
-              F.grouping("gender").alias("g_gender")))
+    keys = ["year", "sales_region", "gender"]
+    pre = fact.groupBy(*keys, "customer_id", "store_id").agg(
+        money_sum("sales").alias("sales"), money_sum("profit").alias("profit"),
+        quantity_sum().alias("quantity"), count_lines().alias("lines"))
+    g = pre.cube(*keys).agg(
+        F.sum("sales").alias("total_sales"), F.sum("profit").alias("total_profit"),
+        F.sum("quantity").alias("total_quantity"),
+        F.count_distinct("customer_id").alias("active_customers"),
+        F.count_distinct("store_id").alias("active_stores"), F.sum("lines").alias("lines"),
+        F.grouping("year").alias("g_year"), F.grouping("sales_region").alias("g_region"),
+        F.grouping("gender").alias("g_gender"))
     g = g.where(~((F.col("g_year") == 0) & F.col("year").isNull()))
     return g.select(
         "year", (F.col("g_year") == 1).alias("year_all"),
         "sales_region", (F.col("g_region") == 1).alias("sales_region_all"),
         "gender", (F.col("g_gender") == 1).alias("gender_all"),
         _dbl("total_sales").alias("total_sales"), _dbl("total_profit").alias("total_profit"),
-        "total_quantity", "active_customers", "active_stores", "lines")
+        F.col("total_quantity").cast("bigint").alias("total_quantity"),
+        "active_customers", "active_stores", F.col("lines").cast("bigint").alias("lines"))

@@ -16,6 +16,7 @@ from tillsight.functions.dates import WEEKDAY_SHORT, parse_dates
 from tillsight.functions.measures import count_lines, money_sum
 from tillsight.operators.aggregates import customer_value, dated, per_customer, top_occupations
 from tillsight.operators.filters import filter_years
+from tillsight.session import materialize
 
 # Most labels one axis of a matrix may carry; the axis is brought to the
 # driver as a literal list, so its size is checked.
@@ -83,8 +84,8 @@ def label_grid(rows: DataFrame, row_col: str, col_col: str, col_labels: list) ->
 
 def region_store_type_matrix(fact: DataFrame) -> DataFrame:
     """Sales and lines for every sales region and store type seen in the lines; 0 for gaps."""
-    pairs = fact.groupBy("sales_region", "store_type").agg(
-        money_sum("sales").alias("sales"), count_lines().alias("lines"))
+    pairs = materialize(fact.groupBy("sales_region", "store_type").agg(
+        money_sum("sales").alias("sales"), count_lines().alias("lines")))
     regions = pairs.select("sales_region").distinct()
     grid = label_grid(regions, "sales_region", "store_type", axis_labels(pairs, "store_type"))
     j = grid.join(pairs, ["sales_region", "store_type"], "left")
@@ -99,7 +100,7 @@ def occupation_region_matrix(fact: DataFrame, k: int = 12) -> DataFrame:
     ``occupation_rank`` orders the occupations by their overall sales per
     customer, highest first, where a customer buying in two regions counts once.
     """
-    pre = per_customer(fact, ["occupation", "sales_region"])
+    pre = materialize(per_customer(fact, ["occupation", "sales_region"]))
     top_pre = pre.join(F.broadcast(top_occupations(pre, k).select("occupation")),
                        "occupation", "left_semi")
     pairs = customer_value(top_pre, ["occupation", "sales_region"])

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.measures import count_lines, money_sum
 from tillsight.functions.text import strip
 from tillsight.operators.aggregates import dated
+from tillsight.session import materialize
 
 # --- customer segments ------------------------------------------------------
 
@@ -37,13 +38,13 @@ def rfm_features(fact: DataFrame) -> DataFrame:
 
 
 def customer_segments(fact: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 100,
-                      tol: float = 1e-6) -> DataFrame:
+                      tol: float = 1e-4) -> DataFrame:
     """Group customers by recency, frequency and spend with k-means, iterated until stable.
 
     Features are log-scaled and standardized. Segments are numbered 1..k from
     the highest to the lowest average spend, so the numbering is stable.
     """
-    rfm = rfm_features(fact)
+    rfm = materialize(rfm_features(fact))
     logs = rfm.select("customer_id", "recency_days", "frequency", "monetary",
                       F.log1p("recency_days").alias("r"), F.log1p("frequency").alias("f"),
                       F.log1p(F.greatest("monetary", F.lit(0.0))).alias("m"))
@@ -87,7 +88,7 @@ def daily_sales_forecast(history: DataFrame, horizon: int = 28, recent_days: int
     store's mean over the last ``recent_days``, taken out of season by the
     indexes of those days.
     """
-    h = history.withColumns({"dow": F.weekday("date"), "moy": F.month("date")})
+    h = materialize(history).withColumns({"dow": F.weekday("date"), "moy": F.month("date")})
     end = h.agg(F.max("date")).scalar()
     mean_all = h.agg(F.avg("sales")).scalar()
 
@@ -133,7 +134,7 @@ def customer_profiles(customers: DataFrame, fact: DataFrame) -> DataFrame:
              .agg(money_sum("sales").cast("double").alias("sales"), count_lines().alias("lines"),
                   F.count_distinct("transaction_date").alias("active_days")))
     p = demo.join(spend, "customer_id", "left")
-    return p.select(
+    return materialize(p).select(
         "customer_id", *CATEGORICAL,
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in NUMERIC],
         F.when(F.size("cards") == 1, F.col("cards")[0]).alias("member_card"))
