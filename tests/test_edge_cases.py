@@ -135,3 +135,20 @@ def test_gap_fill_covers_every_day(fact, tables):
     rows = grids.calendar_gap_fill(fact, days).collect()
     assert len(rows) == 365
     assert {r.date: r.sales for r in rows}[dt.date(1997, 12, 31)] == 12.0
+
+
+def test_heavy_customer_join_matches_plain_join(spark):
+    from pyspark.sql import functions as F
+    from tillsight.operators.joins import join_dimension
+    # A third of the rows on one key, a duplicated dimension key and NULL keys.
+    big = spark.range(30_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).when(F.col("id") % 101 == 5, F.lit(None))
+        .otherwise(F.col("id") % 500).cast("bigint").alias("customer_id"), F.col("id").alias("line"))
+    dim = spark.range(0, 400).select(F.col("id").alias("customer_id"),
+                                     (F.col("id") % 7).cast("string").alias("label"))
+    dim = dim.unionByName(dim.where("customer_id = 1"))
+    split = join_dimension(big, dim, "customer_id", max_rows=10)
+    plain = big.join(dim, "customer_id", "left")
+    assert sorted(map(tuple, split.select("line", "customer_id", "label").collect()), key=repr) == \
+        sorted(map(tuple, plain.select("line", "customer_id", "label").collect()), key=repr)
+    assert split.count() == plain.count() > 30_000

@@ -25,17 +25,71 @@ BROADCAST_ROWS = 200_000
 _bounded: dict[tuple[str, int, int], bool] = {}
 
 
+def is_bounded(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
+    """True if ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1 rows, once."""
+    spark = df.sparkSession
+    key = (spark.sparkContext.applicationId, df.semanticHash(), max_rows)
+    if key not in _bounded:
+        _bounded[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _bounded[key]
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows and is remembered per plan,
     so each dimension is measured once per application.
     """
-    spark = df.sparkSession
-    key = (spark.sparkContext.applicationId, df.semanticHash(), max_rows)
-    if key not in _bounded:
-        _bounded[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _bounded[key] else df
+    return F.broadcast(df) if is_bounded(df, max_rows) else df
+
+
+# Share of lines above which a customer id is joined apart from the others,
+# and the share of lines sampled to find such ids.
+HOT_KEY_SHARE = 0.01
+HOT_KEY_SAMPLE = 0.01
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE,
+             sample: float = HOT_KEY_SAMPLE, seed: int = 17) -> list:
+    """Key values on roughly ``share`` or more of the rows, found from a sample.
+
+    At most about 1/share values qualify, so the list is small by construction.
+    """
+    s = df.select(key).where(F.col(key).isNotNull()).sample(fraction=sample, seed=seed)
+    counts = s.groupBy(key).count()
+    total = s.count()
+    if total == 0:
+        return []
+    rows = counts.where(F.col("count") >= share * total / 2).limit(int(2 / share)).collect()
+    return [r[0] for r in rows]
+
+
+def skew_safe_left_join(big: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Left join of a large table with a dimension too big to broadcast.
+
+    Rows of heavy keys are joined to a broadcast of just their dimension rows;
+    the rest take the shuffle join. No task receives a heavy key's rows from
+    the shuffle, whatever share of the table it holds.
+    """
+    hot = hot_keys(big, key)
+    if not hot:
+        return big.join(dim, key, "left")
+    is_hot = F.col(key).isin(hot)
+    hot_rows = big.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, "left")
+    cold_rows = big.where(~is_hot | F.col(key).isNull()).join(dim, key, "left")
+    return hot_rows.unionByName(cold_rows)
+
+
+def join_dimension(big: DataFrame, dim: DataFrame, key: str,
+                   max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Left join with a dimension: broadcast when bounded, else split heavy keys."""
+    if is_bounded(dim, max_rows):
+        return big.join(F.broadcast(dim), key, "left")
+    if big.isStreaming:
+        # Heavy keys cannot be sampled ahead of a stream; adaptive execution
+        # splits skewed partitions within each micro-batch.
+        return big.join(dim, key, "left")
+    return skew_safe_left_join(big, dim, key)
 
 
 def union_extracts(extracts: Iterable[DataFrame]) -> DataFrame:
@@ -91,8 +145,8 @@ def sales_fact(lines: DataFrame, customers: DataFrame, products: DataFrame,
     cust = customers.select("customer_id", "gender", "education", "occupation", "member_card")
     fact = (dated_lines(lines)
             .join(bounded_broadcast(prod), "product_id", "left")
-            .join(bounded_broadcast(stor), "store_id", "left")
-            .join(bounded_broadcast(cust), "customer_id", "left"))
+            .join(bounded_broadcast(stor), "store_id", "left"))
+    fact = join_dimension(fact, cust, "customer_id")
     fact = line_measures(fact)
     if fill_labels:
         fact = fill_unknown(fact, FACT_LABELS)

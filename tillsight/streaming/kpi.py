@@ -1,8 +1,11 @@
 """Headline totals and exact distinct counts kept current as extract files arrive.
 
-Exact distinct counts cannot be summed across batches, so the results table
-keeps the set of customer and store ids seen so far next to one row of
-running totals. Each micro-batch merges into it exactly once under its id.
+Exact distinct counts cannot be summed across batches. Two streams read the
+same files: one adds each batch's sums to a one-row totals table, the other
+keeps the customer and store ids seen so far in Spark's streaming state
+(``dropDuplicates``) and adds the number of first-seen ids of each batch.
+Both merge each micro-batch exactly once under its batch id, so the state
+written per batch is proportional to the batch, not to all ids seen.
 """
 
 from __future__ import annotations
@@ -10,61 +13,75 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.measures import PRICE_TYPE, money_sum, quantity_sum
+from tillsight.functions.measures import money_sum, quantity_sum
 from tillsight.sources.versioned import VersionedTable
 from tillsight.streaming.common import sales_file_stream
 from tillsight.streaming.daily_store import Dimensions
 
-KEYS = ["kind", "id"]
-VALUES = ["sales", "profit", "quantity", "lines"]
+KEYS = ["kind"]
+VALUES = ["sales", "profit", "quantity", "lines", "ids"]
 
 
-def batch_rows(fact: DataFrame) -> DataFrame:
-    """One batch as merge rows: its totals, and one row per distinct customer and store id."""
-    zero = F.lit(0).cast("decimal(38,6)")
-    totals = fact.agg(F.lit("total").alias("kind"), F.lit(None).cast("bigint").alias("id"),
-                      money_sum("sales").cast("decimal(38,6)").alias("sales"),
-                      money_sum("profit").cast("decimal(38,6)").alias("profit"),
-                      quantity_sum().alias("quantity"), F.count(F.lit(1)).alias("lines"))
+def batch_totals(fact: DataFrame) -> DataFrame:
+    """One batch's sums as a merge row."""
+    return fact.agg(F.lit("total").alias("kind"),
+                    money_sum("sales").cast("decimal(38,6)").alias("sales"),
+                    money_sum("profit").cast("decimal(38,6)").alias("profit"),
+                    quantity_sum().alias("quantity"), F.count(F.lit(1)).alias("lines"),
+                    F.lit(0).cast("bigint").alias("ids"))
+
+
+def tagged_ids(fact: DataFrame) -> DataFrame:
+    """The non-null customer and store ids of the lines, tagged by kind."""
+    ids = F.array(F.struct(F.lit("customer").alias("kind"), F.col("customer_id").alias("id")),
+                  F.struct(F.lit("store").alias("kind"), F.col("store_id").alias("id")))
+    return fact.select(F.inline(ids)).where(F.col("id").isNotNull())
 
-    def ids(col: str, kind: str) -> DataFrame:
-        return (fact.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("id"))
-                .agg(F.count(F.lit(1)).alias("lines"))
-                .select(F.lit(kind).alias("kind"), "id", zero.alias("sales"),
-                        zero.alias("profit"), F.lit(0).cast("bigint").alias("quantity"), "lines"))
 
-    return totals.unionByName(ids("customer_id", "customer")).unionByName(ids("store_id", "store"))
+def new_id_counts(first_seen: DataFrame) -> DataFrame:
+    """Counts of first-seen ids per kind as merge rows."""
+    zero = F.lit(0).cast("decimal(38,6)")
+    return first_seen.groupBy("kind").agg(F.count(F.lit(1)).alias("ids")).select(
+        "kind", zero.alias("sales"), zero.alias("profit"), F.lit(0).cast("bigint").alias("quantity"),
+        F.lit(0).cast("bigint").alias("lines"), "ids")
 
 
 def kpi_view(state: DataFrame | None, spark: SparkSession) -> DataFrame:
     if state is None:
-        state = spark.createDataFrame([], f"kind string, id bigint, sales {PRICE_TYPE}, "
-                                          f"profit {PRICE_TYPE}, quantity bigint, lines bigint")
-    is_total = F.col("kind") == "total"
-    return state.agg(
-        F.coalesce(F.sum(F.when(is_total, F.col("sales"))), F.lit(0)).cast("double")
-        .alias("total_sales"),
-        F.coalesce(F.sum(F.when(is_total, F.col("profit"))), F.lit(0)).cast("double")
-        .alias("total_profit"),
-        F.coalesce(F.sum(F.when(is_total, F.col("quantity"))), F.lit(0)).cast("bigint")
-        .alias("total_quantity"),
-        F.count_if(F.col("kind") == "customer").alias("active_customers"),
-        F.count_if(F.col("kind") == "store").alias("active_stores"),
-        F.coalesce(F.sum(F.when(is_total, F.col("lines"))), F.lit(0)).cast("bigint")
-        .alias("lines"))
+        state = spark.createDataFrame([], "kind string, sales decimal(38,6), "
+                                          "profit decimal(38,6), quantity bigint, lines bigint, "
+                                          "ids bigint")
+
+    def pick(kind: str, col: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col(col))), F.lit(0))
+
+    return state.agg(pick("total", "sales").cast("double").alias("total_sales"),
+                     pick("total", "profit").cast("double").alias("total_profit"),
+                     pick("total", "quantity").cast("bigint").alias("total_quantity"),
+                     pick("customer", "ids").cast("bigint").alias("active_customers"),
+                     pick("store", "ids").cast("bigint").alias("active_stores"),
+                     pick("total", "lines").cast("bigint").alias("lines"))
 
 
 def run_kpi_totals(spark: SparkSession, source_dir: str, dims: Dimensions, job_dir: str,
                    glob: str = "transactions_*.parquet", files_per_batch: int = 1) -> DataFrame:
     """Process every file that has arrived, then return the one-row headline figures."""
-    table = VersionedTable(spark, f"{job_dir}/kpi_state", KEYS, VALUES)
+    totals = VersionedTable(spark, f"{job_dir}/totals", KEYS, VALUES)
+    firsts = VersionedTable(spark, f"{job_dir}/first_seen", KEYS, VALUES)
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(f"batch-{batch_id}", batch_rows(dims.fact(batch)))
+    def stream() -> DataFrame:
+        return dims.fact(sales_file_stream(spark, source_dir, glob, files_per_batch))
 
-    query = (sales_file_stream(spark, source_dir, glob, files_per_batch).writeStream
-             .foreachBatch(merge_batch)
-             .option("checkpointLocation", f"{job_dir}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return kpi_view(table.read(), spark)
+    sums = (stream().writeStream
+            .foreachBatch(lambda b, i: totals.merge(f"batch-{i}", batch_totals(b)))
+            .option("checkpointLocation", f"{job_dir}/checkpoint_totals")
+            .trigger(availableNow=True).start())
+    seen = (tagged_ids(stream()).dropDuplicates(["kind", "id"]).writeStream
+            .foreachBatch(lambda b, i: firsts.merge(f"batch-{i}", new_id_counts(b)))
+            .option("checkpointLocation", f"{job_dir}/checkpoint_ids")
+            .trigger(availableNow=True).start())
+    sums.awaitTermination()
+    seen.awaitTermination()
+    parts = [t for t in (totals.read(), firsts.read()) if t is not None]
+    state = parts[0].unionByName(parts[1]) if len(parts) == 2 else (parts[0] if parts else None)
+    return kpi_view(state, spark)
