@@ -1,73 +1,47 @@
-"""Daily sales read in posting order, with lines posted too late set aside.
+"""Daily sales read as a stream in posting order, with lines posted too late set aside.
 
 A line is late when it reaches the extract more than seven days after its
 sale day ended, that is at or after 00:00 UTC of the sale date plus 8 days.
-Late lines go to a side table for review. On-time lines are summed per sale
-day by a stateful operator that uses the posting time as event time: once
-the watermark passes a day's deadline no on-time line can still arrive, so
-the operator marks the day final and drops its state.
-
-The input must arrive in posting order, as a live feed delivers it; lines
-posted before the watermark would be discarded by the stateful operator.
+Late lines go to a side table for review through a file sink. On-time lines
+are summed per sale day within each micro-batch (a partial aggregation, so a
+busy day never lands on one task) and added to a day table exactly once under
+the batch id. A posting clock keeps the latest posting time seen; a day is
+final once the clock passes its deadline, because from then on every line of
+that day is late. The totals are exact in any arrival order; finality
+assumes lines arrive in posting order, as a live feed delivers them.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tillsight.functions.measures import count_lines, money_sum
 from tillsight.sources.versioned import VersionedTable
 from tillsight.streaming.common import sales_file_stream
 from tillsight.streaming.daily_store import Dimensions
 
-# The per-day state function runs in Python workers; ship it with the task.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Days after the sale date at whose 00:00 UTC a posted line counts as late.
 LATE_AFTER_DAYS = 8
-_DAY_MS = 86_400_000
-_MICROS = 1_000_000
 
 LATE_SCHEMA = ("transaction_date date, store_id bigint, customer_id bigint, "
                "product_id bigint, quantity bigint, posted_at timestamp, sales decimal(38,6)")
 
 
+def deadline_seconds(date_col: str = "transaction_date") -> F.Column:
+    """Epoch seconds of 00:00 UTC on the sale date plus 8 days; independent of session time zone."""
+    return (F.unix_date(date_col) + LATE_AFTER_DAYS) * 86_400
+
+
 def classify(fact: DataFrame) -> DataFrame:
-    """Dated lines with their posting deadline and a late flag; time-zone independent."""
-    deadline_s = (F.unix_date("transaction_date") + LATE_AFTER_DAYS) * 86_400
+    """Dated lines with a late flag."""
     return (fact.where(F.col("transaction_date").isNotNull())
-            .withColumn("late", F.unix_seconds("posted_at") >= deadline_s))
-
-
-def _day_totals(key: tuple, batches: Iterator[pd.DataFrame],
-                state: GroupState) -> Iterator[pd.DataFrame]:
-    day = key[0]
-    if state.hasTimedOut:
-        micros, lines = state.get
-        state.remove()
-        final = True
-    else:
-        micros, lines = state.get if state.exists else (0, 0)
-        for pdf in batches:
-            micros += int(pdf["sales_micros"].sum())
-            lines += len(pdf)
-        state.update((micros, lines))
-        deadline = pd.Timestamp(day, tz="UTC") + pd.Timedelta(days=LATE_AFTER_DAYS)
-        state.setTimeoutTimestamp(int(deadline.value // 1_000_000))
-        final = False
-    yield pd.DataFrame({"transaction_date": [day], "on_time_micros": [micros],
-                        "on_time_lines": [lines], "final": [final]})
+            .withColumn("late", F.unix_seconds("posted_at") >= deadline_seconds()))
 
 
 def run_late_lines(spark: SparkSession, source_dir: str, dims: Dimensions, job_dir: str,
                    glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """Process every arrived file in order; return on-time and late totals per sale day."""
+    """Process every arrived file; return on-time and late totals per sale day."""
     lines = classify(dims.fact(sales_file_stream(spark, source_dir, glob, files_per_batch)))
 
     late_query = (lines.where("late")
@@ -78,47 +52,50 @@ def run_late_lines(spark: SparkSession, source_dir: str, dims: Dimensions, job_d
                   .option("checkpointLocation", f"{job_dir}/checkpoint_late")
                   .trigger(availableNow=True).start())
 
-    table = VersionedTable(spark, f"{job_dir}/on_time_days", ["transaction_date"],
-                           ["on_time_micros", "on_time_lines", "final"])
+    days = VersionedTable(spark, f"{job_dir}/on_time_days", ["transaction_date"],
+                          ["on_time_sales", "on_time_lines"])
+    clock = VersionedTable(spark, f"{job_dir}/posting_clock", ["clock"], ["posted_until"])
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.groupBy("transaction_date").agg(
-            F.max_by(F.struct("on_time_micros", "on_time_lines", "final"), "final").alias("v"))
-        table.merge(f"batch-{batch_id}", latest.select("transaction_date", "v.*"), how="replace")
-
-    on_time = (lines.where(~F.col("late"))
-               .withColumn("sales_micros",
-                           F.coalesce(F.col("sales"), F.lit(0)) * F.lit(_MICROS))
-               .withColumn("sales_micros", F.col("sales_micros").cast("bigint"))
-               .withWatermark("posted_at", "0 seconds")
-               .groupBy("transaction_date")
-               .applyInPandasWithState(
-                   _day_totals,
-                   "transaction_date date, on_time_micros bigint, on_time_lines bigint, "
-                   "final boolean",
-                   "micros bigint, lines bigint", "update", GroupStateTimeout.EventTimeTimeout))
-    day_query = (on_time.writeStream.outputMode("update").foreachBatch(merge_batch)
+        on_time = (batch.where(~F.col("late")).groupBy("transaction_date")
+                   .agg(money_sum("sales").cast("decimal(38,6)").alias("on_time_sales"),
+                        count_lines().alias("on_time_lines")))
+        days.merge(f"batch-{batch_id}", on_time)
+        latest = batch.agg(F.lit("posted").alias("clock"),
+                           F.max(F.unix_seconds("posted_at")).alias("posted_until"))
+        clock.merge(f"batch-{batch_id}", latest.where(F.col("posted_until").isNotNull()),
+                    how="max")
+
+    day_query = (lines.writeStream.foreachBatch(merge_batch)
                  .option("checkpointLocation", f"{job_dir}/checkpoint_days")
                  .trigger(availableNow=True).start())
     late_query.awaitTermination()
     day_query.awaitTermination()
-    return late_lines_view(spark, job_dir, table)
+    return late_lines_view(spark, job_dir, days)
+
+
+def day_status(days: VersionedTable, clock: VersionedTable) -> DataFrame | None:
+    """On-time totals per day with a flag telling whether the day is final."""
+    d, c = days.read(), clock.read()
+    if d is None:
+        return None
+    until = c.agg(F.max("posted_until")).scalar() if c is not None else F.lit(None)
+    return d.withColumn("final", deadline_seconds() <= until)
 
 
-def late_lines_view(spark: SparkSession, job_dir: str, table: VersionedTable) -> DataFrame:
-    """On-time totals per day (final or still open) beside the late lines of that day."""
-    days = table.read()
-    if days is None:
-        days = spark.createDataFrame([], "transaction_date date, on_time_micros bigint, "
-                                         "on_time_lines bigint, final boolean")
+def late_lines_view(spark: SparkSession, job_dir: str, days: VersionedTable) -> DataFrame:
+    """On-time totals per day beside the late lines of that day."""
+    d = days.read()
+    if d is None:
+        d = spark.createDataFrame([], "transaction_date date, on_time_sales decimal(38,6), "
+                                      "on_time_lines bigint")
     late = (spark.read.schema(LATE_SCHEMA).parquet(f"{job_dir}/late_lines")
             .groupBy("transaction_date")
             .agg(F.coalesce(F.sum("sales"), F.lit(0)).alias("late_sales"),
                  F.count(F.lit(1)).alias("late_lines")))
-    j = days.join(late, "transaction_date", "full")
-    on_time_sales = (F.coalesce(F.col("on_time_micros"), F.lit(0)).cast("decimal(38,0)")
-                     / F.lit(_MICROS)).cast("double")
-    return j.select("transaction_date", on_time_sales.alias("on_time_sales"),
+    j = d.join(late, "transaction_date", "full")
+    return j.select("transaction_date",
+                    F.coalesce("on_time_sales", F.lit(0)).cast("double").alias("on_time_sales"),
                     F.coalesce("on_time_lines", F.lit(0)).cast("bigint").alias("on_time_lines"),
                     F.coalesce("late_sales", F.lit(0)).cast("double").alias("late_sales"),
                     F.coalesce("late_lines", F.lit(0)).cast("bigint").alias("late_lines"))
