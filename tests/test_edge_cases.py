@@ -152,3 +152,20 @@ def test_heavy_customer_join_matches_plain_join(spark):
     assert sorted(map(tuple, split.select("line", "customer_id", "label").collect()), key=repr) == \
         sorted(map(tuple, plain.select("line", "customer_id", "label").collect()), key=repr)
     assert split.count() == plain.count() > 30_000
+
+
+def test_all_occupations_when_no_top_limit(fact):
+    top = {r.occupation for r in agg.occupation_region_value(fact, k=None).collect()}
+    assert top == {"Clerk", "Unknown", "Driver"}
+    assert {r.occupation for r in agg.occupation_region_value(fact, k=1).collect()} == {"Clerk"}
+
+
+def test_written_fact_gives_the_same_reports(spark, fact, scratch):
+    from tillsight.plans.fact import written_sales_fact
+    from tillsight.plans.loads import write_sales_fact
+    report = write_sales_fact(fact, f"{scratch}/fact")
+    assert (report.rows, report.total_sales) == (7, 40.0)
+    again = written_sales_fact(spark, f"{scratch}/fact")
+    assert tuple(agg.kpi_summary(again).first()) == tuple(agg.kpi_summary(fact).first())
+    assert sorted(map(tuple, agg.kpi_slice_grid(again).collect()), key=repr) == \
+        sorted(map(tuple, agg.kpi_slice_grid(fact).collect()), key=repr)

@@ -145,28 +145,29 @@ def occupation_value(fact: DataFrame) -> DataFrame:
                     .alias("position"), "occupation", *VALUE_COLUMNS)
 
 
-def top_labels(totals: DataFrame, label: str, measure: str, k: int) -> DataFrame:
+def top_labels(totals: DataFrame, label: str, measure: str, k: int | None) -> DataFrame:
     """The ``k`` labels with the largest measure, ties by label; columns label, rank.
 
     ``totals`` holds one row per label. The result has at most ``k`` rows, a
-    proven bound for broadcasting it into a semi join.
+    proven bound for broadcasting it into a semi join; ``k=None`` keeps every
+    label, which is only as small as the label's domain.
     """
-    return (totals.select(label, _position(F.col(measure).desc(), F.col(label).asc()).alias("rank"))
-            .where(F.col("rank") <= k))
+    ranked = totals.select(label, _position(F.col(measure).desc(), F.col(label).asc()).alias("rank"))
+    return ranked if k is None else ranked.where(F.col("rank") <= k)
 
 
-def top_occupations(pre: DataFrame, k: int = 12) -> DataFrame:
+def top_occupations(pre: DataFrame, k: int | None = 12) -> DataFrame:
     """Top occupations by total sales, from ``per_customer`` rows keyed by occupation."""
     totals = pre.groupBy("occupation").agg(F.sum("sales").alias("sales"))
     return top_labels(totals, "occupation", "sales", k)
 
 
 def keep_top(df: DataFrame, top: DataFrame, label: str) -> DataFrame:
-    """Rows of ``df`` whose label is among the ``top`` labels."""
+    """Rows of ``df`` whose label is among the ``top`` labels (a bounded top-k list)."""
     return df.join(F.broadcast(top.select(label)), label, "left_semi").select(*df.columns)
 
 
-def top_occupation_value(fact: DataFrame, k: int = 12) -> DataFrame:
+def top_occupation_value(fact: DataFrame, k: int | None = 12) -> DataFrame:
     """The ``k`` best-selling occupations, ordered by sales per active customer."""
     pre = materialize(per_customer(fact, ["occupation"]))
     v = keep_top(customer_value(pre, ["occupation"]), top_occupations(pre, k), "occupation")
@@ -174,7 +175,7 @@ def top_occupation_value(fact: DataFrame, k: int = 12) -> DataFrame:
                     .alias("position"), "occupation", *VALUE_COLUMNS)
 
 
-def occupation_rank(fact: DataFrame, k: int = 12) -> DataFrame:
+def occupation_rank(fact: DataFrame, k: int | None = 12) -> DataFrame:
     """The top occupations ranked by sales per active customer, highest first."""
     pre = materialize(per_customer(fact, ["occupation"]))
     v = keep_top(customer_value(pre, ["occupation"]), top_occupations(pre, k), "occupation")
@@ -183,7 +184,7 @@ def occupation_rank(fact: DataFrame, k: int = 12) -> DataFrame:
                     .alias("rank"))
 
 
-def occupation_region_value(fact: DataFrame, k: int = 12) -> DataFrame:
+def occupation_region_value(fact: DataFrame, k: int | None = 12) -> DataFrame:
     """Sales per active customer by occupation and store region, top occupations only.
 
     A customer who buys in two regions counts in each.
@@ -195,7 +196,7 @@ def occupation_region_value(fact: DataFrame, k: int = 12) -> DataFrame:
                     "sales_per_customer")
 
 
-def occupation_member_mix(fact: DataFrame, k: int = 12) -> DataFrame:
+def occupation_member_mix(fact: DataFrame, k: int | None = 12) -> DataFrame:
     """Each card tier's share of a top occupation's distinct customers."""
     pre = materialize(per_customer(fact, ["occupation", "member_card"]))
     pairs = keep_top(
@@ -206,7 +207,7 @@ def occupation_member_mix(fact: DataFrame, k: int = 12) -> DataFrame:
                         (_dbl("customers") * 100 / _dbl(total)).alias("share_pct"))
 
 
-def top_occupation_lines(fact: DataFrame, k: int = 12) -> DataFrame:
+def top_occupation_lines(fact: DataFrame, k: int | None = 12) -> DataFrame:
     """Fact rows of the ``k`` occupations with the largest total sales."""
     totals = fact.groupBy("occupation").agg(money_sum("sales").alias("sales"))
     return keep_top(fact, top_labels(totals, "occupation", "sales", k), "occupation")

@@ -94,7 +94,7 @@ def region_store_type_matrix(fact: DataFrame) -> DataFrame:
                     F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"))
 
 
-def occupation_region_matrix(fact: DataFrame, k: int = 12) -> DataFrame:
+def occupation_region_matrix(fact: DataFrame, k: int | None = 12) -> DataFrame:
     """Sales per active customer as top occupation by region; 0 where a pair has no line.
 
     ``occupation_rank`` orders the occupations by their overall sales per

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.operators.joins import (
-    returns_fact, sales_fact, tagged_extracts, union_extracts,
+    FACT_COLUMNS, returns_fact, sales_fact, tagged_extracts, union_extracts,
 )
 from tillsight.sources.tables import RetailTables, read_tables
 
@@ -28,6 +29,17 @@ def sales_fact_of(spark: SparkSession, root: str, fill_labels: bool = True) -> D
     return fact_from(read_tables(spark, root), fill_labels)
 
 
+def written_sales_fact(spark: SparkSession, path: str) -> DataFrame:
+    """A fact table written by ``build_sales_fact``, money back as exact decimals.
+
+    Reports over the written fact skip the joins and date parsing, and filters
+    on year and month prune its partitions. The stored doubles hold at most
+    six decimals, so the decimal cast restores the exact amounts.
+    """
+    df = spark.read.parquet(path).select(*FACT_COLUMNS)
+    return df.withColumns({c: F.col(c).cast("decimal(38,6)") for c in ("sales", "cost", "profit")})
+
+
 def returns_fact_of(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root)
     return returns_fact(t.return_lines, t.products, t.stores, t.regions)

@@ -48,12 +48,16 @@ def schema_in_header_order(header: Sequence[str], schema: StructType) -> StructT
     return StructType([by_name.get(h, StructField(h, StringType(), True)) for h in header])
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a CSV file set with a header, binding the declared schema by header name.
 
     A malformed record or a value that does not fit its type fails the read.
-    Every declared column must be in the header.
+    Every declared column must be in the header. Without a schema, column
+    types are inferred from the data, which costs an extra pass over it.
     """
+    if schema is None:
+        return (spark.read.options(**{**READ_OPTIONS, "enforceSchema": "true"})
+                .option("inferSchema", "true").csv(path))
     header = read_header(spark, path)
     missing = [f.name for f in schema.fields if f.name not in header]
     if missing:
