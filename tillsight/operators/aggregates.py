@@ -350,3 +350,27 @@ def kpi_slice_grid(fact: DataFrame) -> DataFrame:
         _dbl("total_sales").alias("total_sales"), _dbl("total_profit").alias("total_profit"),
         F.col("total_quantity").cast("bigint").alias("total_quantity"),
         "active_customers", "active_stores", F.col("lines").cast("bigint").alias("lines"))
+
+
+def customer_retention_by_cohort(fact: DataFrame) -> DataFrame:
+    """Share of each first-purchase cohort still buying n months later.
+
+    A cohort is the customers whose first dated purchase fell in one month.
+    Customers are reduced to one row per active month first, so the join back
+    to their cohort moves at most one row per customer and month.
+    """
+    months = (fact.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
+              .select("customer_id", (F.col("year") * 12 + F.col("month") - 1).alias("m"))
+              .distinct())
+    first = months.groupBy("customer_id").agg(F.min("m").alias("cohort"))
+    active = (months.join(first, "customer_id")
+              .groupBy("cohort", (F.col("m") - F.col("cohort")).alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("active_customers")))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort"))
+    return active.select(
+        (F.floor(F.col("cohort") / 12)).cast("int").alias("cohort_year"),
+        (F.col("cohort") % 12 + 1).cast("int").alias("cohort_month"),
+        F.col("months_since").cast("int"), "active_customers",
+        size.alias("cohort_customers"),
+        (_dbl("active_customers") * 100 / _dbl(size)).alias("retention_pct"))

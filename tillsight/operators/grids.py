@@ -116,3 +116,19 @@ def occupation_region_matrix(fact: DataFrame, k: int | None = 12) -> DataFrame:
          .join(rank, "occupation", "left"))
     return j.select("occupation", "sales_region", F.col("occupation_rank").cast("int"),
                     F.coalesce(F.col("sales_per_customer"), F.lit(0.0)).alias("sales_per_customer"))
+
+
+def store_type_weekday_mix(fact: DataFrame) -> DataFrame:
+    """Sales of each store type on each weekday, as a full grid with the weekday's share."""
+    from tillsight.functions.dates import WEEKDAY_NAMES
+    cells = (dated(fact).groupBy("store_type", "weekday_name")
+             .agg(money_sum("sales").alias("sales")))
+    types = cells.select("store_type").distinct()
+    grid = types.select("store_type", F.posexplode(F.array(*map(F.lit, WEEKDAY_NAMES)))
+                        .alias("offset", "weekday_name"))
+    j = grid.join(cells, ["store_type", "weekday_name"], "left").withColumn(
+        "sales", F.coalesce(F.col("sales"), F.lit(0).cast("decimal(38,6)")))
+    total = F.sum("sales").over(Window.partitionBy("store_type"))
+    share = F.when(total != 0, F.col("sales").cast("double") * 100 / total.cast("double"))
+    return j.select("store_type", "weekday_name", (F.col("offset") + 1).cast("int").alias("position"),
+                    F.col("sales").cast("double").alias("sales"), share.alias("share_pct"))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.measures import count_lines, money_sum, quantity_sum, round_money
+from tillsight.functions.measures import money_sum, quantity_sum, round_money
 
 PRODUCT_KEYS = ["product_name", "product_brand"]
 
@@ -104,6 +104,16 @@ def ordinal_sort(df: DataFrame, col: str, order: Sequence[str], name: str = "pos
     return df.withColumn(name, F.nullif(pos, F.lit(0)).cast("int"))
 
 
-__all__ = ["count_lines", "numbered", "ordinal_sort", "product_table_page", "product_totals",
-           "sort_page", "top_brands_by_profit", "top_k", "top_occupations_by_sales",
-           "top_products", "top_products_by_region", "top_stores_by_sales"]
+
+
+def brand_share_by_region(fact: DataFrame) -> DataFrame:
+    """Each brand's sales and share of its store region's sales, ranked within the region."""
+    g = fact.groupBy("sales_region", "product_brand").agg(money_sum("sales").alias("sales"))
+    region_total = F.sum("sales").over(Window.partitionBy("sales_region"))
+    n = numbered(g.withColumn("region_sales", region_total),
+                 [F.col("sales").desc(), F.col("product_brand").asc()],
+                 partition=["sales_region"])
+    share = F.when(F.col("region_sales") != 0,
+                   _dbl(F.col("sales")) * 100 / _dbl(F.col("region_sales")))
+    return n.select("sales_region", "rank", "product_brand", _dbl(F.col("sales")).alias("sales"),
+                    share.alias("share_pct"))

@@ -594,3 +594,58 @@ CSV_SCAN_PROJECTED = """
 SELECT CASE WHEN transaction_date = '' THEN NULL ELSE transaction_date END AS transaction_date,
        product_id, customer_id, store_id, quantity
 FROM transactions_1998"""
+
+CUSTOMER_RETENTION_BY_COHORT = _with_fact("""
+, m AS (
+  SELECT DISTINCT customer_id, year * 12 + month - 1 AS m FROM fact
+  WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
+), f AS (SELECT customer_id, min(m) AS cohort FROM m GROUP BY 1
+), a AS (
+  SELECT cohort, m.m - cohort AS months_since, count(*) AS active_customers
+  FROM m JOIN f USING (customer_id) GROUP BY 1, 2
+)
+SELECT CAST(floor(cohort / 12) AS INTEGER) AS cohort_year, CAST(cohort % 12 + 1 AS INTEGER) AS cohort_month,
+       CAST(months_since AS INTEGER) AS months_since, active_customers,
+       max(active_customers) FILTER (WHERE months_since = 0) OVER (PARTITION BY cohort) AS cohort_customers,
+       CAST(active_customers AS DOUBLE) * 100 / CAST(max(active_customers) FILTER (WHERE months_since = 0)
+         OVER (PARTITION BY cohort) AS DOUBLE) AS retention_pct
+FROM a""")
+
+BRAND_SHARE_BY_REGION = _with_fact("""
+, g AS (SELECT sales_region, product_brand, coalesce(sum(sales), 0) AS s FROM fact GROUP BY 1, 2)
+SELECT sales_region,
+       CAST(row_number() OVER (PARTITION BY sales_region ORDER BY s DESC, product_brand) AS INTEGER) AS rank,
+       product_brand, CAST(s AS DOUBLE) AS sales,
+       CASE WHEN sum(s) OVER (PARTITION BY sales_region) <> 0
+            THEN CAST(s AS DOUBLE) * 100 / CAST(sum(s) OVER (PARTITION BY sales_region) AS DOUBLE) END
+         AS share_pct
+FROM g""")
+
+STORE_TYPE_WEEKDAY_MIX = _with_fact(f"""
+, c AS (
+  SELECT store_type, weekday_name, coalesce(sum(sales), 0) AS s FROM fact {DATED} GROUP BY 1, 2
+), t AS (SELECT DISTINCT store_type FROM c),
+wd(position, weekday_name) AS (VALUES (1, 'Monday'), (2, 'Tuesday'), (3, 'Wednesday'),
+  (4, 'Thursday'), (5, 'Friday'), (6, 'Saturday'), (7, 'Sunday')),
+g AS (
+  SELECT t.store_type, wd.weekday_name, wd.position, coalesce(c.s, 0) AS s
+  FROM t CROSS JOIN wd LEFT JOIN c ON c.store_type = t.store_type AND c.weekday_name = wd.weekday_name
+)
+SELECT store_type, weekday_name, CAST(position AS INTEGER) AS position, CAST(s AS DOUBLE) AS sales,
+       CASE WHEN sum(s) OVER (PARTITION BY store_type) <> 0
+            THEN CAST(s AS DOUBLE) * 100 / CAST(sum(s) OVER (PARTITION BY store_type) AS DOUBLE) END
+         AS share_pct
+FROM g""")
+
+RETURNS_BY_BRAND = _with_fact(f""", rf AS ({BUILD_RETURNS_FACT}), s AS (
+  SELECT product_brand, coalesce(sum(quantity), 0) AS q FROM fact GROUP BY 1
+), x AS (
+  SELECT {_strip("coalesce(product_brand, 'Unknown')")} AS product_brand,
+         sum(return_quantity) AS q FROM rf GROUP BY 1
+)
+SELECT coalesce(s.product_brand, x.product_brand) AS product_brand,
+       CAST(coalesce(s.q, 0) AS BIGINT) AS sold_quantity,
+       CAST(coalesce(x.q, 0) AS BIGINT) AS returned_quantity,
+       CASE WHEN coalesce(s.q, 0) <> 0 THEN CAST(coalesce(x.q, 0) AS DOUBLE) / CAST(s.q AS DOUBLE) END
+         AS return_rate
+FROM s FULL JOIN x ON s.product_brand = x.product_brand""")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.dates import with_date_columns
 from tillsight.functions.measures import format_count, format_money, quantity_sum
+from tillsight.functions.text import strip
 from tillsight.operators import aggregates as agg
 from tillsight.operators import audits, grids, joins, ranking, sketches
 from tillsight.operators import filters as flt
@@ -324,3 +325,29 @@ def normalize_return_keys(spark: SparkSession, root: str) -> DataFrame:
     r = read_tables(spark, root).return_lines
     return joins.return_keys(r).select("return_date", "product_id", "store_id", "quantity")
 
+
+
+def customer_retention_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    return agg.customer_retention_by_cohort(sales_fact_of(spark, root))
+
+
+def brand_share_by_region(spark: SparkSession, root: str) -> DataFrame:
+    return ranking.brand_share_by_region(sales_fact_of(spark, root))
+
+
+def store_type_weekday_mix(spark: SparkSession, root: str) -> DataFrame:
+    return grids.store_type_weekday_mix(sales_fact_of(spark, root))
+
+
+def returns_by_brand(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold and returned per product brand; unmatched products count as 'Unknown'."""
+    brand = strip(F.coalesce(F.col("product_brand"), F.lit("Unknown"))).alias("product_brand")
+    sold = (sales_fact_of(spark, root).groupBy("product_brand")
+            .agg(quantity_sum().alias("sold_quantity")))
+    returned = (returns_fact_of(spark, root).groupBy(brand)
+                .agg(F.sum("return_quantity").alias("returned_quantity")))
+    j = sold.join(returned, "product_brand", "full")
+    s = F.coalesce(F.col("sold_quantity"), F.lit(0)).cast("bigint")
+    r = F.coalesce(F.col("returned_quantity"), F.lit(0)).cast("bigint")
+    return j.select("product_brand", s.alias("sold_quantity"), r.alias("returned_quantity"),
+                    F.when(s != 0, r.cast("double") / s.cast("double")).alias("return_rate"))
