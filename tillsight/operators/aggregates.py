@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.dates import WEEKDAY_NAMES
 from tillsight.functions.measures import count_lines, money_sum, quantity_sum, safe_ratio
+from tillsight.operators.joins import bounded_broadcast
 from tillsight.session import materialize
 
 
@@ -162,15 +163,21 @@ def top_occupations(pre: DataFrame, k: int | None = 12) -> DataFrame:
     return top_labels(totals, "occupation", "sales", k)
 
 
-def keep_top(df: DataFrame, top: DataFrame, label: str) -> DataFrame:
-    """Rows of ``df`` whose label is among the ``top`` labels (a bounded top-k list)."""
-    return df.join(F.broadcast(top.select(label)), label, "left_semi").select(*df.columns)
+def keep_top(df: DataFrame, top: DataFrame, label: str, k: int | None) -> DataFrame:
+    """Rows of ``df`` whose label is among the ``top`` labels.
+
+    A top-k list has at most k rows and is broadcast as it is; without a
+    limit the list is broadcast only after its size is checked.
+    """
+    labels = top.select(label)
+    small = F.broadcast(labels) if k is not None else bounded_broadcast(labels)
+    return df.join(small, label, "left_semi").select(*df.columns)
 
 
 def top_occupation_value(fact: DataFrame, k: int | None = 12) -> DataFrame:
     """The ``k`` best-selling occupations, ordered by sales per active customer."""
     pre = materialize(per_customer(fact, ["occupation"]))
-    v = keep_top(customer_value(pre, ["occupation"]), top_occupations(pre, k), "occupation")
+    v = keep_top(customer_value(pre, ["occupation"]), top_occupations(pre, k), "occupation", k)
     return v.select(_position(F.col("sales_per_customer").asc(), F.col("occupation").asc())
                     .alias("position"), "occupation", *VALUE_COLUMNS)
 
@@ -178,7 +185,7 @@ def top_occupation_value(fact: DataFrame, k: int | None = 12) -> DataFrame:
 def occupation_rank(fact: DataFrame, k: int | None = 12) -> DataFrame:
     """The top occupations ranked by sales per active customer, highest first."""
     pre = materialize(per_customer(fact, ["occupation"]))
-    v = keep_top(customer_value(pre, ["occupation"]), top_occupations(pre, k), "occupation")
+    v = keep_top(customer_value(pre, ["occupation"]), top_occupations(pre, k), "occupation", k)
     return v.select("occupation", "sales_per_customer",
                     _position(F.col("sales_per_customer").desc(), F.col("occupation").asc())
                     .alias("rank"))
@@ -191,7 +198,7 @@ def occupation_region_value(fact: DataFrame, k: int | None = 12) -> DataFrame:
     """
     pre = materialize(per_customer(fact, ["occupation", "sales_region"]))
     v = keep_top(customer_value(pre, ["occupation", "sales_region"]),
-                 top_occupations(pre, k), "occupation")
+                 top_occupations(pre, k), "occupation", k)
     return v.select("occupation", "sales_region", "sales", "active_customers",
                     "sales_per_customer")
 
@@ -201,7 +208,7 @@ def occupation_member_mix(fact: DataFrame, k: int | None = 12) -> DataFrame:
     pre = materialize(per_customer(fact, ["occupation", "member_card"]))
     pairs = keep_top(
         pre.groupBy("occupation", "member_card").agg(F.count("customer_id").alias("customers")),
-        top_occupations(pre, k), "occupation")
+        top_occupations(pre, k), "occupation", k)
     total = F.sum("customers").over(Window.partitionBy("occupation"))
     return pairs.select("occupation", "member_card", "customers",
                         (_dbl("customers") * 100 / _dbl(total)).alias("share_pct"))
@@ -210,7 +217,7 @@ def occupation_member_mix(fact: DataFrame, k: int | None = 12) -> DataFrame:
 def top_occupation_lines(fact: DataFrame, k: int | None = 12) -> DataFrame:
     """Fact rows of the ``k`` occupations with the largest total sales."""
     totals = fact.groupBy("occupation").agg(money_sum("sales").alias("sales"))
-    return keep_top(fact, top_labels(totals, "occupation", "sales", k), "occupation")
+    return keep_top(fact, top_labels(totals, "occupation", "sales", k), "occupation", k)
 
 
 def quarterly_sales(fact: DataFrame) -> DataFrame:
@@ -279,7 +286,7 @@ def store_performance(fact: DataFrame, stores: DataFrame) -> DataFrame:
               F.count_distinct("customer_id").alias("active_customers"),
               F.count_distinct("transaction_date").alias("active_days")))
     sqft = stores.select("store_id", "total_sqft")
-    j = g.join(F.broadcast(sqft), "store_id", "left")
+    j = g.join(bounded_broadcast(sqft), "store_id", "left")
     per_sqft = F.when(F.col("total_sqft") != 0, _dbl("sales") / _dbl("total_sqft"))
     return j.select("store_id", "store_name", "store_type", "sales_region",
                     _dbl("sales").alias("sales"), _dbl("profit").alias("profit"), "lines",

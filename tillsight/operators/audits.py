@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.dates import parse_dates
 from tillsight.functions.measures import count_lines, money_sum
 from tillsight.operators.filters import Slice
-from tillsight.operators.joins import bounded_broadcast
+from tillsight.operators.joins import join_dimension
 
 
 def bad_dates(tagged_lines: DataFrame) -> DataFrame:
@@ -21,9 +21,9 @@ def bad_dates(tagged_lines: DataFrame) -> DataFrame:
 
 
 def _key_counts(df: DataFrame, key: str, dim: DataFrame, dim_key: str) -> DataFrame:
-    ids = dim.select(F.col(dim_key).alias("_id")).where(F.col("_id").isNotNull()).distinct()
-    ids = bounded_broadcast(ids).withColumn("_matched", F.lit(True))
-    j = df.select(key).join(ids, F.col(key) == F.col("_id"), "left")
+    ids = (dim.select(F.col(dim_key).alias(key)).where(F.col(key).isNotNull()).distinct()
+           .withColumn("_matched", F.lit(True)))
+    j = join_dimension(df.select(key), ids, key)
     orphan = F.col(key).isNotNull() & F.col("_matched").isNull()
     return j.agg(F.lit(key).alias("key_name"),
                  F.count_if(F.col(key).isNull()).alias("null_rows"),

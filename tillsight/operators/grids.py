@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.dates import WEEKDAY_SHORT, parse_dates
 from tillsight.functions.measures import count_lines, money_sum
-from tillsight.operators.aggregates import customer_value, dated, per_customer, top_occupations
+from tillsight.operators.aggregates import (
+    customer_value, dated, keep_top, per_customer, top_occupations,
+)
 from tillsight.operators.filters import filter_years
 from tillsight.session import materialize
 
@@ -101,8 +103,7 @@ def occupation_region_matrix(fact: DataFrame, k: int | None = 12) -> DataFrame:
     customer, highest first, where a customer buying in two regions counts once.
     """
     pre = materialize(per_customer(fact, ["occupation", "sales_region"]))
-    top_pre = pre.join(F.broadcast(top_occupations(pre, k).select("occupation")),
-                       "occupation", "left_semi")
+    top_pre = keep_top(pre, top_occupations(pre, k), "occupation", k)
     pairs = customer_value(top_pre, ["occupation", "sales_region"])
     by_customer = (top_pre.groupBy("occupation", "customer_id")
                    .agg(F.sum("sales").alias("sales"), F.sum("lines").alias("lines")))

@@ -72,9 +72,9 @@ def skew_safe_left_join(big: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     the shuffle, whatever share of the table it holds.
     """
     hot = hot_keys(big, key)
-    if not hot:
-        return big.join(dim, key, "left")
     is_hot = F.col(key).isin(hot)
+    if not hot or not is_bounded(dim.where(is_hot)):
+        return big.join(dim, key, "left")
     hot_rows = big.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, "left")
     cold_rows = big.where(~is_hot | F.col(key).isNull()).join(dim, key, "left")
     return hot_rows.unionByName(cold_rows)

@@ -55,6 +55,7 @@ def customer_segments(fact: DataFrame, k: int = 4, seed: int = 7, max_iter: int
                predictionCol="cluster"),
     ]).fit(logs)
     scored = model.transform(logs)
+    # One row per cluster, k rows in all.
     order = (scored.groupBy("cluster").agg(F.avg("monetary").alias("avg_spend"))
              .select("cluster", F.row_number().over(
                  Window.orderBy(F.col("avg_spend").desc(), "cluster")).alias("segment")))
@@ -96,6 +97,7 @@ def daily_sales_forecast(history: DataFrame, horizon: int = 28, recent_days: int
         return (h.groupBy(col).agg(F.avg("sales").alias("m"))
                 .select(col, F.when(mean_all > 0, F.col("m") / mean_all).otherwise(1.0).alias(name)))
 
+    # Twelve and seven rows: small enough to broadcast by construction.
     month_idx, weekday_idx = index("moy", "month_index"), index("dow", "weekday_index")
     recent = (h.where(F.col("date") > F.date_sub(end, recent_days))
               .join(F.broadcast(month_idx), "moy").join(F.broadcast(weekday_idx), "dow")
