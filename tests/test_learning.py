@@ -56,3 +56,11 @@ def test_card_propensity_beats_majority_on_held_out_customers(spark, odd_dir):
     assert acc > majority
     everyone = learning.score_member_cards(model, profiles)
     assert everyone.count() == profiles.count()
+
+
+def test_backtest_scores_every_store_on_the_held_out_days(spark, odd_dir):
+    history = learning.store_daily_history(fact_from(read_tables(spark, odd_dir)))
+    bt = learning.forecast_backtest(history, horizon=28).collect()
+    stores = history.select("store_id").distinct().count()
+    assert len(bt) == stores and all(r.days == 28 for r in bt)
+    assert sum(r.rmse for r in bt) < sum(r.flat_rmse for r in bt)

@@ -381,3 +381,23 @@ def customer_retention_by_cohort(fact: DataFrame) -> DataFrame:
         F.col("months_since").cast("int"), "active_customers",
         size.alias("cohort_customers"),
         (_dbl("active_customers") * 100 / _dbl(size)).alias("retention_pct"))
+
+
+def basket_size_by_store(fact: DataFrame) -> DataFrame:
+    """Lines, units and sales per customer visit for each store and month.
+
+    Without a basket id, a visit is one customer's lines at one store on one
+    day. Lines are reduced to visits first, so the store totals shuffle one
+    row per visit and task rather than every line.
+    """
+    visits = (dated(fact).where(F.col("customer_id").isNotNull() & F.col("store_id").isNotNull())
+              .groupBy("store_id", "year", "month", "customer_id", "transaction_date")
+              .agg(count_lines().alias("lines"), quantity_sum().alias("quantity"),
+                   money_sum("sales").alias("sales")))
+    g = visits.groupBy("store_id", "year", "month").agg(
+        F.count(F.lit(1)).alias("visits"), F.sum("lines").alias("lines"),
+        F.sum("quantity").alias("quantity"), F.sum("sales").alias("sales"))
+    return g.select("store_id", "year", "month", "visits", "lines",
+                    (_dbl("lines") / _dbl("visits")).alias("lines_per_visit"),
+                    (_dbl("quantity") / _dbl("visits")).alias("units_per_visit"),
+                    (_dbl("sales") / _dbl("visits")).alias("sales_per_visit"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import parse_dates
-from tillsight.functions.measures import count_lines, money_sum
+from tillsight.functions.measures import money_sum
 from tillsight.operators.filters import Slice
 from tillsight.operators.joins import join_dimension
 
@@ -93,7 +93,3 @@ def slice_audit(fact: DataFrame, slices: dict[str, Slice]) -> DataFrame:
         for i, name in enumerate(slices)])
     return (row.select(F.inline(per_slice))
             .withColumn("is_empty", F.col("row_count") == 0))
-
-
-__all__ = ["bad_dates", "count_lines", "dimension_key_audit", "duplicate_line_audit",
-           "orphan_key_audit", "slice_audit"]

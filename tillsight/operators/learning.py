@@ -173,3 +173,26 @@ def score_member_cards(model: tuple, profiles: DataFrame) -> DataFrame:
         F.element_at(F.array(*map(F.lit, tiers)), F.col("prediction").cast("int") + 1)
         .alias("predicted_card"),
         F.array_max(vector_to_array("probability")).alias("predicted_probability"))
+
+
+def forecast_backtest(history: DataFrame, horizon: int = 28) -> DataFrame:
+    """Refit the forecast on all but the last ``horizon`` days and score it on them.
+
+    One row per store: mean absolute and root mean squared error of the
+    forecast, and of a flat recent mean for comparison, over the held-out days.
+    """
+    h = materialize(history)
+    end = h.agg(F.max("date")).scalar()
+    cut = F.date_sub(end, horizon)
+    train = h.where(F.col("date") <= cut)
+    test = h.where(F.col("date") > cut)
+    fc = daily_sales_forecast(train, horizon=horizon)
+    flat = (train.where(F.col("date") > F.date_sub(cut, 56)).groupBy("store_id")
+            .agg(F.avg("sales").alias("flat")))
+    j = (test.join(fc, (test.store_id == fc.store_id) & (test.date == fc.forecast_date))
+         .drop(fc.store_id).join(flat, "store_id"))
+    err, base = F.col("sales") - F.col("forecast_sales"), F.col("sales") - F.col("flat")
+    return j.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(F.abs(base)).alias("flat_mae"), F.sqrt(F.avg(base * base)).alias("flat_rmse"))

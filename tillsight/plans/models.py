@@ -25,3 +25,9 @@ def member_card_propensity(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root)
     profiles = learning.customer_profiles(t.customers, fact_from(t))
     return learning.score_member_cards(learning.member_card_model(profiles), profiles)
+
+
+def daily_sales_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Per-store error of the forecast on the last 28 days of history, beside a flat mean."""
+    history = learning.store_daily_history(fact_from(read_tables(spark, root)))
+    return learning.forecast_backtest(history, horizon=28)

@@ -649,3 +649,16 @@ SELECT coalesce(s.product_brand, x.product_brand) AS product_brand,
        CASE WHEN coalesce(s.q, 0) <> 0 THEN CAST(coalesce(x.q, 0) AS DOUBLE) / CAST(s.q AS DOUBLE) END
          AS return_rate
 FROM s FULL JOIN x ON s.product_brand = x.product_brand""")
+
+BASKET_SIZE_BY_STORE = _with_fact(f"""
+, v AS (
+  SELECT store_id, year, month, customer_id, transaction_date, count(*) AS n,
+         coalesce(sum(quantity), 0) AS q, coalesce(sum(sales), 0) AS s
+  FROM fact WHERE transaction_date IS NOT NULL AND customer_id IS NOT NULL AND store_id IS NOT NULL
+  GROUP BY 1, 2, 3, 4, 5
+)
+SELECT store_id, year, month, count(*) AS visits, CAST(sum(n) AS BIGINT) AS lines,
+       CAST(sum(n) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS lines_per_visit,
+       CAST(sum(q) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS units_per_visit,
+       CAST(sum(s) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS sales_per_visit
+FROM v GROUP BY 1, 2, 3""")

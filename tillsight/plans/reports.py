@@ -351,3 +351,7 @@ def returns_by_brand(spark: SparkSession, root: str) -> DataFrame:
     r = F.coalesce(F.col("returned_quantity"), F.lit(0)).cast("bigint")
     return j.select("product_brand", s.alias("sold_quantity"), r.alias("returned_quantity"),
                     F.when(s != 0, r.cast("double") / s.cast("double")).alias("return_rate"))
+
+
+def basket_size_by_store(spark: SparkSession, root: str) -> DataFrame:
+    return agg.basket_size_by_store(sales_fact_of(spark, root))
