@@ -16,7 +16,7 @@ from tillsight.operators import aggregates as agg
 from tillsight.operators import grids, ranking
 from tillsight.operators.filters import STANDARD_SLICE, Slice
 from tillsight.plans.fact import sales_fact_of
-from tillsight.session import shared_dir
+from tillsight.session import materialize
 
 PANEL_COLUMNS = ["transaction_date", "year", "month", "weekday_name", "week_start",
                  "weekday_short", "customer_id", "store_id", "quantity", "gender", "education",
@@ -26,8 +26,7 @@ PANEL_COLUMNS = ["transaction_date", "year", "month", "weekday_name", "week_star
 
 def dashboard_panels(fact: DataFrame, view: Slice, top_n: int = 12) -> dict[str, DataFrame]:
     """Every panel of the dashboard for one slice; an empty slice gives no panels."""
-    shared_dir(fact.sparkSession)
-    sliced = view.apply(fact).select(*PANEL_COLUMNS).checkpoint(eager=True)
+    sliced = materialize(view.apply(fact).select(*PANEL_COLUMNS))
     if sliced.isEmpty():
         return {}
     return {

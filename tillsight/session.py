@@ -21,11 +21,19 @@ DEFAULT_CONF = {
 
 
 def build_session(app_name: str = "tillsight", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs expect."""
+                  conf: dict[str, str] | None = None,
+                  shuffle_partitions: int | None = None) -> SparkSession:
+    """Create or reuse a session with the settings the jobs expect.
+
+    ``shuffle_partitions`` is the starting number of partitions of a shuffle;
+    adaptive execution merges small ones. Size it so a partition of the
+    largest line-level shuffle holds about 128 to 256 MB.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -58,9 +66,10 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and read it from there.
 
-    Used for small intermediate results that several branches of a job
-    read, so the large input behind them is scanned once. A checkpoint in
-    shared storage survives the loss of the executors that computed it.
+    Used for intermediate results that several branches of a job read, so
+    the large input behind them is scanned once. A checkpoint in shared
+    storage survives the loss of the executors that computed it. An eager
+    checkpoint computes the rows once, while writing them.
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
