@@ -317,9 +317,9 @@ def customer_spend_summary(fact: DataFrame) -> DataFrame:
 
 def new_customers_by_month(fact: DataFrame) -> DataFrame:
     """Customers whose first dated purchase falls in each month, beside the month's buyers."""
-    months = (fact.where(F.col("customer_id").isNotNull()
-                         & F.col("transaction_date").isNotNull())
-              .groupBy("customer_id", "year", "month").agg(F.count(F.lit(1)).alias("n")))
+    months = materialize(
+        fact.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
+        .groupBy("customer_id", "year", "month").agg(F.count(F.lit(1)).alias("n")))
     first = (months.groupBy("customer_id")
              .agg(F.min(F.struct("year", "month")).alias("first"))
              .groupBy(F.col("first.year").alias("year"), F.col("first.month").alias("month"))
@@ -366,9 +366,9 @@ def customer_retention_by_cohort(fact: DataFrame) -> DataFrame:
     Customers are reduced to one row per active month first, so the join back
     to their cohort moves at most one row per customer and month.
     """
-    months = (fact.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
-              .select("customer_id", (F.col("year") * 12 + F.col("month") - 1).alias("m"))
-              .distinct())
+    months = materialize(
+        fact.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
+        .select("customer_id", (F.col("year") * 12 + F.col("month") - 1).alias("m")).distinct())
     first = months.groupBy("customer_id").agg(F.min("m").alias("cohort"))
     active = (months.join(first, "customer_id")
               .groupBy("cohort", (F.col("m") - F.col("cohort")).alias("months_since"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.dates import parse_dates
 from tillsight.functions.measures import money_sum
 from tillsight.operators.filters import Slice
-from tillsight.operators.joins import join_dimension
+from tillsight.operators.joins import bounded_broadcast, join_dimension
 
 
 def bad_dates(tagged_lines: DataFrame) -> DataFrame:
@@ -20,27 +20,44 @@ def bad_dates(tagged_lines: DataFrame) -> DataFrame:
                     "product_id", "customer_id", "store_id", "quantity", "posted_at"))
 
 
-def _key_counts(df: DataFrame, key: str, dim: DataFrame, dim_key: str) -> DataFrame:
-    ids = (dim.select(F.col(dim_key).alias(key)).where(F.col(key).isNotNull()).distinct()
-           .withColumn("_matched", F.lit(True)))
-    j = join_dimension(df.select(key), ids, key)
-    orphan = F.col(key).isNotNull() & F.col("_matched").isNull()
-    return j.agg(F.lit(key).alias("key_name"),
-                 F.count_if(F.col(key).isNull()).alias("null_rows"),
-                 F.count_if(orphan).alias("unmatched_rows"),
-                 F.count_distinct(F.when(orphan, F.col(key))).alias("unmatched_ids"))
+def _matched_ids(dim: DataFrame, dim_key: str, key: str, flag: str) -> DataFrame:
+    return (dim.select(F.col(dim_key).alias(key)).where(F.col(key).isNotNull()).distinct()
+            .withColumn(flag, F.lit(True)))
+
+
+def _key_stats(key: str, flag: str) -> list:
+    orphan = F.col(key).isNotNull() & F.col(flag).isNull()
+    return [F.count_if(F.col(key).isNull()).alias(f"{key}_null"),
+            F.count_if(orphan).alias(f"{key}_orphan_rows"),
+            F.count_distinct(F.when(orphan, F.col(key))).alias(f"{key}_orphan_ids")]
 
 
 def orphan_key_audit(lines: DataFrame, customers: DataFrame, products: DataFrame,
                      stores: DataFrame, regions: DataFrame) -> DataFrame:
-    """Lines (and stores) whose key is NULL or matches no dimension row."""
-    parts = [
-        _key_counts(lines, "customer_id", customers, "customer_id"),
-        _key_counts(lines, "product_id", products, "product_id"),
-        _key_counts(lines, "store_id", stores, "store_id"),
-        _key_counts(stores, "region_id", regions, "region_id"),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    """Lines (and stores) whose key is NULL or matches no dimension row.
+
+    The lines are read once: each key is looked up in its dimension's distinct
+    ids, which cannot multiply rows, and one aggregation counts all three.
+    """
+    keys = {"customer_id": customers, "product_id": products, "store_id": stores}
+    j = lines.select(*keys)
+    for key, dim in keys.items():
+        j = join_dimension(j, _matched_ids(dim, key, key, f"_{key}_ok"), key)
+    counts = j.agg(*[c for key in keys for c in _key_stats(key, f"_{key}_ok")])
+    region = (stores.select("region_id")
+              .join(bounded_broadcast(_matched_ids(regions, "region_id", "region_id", "_ok")),
+                    "region_id", "left")
+              .agg(*_key_stats("region_id", "_ok")))
+    per_key = F.array(*[
+        F.struct(F.lit(key).alias("key_name"), F.col(f"{key}_null").alias("null_rows"),
+                 F.col(f"{key}_orphan_rows").alias("unmatched_rows"),
+                 F.col(f"{key}_orphan_ids").alias("unmatched_ids"))
+        for key in keys])
+    region_row = F.array(F.struct(
+        F.lit("region_id").alias("key_name"), F.col("region_id_null").alias("null_rows"),
+        F.col("region_id_orphan_rows").alias("unmatched_rows"),
+        F.col("region_id_orphan_ids").alias("unmatched_ids")))
+    return counts.select(F.inline(per_key)).unionByName(region.select(F.inline(region_row)))
 
 
 def duplicate_line_audit(tagged_lines: DataFrame) -> DataFrame:

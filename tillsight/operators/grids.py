@@ -74,7 +74,7 @@ def calendar_heatmap(fact: DataFrame, days: DataFrame) -> DataFrame:
 
 def calendar_heatmap_observed(fact: DataFrame) -> DataFrame:
     """Weekday by each week that has a dated line; all seven weekdays present."""
-    daily = daily_totals(fact)
+    daily = materialize(daily_totals(fact))
     weeks = daily.select(F.trunc("date", "week").alias("week_start")).distinct()
     return _heatmap(week_grid(weeks), daily)
 
@@ -122,8 +122,8 @@ def occupation_region_matrix(fact: DataFrame, k: int | None = 12) -> DataFrame:
 def store_type_weekday_mix(fact: DataFrame) -> DataFrame:
     """Sales of each store type on each weekday, as a full grid with the weekday's share."""
     from tillsight.functions.dates import WEEKDAY_NAMES
-    cells = (dated(fact).groupBy("store_type", "weekday_name")
-             .agg(money_sum("sales").alias("sales")))
+    cells = materialize(dated(fact).groupBy("store_type", "weekday_name")
+                        .agg(money_sum("sales").alias("sales")))
     types = cells.select("store_type").distinct()
     grid = types.select("store_type", F.posexplode(F.array(*map(F.lit, WEEKDAY_NAMES)))
                         .alias("offset", "weekday_name"))
