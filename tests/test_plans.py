@@ -26,3 +26,15 @@ def test_reports_stay_on_the_jvm(spark, small_dir):
 def test_top_products_limits_before_the_final_sort(spark, small_dir):
     plan = plan_text(reports.top_products(spark, small_dir))
     assert "WindowGroupLimit" in plan or "TakeOrderedAndProject" in plan
+
+
+def test_year_slices_prune_partitions_of_the_written_fact(spark, small_dir, scratch):
+    from tillsight.operators.filters import Slice, filter_years
+    from tillsight.plans.fact import sales_fact_of, written_sales_fact
+    from tillsight.plans.loads import write_sales_fact
+    write_sales_fact(sales_fact_of(spark, small_dir), f"{scratch}/fact")
+    fact = written_sales_fact(spark, f"{scratch}/fact")
+    for df in (filter_years(fact, ["1998"]), Slice(years=[1997], genders=["F"]).apply(fact)):
+        plan = plan_text(df)
+        assert "PartitionFilters: [" in plan and "year" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert filter_years(fact, ["1998"]).count() == filter_years(sales_fact_of(spark, small_dir), [1998]).count()

@@ -52,11 +52,17 @@ def labels_predicate(col: str, values: Sequence[str] | None, trimmed: bool = Fal
     return F.col(col).isin(list(values))
 
 
+def _with_year_column(df: DataFrame, p: Column, years: Iterable[int | str]) -> Column:
+    # The same selection on a stored year column lets a table partitioned by
+    # year skip the other years' folders.
+    return p & F.col("year").isin(_years(years)) if "year" in df.columns else p
+
+
 def filter_years(df: DataFrame, years: Iterable[int | str],
                  date_col: str = "transaction_date") -> DataFrame:
     """Keep rows of the selected years; an empty selection keeps every row."""
     p = years_predicate(years, date_col)
-    return df if p is None else df.where(p)
+    return df if p is None else df.where(_with_year_column(df, p, years))
 
 
 def filter_labels(df: DataFrame, col: str, values: Sequence[str] | None) -> DataFrame:
@@ -96,7 +102,8 @@ class Slice:
         return reduce(lambda a, b: a & b, [p for p in parts if p is not None], F.lit(True))
 
     def apply(self, df: DataFrame) -> DataFrame:
-        return df.where(self.predicate())
+        p = self.predicate()
+        return df.where(_with_year_column(df, p, self.years) if self.years else p)
 
 
 # The slice the dashboard opens with in its standard view.
