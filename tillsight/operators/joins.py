@@ -53,7 +53,9 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE,
              sample: float = HOT_KEY_SAMPLE, seed: int = 17) -> list:
     """Key values on roughly ``share`` or more of the rows, found from a sample.
 
-    At most about 1/share values qualify, so the list is small by construction.
+    The sample only finds the keys; every row is still joined. At most about
+    2/share values are listed, and any key left off the list simply takes the
+    shuffle join, so the list never changes a result.
     """
     s = df.select(key).where(F.col(key).isNotNull()).sample(fraction=sample, seed=seed)
     counts = s.groupBy(key).count()
