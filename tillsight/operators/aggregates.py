@@ -28,6 +28,7 @@ def dated(fact: DataFrame) -> DataFrame:
 
 
 def kpi_columns() -> list[Column]:
+    """Aggregates of the headline figures: exact sums and distinct customer and store counts."""
     return [
         money_sum("sales").alias("total_sales"),
         money_sum("profit").alias("total_profit"),
@@ -221,6 +222,7 @@ def top_occupation_lines(fact: DataFrame, k: int | None = 12) -> DataFrame:
 
 
 def quarterly_sales(fact: DataFrame) -> DataFrame:
+    """Sales, profit and units per year and calendar quarter of dated lines."""
     g = dated(fact).groupBy("year", "quarter").agg(
         money_sum("sales").alias("sales"), money_sum("profit").alias("profit"),
         quantity_sum().alias("quantity"))
@@ -229,12 +231,14 @@ def quarterly_sales(fact: DataFrame) -> DataFrame:
 
 
 def weekly_sales(fact: DataFrame) -> DataFrame:
+    """Sales and lines per Monday-based week of dated lines."""
     g = dated(fact).groupBy("week_start").agg(money_sum("sales").alias("sales"),
                                                count_lines().alias("lines"))
     return g.select("week_start", _dbl("sales").alias("sales"), "lines")
 
 
 def monthly_active_customers(fact: DataFrame) -> DataFrame:
+    """Distinct customers and stores with a line, and lines, per month; not additive over months."""
     return dated(fact).groupBy("year", "month").agg(
         F.count_distinct("customer_id").alias("active_customers"),
         F.count_distinct("store_id").alias("active_stores"),
@@ -254,6 +258,7 @@ def monthly_sales_yoy(fact: DataFrame) -> DataFrame:
 
 
 def sales_by_gender(fact: DataFrame) -> DataFrame:
+    """Sales, lines and distinct customers per gender label ('Unknown' included)."""
     g = fact.groupBy("gender").agg(money_sum("sales").alias("sales"),
                                    count_lines().alias("lines"),
                                    F.count_distinct("customer_id").alias("active_customers"))
@@ -261,6 +266,7 @@ def sales_by_gender(fact: DataFrame) -> DataFrame:
 
 
 def sales_by_member_card(fact: DataFrame) -> DataFrame:
+    """Sales, profit and lines per card tier; an id with two cards counts in both."""
     g = fact.groupBy("member_card").agg(money_sum("sales").alias("sales"),
                                         money_sum("profit").alias("profit"),
                                         count_lines().alias("lines"))

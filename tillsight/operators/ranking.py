@@ -34,16 +34,19 @@ def top_k(totals: DataFrame, label: str, measure: str, k: int) -> DataFrame:
 
 
 def top_brands_by_profit(fact: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` brands with the largest profit; ids sharing a brand label merge."""
     g = fact.groupBy("product_brand").agg(money_sum("profit").alias("profit"))
     return top_k(g, "product_brand", "profit", k)
 
 
 def top_occupations_by_sales(fact: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` occupations with the largest sales."""
     g = fact.groupBy("occupation").agg(money_sum("sales").alias("sales"))
     return top_k(g, "occupation", "sales", k)
 
 
 def top_stores_by_sales(fact: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` store names with the largest sales; stores sharing a name merge."""
     g = fact.groupBy("store_name").agg(money_sum("sales").alias("sales"))
     return top_k(g, "store_name", "sales", k)
 

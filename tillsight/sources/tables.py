@@ -68,6 +68,7 @@ EXTRACTS = {1997: "transactions_1997", 1998: "transactions_1998"}
 
 
 def table_path(root: str, name: str) -> str:
+    """The Parquet file of table ``name`` in the folder ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

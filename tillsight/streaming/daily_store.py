@@ -19,6 +19,8 @@ from tillsight.streaming.common import sales_file_stream
 
 @dataclass(frozen=True)
 class Dimensions:
+    """The dimension tables a stream of raw lines is joined with to form the fact."""
+
     customers: DataFrame
     products: DataFrame
     stores: DataFrame

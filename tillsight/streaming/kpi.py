@@ -47,6 +47,7 @@ def new_id_counts(first_seen: DataFrame) -> DataFrame:
 
 
 def kpi_view(state: DataFrame | None, spark: SparkSession) -> DataFrame:
+    """The one-row headline figures from the merged totals and first-seen id counts."""
     if state is None:
         state = spark.createDataFrame([], "kind string, sales decimal(38,6), "
                                           "profit decimal(38,6), quantity bigint, lines bigint, "
