@@ -10,6 +10,8 @@ written per batch is proportional to the batch, not to all ids seen.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,9 +66,30 @@ def kpi_view(state: DataFrame | None, spark: SparkSession) -> DataFrame:
                      pick("total", "lines").cast("bigint").alias("lines"))
 
 
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, n: int):
+    """Start a stream with ``n`` state partitions, leaving the session's setting as it was.
+
+    A streaming query fixes its number of state partitions at its first start
+    and keeps it in the checkpoint, so the setting only matters there.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_kpi_totals(spark: SparkSession, source_dir: str, dims: Dimensions, job_dir: str,
-                   glob: str = "transactions_*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """Process every file that has arrived, then return the one-row headline figures."""
+                   glob: str = "transactions_*.parquet", files_per_batch: int = 1,
+                   state_partitions: int | None = None) -> DataFrame:
+    """Process every file that has arrived, then return the one-row headline figures.
+
+    ``state_partitions`` sizes the state of seen ids; it defaults to the
+    cluster's default parallelism.
+    """
     totals = VersionedTable(spark, f"{job_dir}/totals", KEYS, VALUES)
     firsts = VersionedTable(spark, f"{job_dir}/first_seen", KEYS, VALUES)
 
@@ -77,10 +100,11 @@ def run_kpi_totals(spark: SparkSession, source_dir: str, dims: Dimensions, job_d
             .foreachBatch(lambda b, i: totals.merge(f"batch-{i}", batch_totals(b)))
             .option("checkpointLocation", f"{job_dir}/checkpoint_totals")
             .trigger(availableNow=True).start())
-    seen = (tagged_ids(stream()).dropDuplicates(["kind", "id"]).writeStream
-            .foreachBatch(lambda b, i: firsts.merge(f"batch-{i}", new_id_counts(b)))
-            .option("checkpointLocation", f"{job_dir}/checkpoint_ids")
-            .trigger(availableNow=True).start())
+    with _shuffle_partitions(spark, state_partitions or spark.sparkContext.defaultParallelism):
+        seen = (tagged_ids(stream()).dropDuplicates(["kind", "id"]).writeStream
+                .foreachBatch(lambda b, i: firsts.merge(f"batch-{i}", new_id_counts(b)))
+                .option("checkpointLocation", f"{job_dir}/checkpoint_ids")
+                .trigger(availableNow=True).start())
     sums.awaitTermination()
     seen.awaitTermination()
     parts = [t for t in (totals.read(), firsts.read()) if t is not None]
