@@ -31,3 +31,17 @@ def test_panels_match_standalone_reports(spark, odd_dir):
 def test_empty_slice_gives_no_panels(spark, odd_dir):
     fact = fact_from(read_tables(spark, odd_dir))
     assert dashboard_panels(fact, Slice(genders=["no such gender"])) == {}
+
+
+def test_additive_panels_match_their_own_aggregations(spark, odd_dir):
+    fact = fact_from(read_tables(spark, odd_dir))
+    view = Slice(years=[1997, 1998], genders=["M"])
+    panels = dashboard_panels(fact, view)
+    sliced = view.apply(fact)
+    assert rows(panels["sales_by_region"]) == rows(agg.ranked_breakdown(sliced, "sales_region"))
+    assert rows(panels["sales_by_education"]) == rows(agg.ranked_breakdown(sliced, "education"))
+    assert rows(panels["sales_by_store_type"]) == rows(agg.ranked_breakdown(sliced, "store_type"))
+    assert rows(panels["top_brands_by_profit"]) == rows(ranking.top_brands_by_profit(sliced))
+    assert rows(panels["top_occupations_by_sales"]) == rows(ranking.top_occupations_by_sales(sliced))
+    assert rows(panels["top_stores_by_sales"]) == rows(ranking.top_stores_by_sales(sliced))
+    assert rows(panels["monthly_sales_trend"]) == rows(agg.monthly_sales_trend(sliced))

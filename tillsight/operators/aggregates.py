@@ -67,7 +67,11 @@ def _position(*order: Column) -> Column:
 
 def monthly_sales_trend(fact: DataFrame) -> DataFrame:
     """Sales per year and month in calendar order; months without lines are absent."""
-    m = dated(fact).groupBy("year", "month").agg(money_sum("sales").alias("sales"))
+    return month_trend(dated(fact).groupBy("year", "month").agg(money_sum("sales").alias("sales")))
+
+
+def month_trend(m: DataFrame) -> DataFrame:
+    """Monthly totals (year, month, exact sales) numbered in calendar order, with month names."""
     return m.select(
         _position(F.col("year"), F.col("month")).alias("position"), "year", "month",
         F.date_format(F.make_date("year", "month", F.lit(1)), "MMM").alias("month_name"),
@@ -97,9 +101,13 @@ def ranked_breakdown(fact: DataFrame, label: str, measure: str = "sales") -> Dat
 
     Ties are broken by the label in ascending code-point order.
     """
-    g = fact.groupBy(label).agg(money_sum(measure).alias(measure))
-    return g.select(_position(F.col(measure).desc(), F.col(label).asc()).alias("rank"),
-                    label, _dbl(measure).alias(measure))
+    return rank_totals(fact.groupBy(label).agg(money_sum(measure).alias(measure)), label, measure)
+
+
+def rank_totals(totals: DataFrame, label: str, measure: str = "sales") -> DataFrame:
+    """Per-label totals (one row per label, exact measure) ranked largest first, ties by label."""
+    return totals.select(_position(F.col(measure).desc(), F.col(label).asc()).alias("rank"),
+                         label, _dbl(measure).alias(measure))
 
 
 def customers_by_member_card(fact: DataFrame) -> DataFrame:

@@ -66,9 +66,13 @@ def _rounded_products(df: DataFrame, first: str) -> DataFrame:
 
 def top_products(fact: DataFrame, k: int = 15) -> DataFrame:
     """Best-selling products by name and brand; money is rounded after ranking."""
-    n = numbered(product_totals(fact),
-                 [F.col("sales").desc(), F.col("product_name").asc(),
-                  F.col("product_brand").asc()])
+    return top_products_from(product_totals(fact), k)
+
+
+def top_products_from(totals: DataFrame, k: int = 15) -> DataFrame:
+    """The ``k`` best-selling rows of ``product_totals``-shaped totals, rounded after ranking."""
+    n = numbered(totals, [F.col("sales").desc(), F.col("product_name").asc(),
+                          F.col("product_brand").asc()])
     return _rounded_products(n.where(F.col("rank") <= k), "rank")
 
 

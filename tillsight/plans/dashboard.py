@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tillsight.functions.measures import money_sum, quantity_sum
 from tillsight.operators import aggregates as agg
 from tillsight.operators import grids, ranking
 from tillsight.operators.filters import STANDARD_SLICE, Slice
@@ -24,27 +25,64 @@ PANEL_COLUMNS = ["transaction_date", "year", "month", "weekday_name", "week_star
                  "store_type", "sales_region", "sales", "profit"]
 
 
+# The grouping sets behind the additive panels, computed in one pass.
+ADDITIVE_SETS = {
+    "region": ["sales_region"], "education": ["education"], "store_type": ["store_type"],
+    "brand": ["product_brand"], "occupation": ["occupation"], "store": ["store_name"],
+    "month": ["year", "month"], "product": ["product_name", "product_brand"],
+}
+_SET_COLUMNS = list(dict.fromkeys(c for cols in ADDITIVE_SETS.values() for c in cols))
+
+
+def additive_totals(sliced: DataFrame) -> DataFrame:
+    """Sales, profit and units for every additive grouping, from one aggregation pass.
+
+    ``grouping_id`` tells the sets apart, so a NULL label is never mistaken
+    for a subtotal.
+    """
+    sets = [[F.col(c) for c in cols] for cols in ADDITIVE_SETS.values()]
+    return materialize(sliced.groupingSets(sets, *_SET_COLUMNS).agg(
+        money_sum("sales").alias("sales"), money_sum("profit").alias("profit"),
+        quantity_sum().alias("quantity"), F.grouping_id().alias("gid")))
+
+
+def totals_of(totals: DataFrame, name: str) -> DataFrame:
+    """The rows of one grouping set of ``additive_totals``."""
+    cols = ADDITIVE_SETS[name]
+    n = len(_SET_COLUMNS)
+    gid = sum(1 << (n - 1 - i) for i, c in enumerate(_SET_COLUMNS) if c not in cols)
+    return totals.where(F.col("gid") == gid).select(*cols, "sales", "profit", "quantity")
+
+
 def dashboard_panels(fact: DataFrame, view: Slice, top_n: int = 12) -> dict[str, DataFrame]:
-    """Every panel of the dashboard for one slice; an empty slice gives no panels."""
+    """Every panel of the dashboard for one slice; an empty slice gives no panels.
+
+    The slice is materialized once; the eight additive panels share one
+    grouping-sets aggregate of it, and the panels with distinct counts or
+    per-day figures read the slice themselves.
+    """
     sliced = materialize(view.apply(fact).select(*PANEL_COLUMNS))
     if sliced.isEmpty():
         return {}
+    t = additive_totals(sliced)
+    months = totals_of(t, "month").where(F.col("year").isNotNull()).select("year", "month", "sales")
     return {
         "kpi_summary": agg.kpi_summary(sliced),
         "calendar_heatmap_observed": grids.calendar_heatmap_observed(sliced),
-        "monthly_sales_trend": agg.monthly_sales_trend(sliced),
+        "monthly_sales_trend": agg.month_trend(months),
         "weekday_avg_sales": agg.weekday_avg_sales(sliced),
-        "sales_by_region": agg.ranked_breakdown(sliced, "sales_region"),
-        "top_brands_by_profit": ranking.top_brands_by_profit(sliced),
+        "sales_by_region": agg.rank_totals(totals_of(t, "region"), "sales_region"),
+        "top_brands_by_profit": ranking.top_k(totals_of(t, "brand"), "product_brand", "profit", 10),
         "customers_by_member_card": agg.customers_by_member_card(sliced),
-        "sales_by_education": agg.ranked_breakdown(sliced, "education"),
-        "top_occupations_by_sales": ranking.top_occupations_by_sales(sliced),
-        "top_stores_by_sales": ranking.top_stores_by_sales(sliced),
-        "sales_by_store_type": agg.ranked_breakdown(sliced, "store_type"),
+        "sales_by_education": agg.rank_totals(totals_of(t, "education"), "education"),
+        "top_occupations_by_sales": ranking.top_k(totals_of(t, "occupation"), "occupation",
+                                                  "sales", 10),
+        "top_stores_by_sales": ranking.top_k(totals_of(t, "store"), "store_name", "sales", 10),
+        "sales_by_store_type": agg.rank_totals(totals_of(t, "store_type"), "store_type"),
         "top_occupation_value": agg.top_occupation_value(sliced, top_n),
         "occupation_member_mix": agg.occupation_member_mix(sliced, top_n),
         "occupation_region_matrix": grids.occupation_region_matrix(sliced, top_n),
-        "top_products": ranking.top_products(sliced),
+        "top_products": ranking.top_products_from(totals_of(t, "product")),
     }
 
 
