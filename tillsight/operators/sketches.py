@@ -7,11 +7,12 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.measures import count_lines, money_sum
 from tillsight.operators.aggregates import dated
+from tillsight.session import materialize
 
 # The per-task summaries run in Python workers; ship this module's code with
 # the task so executors do not need the package installed.
@@ -89,16 +90,16 @@ def approx_frequent_items(lines: DataFrame, col: str, support: float = 0.01,
 
     Each task summarizes its rows with ``counters`` Misra-Gries counters; the
     summaries add up by item, so every estimate is low by at most N / counters.
+    The merged summaries are kept once, so the rows are read in a single pass.
     Items whose estimate reaches ``support - 1/counters`` of N are reported:
     that includes every item at or above ``support`` and none below
     ``support - 1/counters``. N counts every row, NULL items included.
     """
     summaries = lines.select(col).mapInPandas(
         _misra_gries(col, counters), "item bigint, count bigint, rows bigint")
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("est"),
-                                           F.sum("rows").alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy())
-    return (merged.withColumn("n", total)
-            .where(F.col("item").isNotNull()
-                   & (F.col("est") >= (support - 1.0 / counters) * F.col("n")))
+    merged = materialize(summaries.groupBy("item").agg(F.sum("count").alias("est"),
+                                                       F.sum("rows").alias("rows")))
+    n = merged.agg(F.sum("rows")).scalar()
+    return (merged.where(F.col("item").isNotNull()
+                         & (F.col("est") >= (support - 1.0 / counters) * n))
             .select(F.col("item").alias(col), F.col("est").cast("double").alias("est_lines")))
