@@ -3,11 +3,14 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillsight.operators import aggregates as agg
 from tillsight.operators import grids, ranking
 from tillsight.operators.filters import STANDARD_SLICE, Slice, filter_labels, filter_years
-from tillsight.plans.fact import fact_from
+from tillsight.operators.joins import join_dimension
+from tillsight.plans.fact import fact_from, written_sales_fact
+from tillsight.plans.loads import write_sales_fact
 
 from tests.edge_tables import edge_tables
 
@@ -138,8 +141,6 @@ def test_gap_fill_covers_every_day(fact, tables):
 
 
 def test_heavy_customer_join_matches_plain_join(spark):
-    from pyspark.sql import functions as F
-    from tillsight.operators.joins import join_dimension
     # A third of the rows on one key, a duplicated dimension key and NULL keys.
     big = spark.range(30_000).select(
         F.when(F.col("id") % 3 == 0, F.lit(1)).when(F.col("id") % 101 == 5, F.lit(None))
@@ -161,8 +162,6 @@ def test_all_occupations_when_no_top_limit(fact):
 
 
 def test_written_fact_gives_the_same_reports(spark, fact, scratch):
-    from tillsight.plans.fact import written_sales_fact
-    from tillsight.plans.loads import write_sales_fact
     report = write_sales_fact(fact, f"{scratch}/fact")
     assert (report.rows, report.total_sales) == (7, 40.0)
     again = written_sales_fact(spark, f"{scratch}/fact")

@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.dates import WEEKDAY_SHORT, parse_dates
+from tillsight.functions.dates import WEEKDAY_NAMES, WEEKDAY_SHORT, parse_dates
 from tillsight.functions.measures import count_lines, money_sum
 from tillsight.operators.aggregates import (
     customer_value, dated, keep_top, per_customer, top_occupations,
@@ -121,7 +121,6 @@ def occupation_region_matrix(fact: DataFrame, k: int | None = 12) -> DataFrame:
 
 def store_type_weekday_mix(fact: DataFrame) -> DataFrame:
     """Sales of each store type on each weekday, as a full grid with the weekday's share."""
-    from tillsight.functions.dates import WEEKDAY_NAMES
     cells = materialize(dated(fact).groupBy("store_type", "weekday_name")
                         .agg(money_sum("sales").alias("sales")))
     types = cells.select("store_type").distinct()
