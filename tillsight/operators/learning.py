@@ -126,11 +126,12 @@ def customer_profiles(customers: DataFrame, fact: DataFrame) -> DataFrame:
     """One row per customer id: demographics, spending and the card tier if it is unambiguous.
 
     An id exported with two different cards has no label; it is still scored.
+    Where copies of an id disagree on a demographic, the smallest value is
+    taken, so reruns give the same profile.
     """
     demo = customers.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        *[F.first(strip(F.coalesce(c, F.lit("Unknown"))), ignorenulls=True).alias(c)
-          for c in CATEGORICAL],
-        F.first("total_children", ignorenulls=True).alias("total_children"),
+        *[F.min(strip(F.coalesce(c, F.lit("Unknown")))).alias(c) for c in CATEGORICAL],
+        F.min("total_children").alias("total_children"),
         F.collect_set(strip("member_card")).alias("cards"))
     spend = (fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
              .agg(money_sum("sales").cast("double").alias("sales"), count_lines().alias("lines"),
