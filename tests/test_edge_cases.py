@@ -168,3 +168,11 @@ def test_written_fact_gives_the_same_reports(spark, fact, scratch):
     assert tuple(agg.kpi_summary(again).first()) == tuple(agg.kpi_summary(fact).first())
     assert sorted(map(tuple, agg.kpi_slice_grid(again).collect()), key=repr) == \
         sorted(map(tuple, agg.kpi_slice_grid(fact).collect()), key=repr)
+
+
+def test_slice_can_skip_label_filters_on_absent_columns(fact):
+    narrow = fact.drop("education")
+    s = Slice(years=[1997], educations=["Degree"], skip_absent_columns=True)
+    assert s.apply(narrow).count() == filter_years(fact, [1997]).count()
+    strict = Slice(years=[1997], educations=["Degree"])
+    assert strict.apply(fact).count() == 2

@@ -54,3 +54,13 @@ def test_inferred_types_without_a_schema(spark, scratch):
     write_csv(lines(spark, TRANSACTIONS.fieldNames()), f"{scratch}/i")
     df = read_csv(spark, f"{scratch}/i")
     assert dict(df.dtypes)["product_id"] == "int"
+
+
+def test_doubled_quotes_read_back(spark, scratch):
+    path = f"{scratch}/quotes"
+    # A made-up file in the common CSV style, with a quote doubled inside a field.
+    spark.createDataFrame([("transaction_date,product_id,customer_id,store_id,quantity,posted_at",),
+                           ('"say ""hi"", ok",1,2,3,4,1997-01-02T10:00:00.000000Z',)],
+                          "value string").coalesce(1).write.text(path)
+    row = read_csv(spark, path, TRANSACTIONS).first()
+    assert row.transaction_date == 'say "hi", ok' and row.quantity == 4

@@ -34,8 +34,12 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*normalized_names(df.columns))
 
 
-def normalize_keys(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Turn ids written as text into integer keys; anything else becomes NULL."""
+def normalize_keys(df: DataFrame, cols: Iterable[str], skip_absent: bool = False) -> DataFrame:
+    """Turn ids written as text into integer keys; anything else becomes NULL.
+
+    With ``skip_absent``, key columns the table lacks are ignored.
+    """
+    cols = [c for c in cols if c in df.columns] if skip_absent else list(cols)
     return df.withColumns({c: parse_id(c) for c in cols})
 
 

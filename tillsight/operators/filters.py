@@ -90,19 +90,24 @@ class Slice:
     educations: Sequence[str] = field(default_factory=list)
     occupations: Sequence[str] = field(default_factory=list)
     trimmed: bool = False
-
-    def predicate(self) -> Column:
-        parts = [
-            years_predicate(self.years),
-            labels_predicate("sales_region", self.regions, self.trimmed),
-            labels_predicate("gender", self.genders, self.trimmed),
-            labels_predicate("education", self.educations, self.trimmed),
-            labels_predicate("occupation", self.occupations, self.trimmed),
-        ]
+    skip_absent_columns: bool = False
+
+    def predicate(self, columns: Sequence[str] | None = None) -> Column:
+        """The slice as one condition.
+
+        With ``skip_absent_columns`` and the table's ``columns`` given, a label
+        filter on a column the table lacks is left out instead of failing.
+        """
+        labels = [("sales_region", self.regions), ("gender", self.genders),
+                  ("education", self.educations), ("occupation", self.occupations)]
+        if self.skip_absent_columns and columns is not None:
+            labels = [(c, v) for c, v in labels if c in columns]
+        parts = [years_predicate(self.years)] + [
+            labels_predicate(c, v, self.trimmed) for c, v in labels]
         return reduce(lambda a, b: a & b, [p for p in parts if p is not None], F.lit(True))
 
     def apply(self, df: DataFrame) -> DataFrame:
-        p = self.predicate()
+        p = self.predicate(df.columns)
         return df.where(_with_year_column(df, p, self.years) if self.years else p)
 
 

@@ -16,8 +16,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 # ISO-8601 timestamps with a zone offset, as the extracts write them.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Quotes inside quoted fields are doubled (""), as most tools write CSV.
 READ_OPTIONS = {
     "header": "true",
+    "escape": '"',
     "enforceSchema": "false",
     "mode": "FAILFAST",
     "timestampFormat": TIMESTAMP_FORMAT,
@@ -27,6 +29,7 @@ READ_OPTIONS = {
 
 WRITE_OPTIONS = {
     "header": "true",
+    "escape": '"',
     "timestampFormat": TIMESTAMP_FORMAT,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
