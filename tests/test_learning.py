@@ -64,3 +64,14 @@ def test_backtest_scores_every_store_on_the_held_out_days(spark, odd_dir):
     stores = history.select("store_id").distinct().count()
     assert len(bt) == stores and all(r.days == 28 for r in bt)
     assert sum(r.rmse for r in bt) < sum(r.flat_rmse for r in bt)
+
+
+def test_forecasts_from_each_origin_meet_their_actuals(spark, odd_dir):
+    history = learning.store_daily_history(fact_from(read_tables(spark, odd_dir)))
+    fva = learning.forecast_vs_actual(history, horizon=28, origins=3)
+    stores = history.select("store_id").distinct().count()
+    rows = fva.collect()
+    assert len(rows) == 3 * 28 * stores
+    assert all(r.actual_sales is not None for r in rows)
+    assert all(0 < (r.forecast_date - r.forecast_origin).days <= 28 for r in rows)
+    assert len({r.forecast_origin for r in rows}) == 3

@@ -6,6 +6,9 @@ estimators, so training and scoring run on the executors.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -197,3 +200,28 @@ def forecast_backtest(history: DataFrame, horizon: int = 28) -> DataFrame:
         F.count(F.lit(1)).alias("days"),
         F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(F.abs(base)).alias("flat_mae"), F.sqrt(F.avg(base * base)).alias("flat_rmse"))
+
+
+def forecast_vs_actual(history: DataFrame, horizon: int = 28, origins: int = 6) -> DataFrame:
+    """Forecasts made at each of the last ``origins`` cut points, beside the actual sales.
+
+    The cut points are ``horizon`` days apart and end ``horizon`` days before
+    the history does, so every forecast day has an actual. Each forecast sees
+    only the history up to its cut point, as it would have on that day.
+    """
+    h = materialize(history)
+    end = h.agg(F.max("date")).first()[0]
+    if end is None:
+        raise ValueError("the history has no days")
+    parts = []
+    for i in range(origins, 0, -1):
+        cut = end - dt.timedelta(days=horizon * i)
+        fc = daily_sales_forecast(h.where(F.col("date") <= F.lit(cut)), horizon=horizon)
+        parts.append(fc.withColumn("forecast_origin", F.lit(cut)))
+    forecasts = reduce(DataFrame.unionByName, parts)
+    actual = h.select("store_id", F.col("date").alias("forecast_date"),
+                      F.col("sales").alias("actual_sales"))
+    j = forecasts.join(actual, ["store_id", "forecast_date"], "left")
+    return j.select("store_id", "forecast_origin", "forecast_date", "weekday_short",
+                    "forecast_sales", "actual_sales",
+                    (F.col("forecast_sales") - F.col("actual_sales")).alias("error"))

@@ -31,3 +31,9 @@ def daily_sales_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Per-store error of the forecast on the last 28 days of history, beside a flat mean."""
     history = learning.store_daily_history(fact_from(read_tables(spark, root)))
     return learning.forecast_backtest(history, horizon=28)
+
+
+def store_sales_vs_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each store's forecasts from the last six 28-day cut points beside the actual sales."""
+    history = learning.store_daily_history(fact_from(read_tables(spark, root)))
+    return learning.forecast_vs_actual(history, horizon=28, origins=6)
