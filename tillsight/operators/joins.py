@@ -18,8 +18,8 @@ from tillsight.operators.cleaning import FACT_LABELS, fill_unknown, line_measure
 
 # Largest dimension, in rows, that is shipped whole to every task. Products,
 # stores, regions and calendar days keep a fixed size; customers grow with the
-# business, and beyond this bound they are joined by a shuffle on customer_id,
-# where adaptive execution splits the partition of a heavy account.
+# business, and beyond this bound they are joined by a shuffle on customer_id
+# with heavy accounts split off (see ``skew_safe_left_join``).
 BROADCAST_ROWS = 200_000
 
 _bounded: dict[tuple[str, int, int], bool] = {}
