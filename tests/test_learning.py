@@ -75,3 +75,15 @@ def test_forecasts_from_each_origin_meet_their_actuals(spark, odd_dir):
     assert all(r.actual_sales is not None for r in rows)
     assert all(0 < (r.forecast_date - r.forecast_origin).days <= 28 for r in rows)
     assert len({r.forecast_origin for r in rows}) == 3
+
+
+def test_history_is_bounded_by_the_calendar(spark):
+    # Made-up lines: one on a far-off date that still parses.
+    fact = spark.createDataFrame(
+        [(dt.date(1997, 1, 1), 1, 5.0), (dt.date(1997, 1, 3), 1, 2.0), (dt.date(1000, 1, 1), 1, 9.0)],
+        "transaction_date date, store_id bigint, sales double").withColumn(
+        "sales", F.col("sales").cast("decimal(38,6)"))
+    days = spark.createDataFrame([(dt.date(1997, 1, d),) for d in range(1, 5)], "date date")
+    rows = sorted((r.date, r.sales) for r in learning.store_daily_history(fact, days).collect())
+    assert rows == [(dt.date(1997, 1, 1), 5.0), (dt.date(1997, 1, 2), 0.0),
+                    (dt.date(1997, 1, 3), 2.0), (dt.date(1997, 1, 4), 0.0)]

@@ -69,13 +69,21 @@ def customer_segments(fact: DataFrame, k: int = 4, seed: int = 7, max_iter: int
 # --- daily sales forecast ---------------------------------------------------
 
 
-def store_daily_history(fact: DataFrame) -> DataFrame:
-    """Dense daily sales per store over the data's date range, 0 on days without lines."""
+def store_daily_history(fact: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """Dense daily sales per store, 0 on days without lines.
+
+    The days run over the calendar (a DataFrame of ``date``) when one is
+    given, and lines outside it are left out, so a stray far-off date cannot
+    stretch the grid; without a calendar they run over the lines' own dates.
+    """
     lines = dated(fact).where(F.col("store_id").isNotNull())
+    span = days.select("date") if days is not None else lines.select(
+        F.col("transaction_date").alias("date"))
+    lo = span.agg(F.min("date")).scalar()
+    hi = span.agg(F.max("date")).scalar()
+    lines = lines.where(F.col("transaction_date").between(lo, hi))
     daily = lines.groupBy("store_id", F.col("transaction_date").alias("date")).agg(
         money_sum("sales").cast("double").alias("sales"))
-    lo = lines.agg(F.min("transaction_date")).scalar()
-    hi = lines.agg(F.max("transaction_date")).scalar()
     grid = lines.select("store_id").distinct().select(
         "store_id", F.explode(F.sequence(lo, hi)).alias("date"))
     return (grid.join(daily, ["store_id", "date"], "left")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import learning
+from tillsight.operators import grids, learning
 from tillsight.plans.fact import fact_from
 from tillsight.sources.tables import read_tables
 
@@ -14,9 +14,14 @@ def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     return learning.customer_segments(fact_from(read_tables(spark, root)))
 
 
+def _history(spark: SparkSession, root: str) -> DataFrame:
+    t = read_tables(spark, root)
+    return learning.store_daily_history(fact_from(t), grids.calendar_days(t.calendar_days))
+
+
 def daily_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Each store's daily sales for the 28 days after the history ends."""
-    history = learning.store_daily_history(fact_from(read_tables(spark, root)))
+    history = _history(spark, root)
     return learning.daily_sales_forecast(history, horizon=28)
 
 
@@ -29,11 +34,11 @@ def member_card_propensity(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_sales_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Per-store error of the forecast on the last 28 days of history, beside a flat mean."""
-    history = learning.store_daily_history(fact_from(read_tables(spark, root)))
+    history = _history(spark, root)
     return learning.forecast_backtest(history, horizon=28)
 
 
 def store_sales_vs_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Each store's forecasts from the last six 28-day cut points beside the actual sales."""
-    history = learning.store_daily_history(fact_from(read_tables(spark, root)))
+    history = _history(spark, root)
     return learning.forecast_vs_actual(history, horizon=28, origins=6)
