@@ -25,12 +25,18 @@ from tillsight.session import materialize
 # --- customer segments ------------------------------------------------------
 
 
-def rfm_features(fact: DataFrame) -> DataFrame:
+def rfm_features(fact: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Recency (days since last purchase), frequency (active days) and spend per customer.
 
-    Recency is measured from the last sale day in the data.
+    Recency is measured from the last sale day in the data. With a calendar
+    (a DataFrame of ``date``), lines outside it are left out, so a stray
+    far-off date cannot shift every customer's recency.
     """
     lines = dated(fact).where(F.col("customer_id").isNotNull())
+    if days is not None:
+        lo = days.agg(F.min("date")).scalar()
+        hi = days.agg(F.max("date")).scalar()
+        lines = lines.where(F.col("transaction_date").between(lo, hi))
     per = lines.groupBy("customer_id").agg(
         F.max("transaction_date").alias("last_date"),
         F.count_distinct("transaction_date").alias("frequency"),
@@ -41,13 +47,13 @@ def rfm_features(fact: DataFrame) -> DataFrame:
 
 
 def customer_segments(fact: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 100,
-                      tol: float = 1e-4) -> DataFrame:
+                      tol: float = 1e-4, days: DataFrame | None = None) -> DataFrame:
     """Group customers by recency, frequency and spend with k-means, iterated until stable.
 
     Features are log-scaled and standardized. Segments are numbered 1..k from
     the highest to the lowest average spend, so the numbering is stable.
     """
-    rfm = materialize(rfm_features(fact))
+    rfm = materialize(rfm_features(fact, days))
     logs = rfm.select("customer_id", "recency_days", "frequency", "monetary",
                       F.log1p("recency_days").alias("r"), F.log1p("frequency").alias("f"),
                       F.log1p(F.greatest("monetary", F.lit(0.0))).alias("m"))

@@ -10,8 +10,9 @@ from tillsight.sources.tables import read_tables
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
-    """Recency, frequency and spend segments of every buying customer."""
-    return learning.customer_segments(fact_from(read_tables(spark, root)))
+    """Recency, frequency and spend segments of every customer buying within the calendar."""
+    t = read_tables(spark, root)
+    return learning.customer_segments(fact_from(t), days=grids.calendar_days(t.calendar_days))
 
 
 def _history(spark: SparkSession, root: str) -> DataFrame:
