@@ -64,3 +64,22 @@ def test_doubled_quotes_read_back(spark, scratch):
                           "value string").coalesce(1).write.text(path)
     row = read_csv(spark, path, TRANSACTIONS).first()
     assert row.transaction_date == 'say "hi", ok' and row.quantity == 4
+
+
+def test_messy_headers_normalized_before_binding(spark, scratch):
+    path = f"{scratch}/messy"
+    # A made-up file with loosely written headers in another column order.
+    spark.createDataFrame([(" Store ID ,Quantity,Transaction Date,Product ID,Customer ID,Posted At",),
+                           ("3,4,1/2/1997,1,2,1997-01-02T10:00:00.000000Z",)],
+                          "value string").coalesce(1).write.text(path)
+    row = read_csv(spark, path, TRANSACTIONS, normalize_headers=True).first()
+    assert (row.store_id, row.quantity, row.transaction_date, row.product_id,
+            row.customer_id) == (3, 4, "1/2/1997", 1, 2)
+
+
+def test_colliding_headers_raise(spark, scratch):
+    path = f"{scratch}/clash"
+    # A made-up header where two names normalize to the same word.
+    spark.createDataFrame([("Store ID,store_id ",), ("1,2",)], "value string").coalesce(1).write.text(path)
+    with pytest.raises(ValueError, match="store_id"):
+        read_csv(spark, path, TRANSACTIONS, normalize_headers=True)

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tillsight.operators.cleaning import normalize_columns, normalized_names
+
 # ISO-8601 timestamps with a zone offset, as the extracts write them.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -51,22 +53,31 @@ def schema_in_header_order(header: Sequence[str], schema: StructType) -> StructT
     return StructType([by_name.get(h, StructField(h, StringType(), True)) for h in header])
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
+             normalize_headers: bool = False) -> DataFrame:
     """Read a CSV file set with a header, binding the declared schema by header name.
 
     A malformed record or a value that does not fit its type fails the read.
-    Every declared column must be in the header. Without a schema, column
-    types are inferred from the data, which costs an extra pass over it.
+    Every declared column must be in the header. With ``normalize_headers``,
+    messy header names (' Product ID ') are first normalized to word names
+    (product_id); two headers that normalize alike raise an error. Without a
+    schema, column types are inferred from the data, which costs an extra
+    pass over it.
     """
     if schema is None:
-        return (spark.read.options(**{**READ_OPTIONS, "enforceSchema": "true"})
-                .option("inferSchema", "true").csv(path))
+        df = (spark.read.options(**{**READ_OPTIONS, "enforceSchema": "true"})
+              .option("inferSchema", "true").csv(path))
+        return normalize_columns(df) if normalize_headers else df
     header = read_header(spark, path)
-    missing = [f.name for f in schema.fields if f.name not in header]
+    names = normalized_names(header) if normalize_headers else header
+    missing = [f.name for f in schema.fields if f.name not in names]
     if missing:
         raise ValueError(f"columns missing from the header of {path}: {', '.join(missing)}")
-    ordered = schema_in_header_order(header, schema)
-    df = spark.read.schema(ordered).options(**READ_OPTIONS).csv(path)
+    ordered = schema_in_header_order(names, schema)
+    # The fields are already in header order; the reader checks the header
+    # against them unless the names were normalized first.
+    options = {**READ_OPTIONS, "enforceSchema": "true" if normalize_headers else "false"}
+    df = spark.read.schema(ordered).options(**options).csv(path)
     return df.select(*schema.fieldNames())
 
 
