@@ -1,5 +1,7 @@
 """Plan shape: pruned scans, no row-at-a-time Python, bounded broadcasts and top-k limits."""
 
+import shutil
+
 from tillsight.operators.filters import Slice, filter_years
 from tillsight.plans import reports
 from tillsight.plans.fact import sales_fact_of, written_sales_fact
@@ -38,3 +40,9 @@ def test_year_slices_prune_partitions_of_the_written_fact(spark, small_dir, scra
         plan = plan_text(df)
         assert "PartitionFilters: [" in plan and "year" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert filter_years(fact, ["1998"]).count() == filter_years(sales_fact_of(spark, small_dir), [1998]).count()
+
+
+def test_jobs_read_only_the_tables_they_need(spark, small_dir, scratch):
+    for name in ("stores", "regions"):
+        shutil.copy(f"{small_dir}/{name}.parquet", f"{scratch}/{name}.parquet")
+    assert reports.store_regions(spark, scratch).count() == reports.store_regions(spark, small_dir).count()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillsight.operators.joins import (
     FACT_COLUMNS, returns_fact, sales_fact, tagged_extracts, union_extracts,
 )
-from tillsight.sources.tables import RetailTables, read_tables
+from tillsight.sources.tables import FACT_TABLES, RETURNS_TABLES, RetailTables, read_tables
 
 
 def sales_lines(tables: RetailTables, tag: bool = False) -> DataFrame:
@@ -26,7 +26,7 @@ def fact_from(tables: RetailTables, fill_labels: bool = True, tag: bool = False)
 
 def sales_fact_of(spark: SparkSession, root: str, fill_labels: bool = True) -> DataFrame:
     """The wide sales fact of the raw tables in ``root``."""
-    return fact_from(read_tables(spark, root), fill_labels)
+    return fact_from(read_tables(spark, root, FACT_TABLES), fill_labels)
 
 
 def written_sales_fact(spark: SparkSession, path: str) -> DataFrame:
@@ -41,5 +41,5 @@ def written_sales_fact(spark: SparkSession, path: str) -> DataFrame:
 
 
 def returns_fact_of(spark: SparkSession, root: str) -> DataFrame:
-    t = read_tables(spark, root)
+    t = read_tables(spark, root, RETURNS_TABLES)
     return returns_fact(t.return_lines, t.products, t.stores, t.regions)

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import grids, learning
 from tillsight.plans.fact import fact_from
-from tillsight.sources.tables import read_tables
+from tillsight.sources.tables import FACT_TABLES, read_tables
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     """Recency, frequency and spend segments of every customer buying within the calendar."""
-    t = read_tables(spark, root)
+    t = read_tables(spark, root, FACT_TABLES + ("calendar_days",))
     return learning.customer_segments(fact_from(t), days=grids.calendar_days(t.calendar_days))
 
 
 def _history(spark: SparkSession, root: str) -> DataFrame:
-    t = read_tables(spark, root)
+    t = read_tables(spark, root, FACT_TABLES + ("calendar_days",))
     return learning.store_daily_history(fact_from(t), grids.calendar_days(t.calendar_days))
 
 
@@ -28,7 +28,7 @@ def daily_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def member_card_propensity(spark: SparkSession, root: str) -> DataFrame:
     """Every customer scored for the card tier their profile and spending suggest."""
-    t = read_tables(spark, root)
+    t = read_tables(spark, root, FACT_TABLES)
     profiles = learning.customer_profiles(t.customers, fact_from(t))
     return learning.score_member_cards(learning.member_card_model(profiles), profiles)
 

@@ -14,7 +14,7 @@ from tillsight.operators import filters as flt
 from tillsight.operators.cleaning import narrow_types, reported
 from tillsight.operators.filters import STANDARD_SLICE, Slice
 from tillsight.plans.fact import returns_fact_of, sales_fact_of, sales_lines
-from tillsight.sources.tables import read_tables
+from tillsight.sources.tables import DIMENSION_TABLES, EXTRACT_TABLES, FACT_TABLES, read_tables
 
 
 def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -134,7 +134,7 @@ def brand_margin(spark: SparkSession, root: str) -> DataFrame:
 
 def store_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per-store scorecard: sales, profit, lines, customers, trading days, sales per square foot."""
-    return agg.store_performance(sales_fact_of(spark, root), read_tables(spark, root).stores)
+    return agg.store_performance(sales_fact_of(spark, root), read_tables(spark, root, ("stores",)).stores)
 
 
 def store_daily_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -193,13 +193,13 @@ CALENDAR_YEARS = (1997, 1998)
 
 def calendar_gap_fill(spark: SparkSession, root: str) -> DataFrame:
     """Every calendar day of 1997 and 1998 with its sales, zero where no line falls."""
-    days = grids.calendar_days(read_tables(spark, root).calendar_days, CALENDAR_YEARS)
+    days = grids.calendar_days(read_tables(spark, root, ("calendar_days",)).calendar_days, CALENDAR_YEARS)
     return grids.calendar_gap_fill(sales_fact_of(spark, root), days)
 
 
 def calendar_heatmap(spark: SparkSession, root: str) -> DataFrame:
     """Weekday-by-week sales matrix over every calendar week of 1997 and 1998."""
-    days = grids.calendar_days(read_tables(spark, root).calendar_days, CALENDAR_YEARS)
+    days = grids.calendar_days(read_tables(spark, root, ("calendar_days",)).calendar_days, CALENDAR_YEARS)
     return grids.calendar_heatmap(sales_fact_of(spark, root), days)
 
 
@@ -215,7 +215,7 @@ def region_store_type_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def calendar_dimension(spark: SparkSession, root: str) -> DataFrame:
     """The calendar file as a date dimension with parts, names and week start."""
-    days = grids.calendar_days(read_tables(spark, root).calendar_days)
+    days = grids.calendar_days(read_tables(spark, root, ("calendar_days",)).calendar_days)
     return with_date_columns(days, "date").select(
         "date", "year", "month", "quarter", "month_name", "weekday_short", "weekday_name",
         "week_start")
@@ -223,7 +223,7 @@ def calendar_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 def store_regions(spark: SparkSession, root: str) -> DataFrame:
     """Each store with its sales district and sales region, labels as stored."""
-    t = read_tables(spark, root)
+    t = read_tables(spark, root, ("stores", "regions"))
     return joins.store_regions(t.stores, t.regions)
 
 
@@ -300,7 +300,7 @@ def approx_store_daily_sales_quantiles(spark: SparkSession, root: str) -> DataFr
 
 def approx_frequent_products(spark: SparkSession, root: str) -> DataFrame:
     """Products on at least 1% of all lines, found in one pass with mergeable summaries."""
-    return sketches.approx_frequent_items(sales_lines(read_tables(spark, root)), "product_id")
+    return sketches.approx_frequent_items(sales_lines(read_tables(spark, root, EXTRACT_TABLES)), "product_id")
 
 
 def sample_kpi_estimate(spark: SparkSession, root: str) -> DataFrame:
@@ -317,7 +317,7 @@ def returns_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _return_rate(spark: SparkSession, root: str, key: str) -> DataFrame:
-    t = read_tables(spark, root)
+    t = read_tables(spark, root, EXTRACT_TABLES + ("return_lines",))
     sold = (sales_lines(t).where(F.col(key).isNotNull()).groupBy(key)
             .agg(quantity_sum().alias("sold_quantity")))
     returned = (joins.return_keys(t.return_lines).where(F.col(key).isNotNull()).groupBy(key)
@@ -354,18 +354,18 @@ def sold_vs_returned_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_key_audit(spark: SparkSession, root: str) -> DataFrame:
     """Lines and stores whose keys are NULL or match no dimension row."""
-    t = read_tables(spark, root)
+    t = read_tables(spark, root, FACT_TABLES)
     return audits.orphan_key_audit(sales_lines(t), t.customers, t.products, t.stores, t.regions)
 
 
 def duplicate_line_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows, distinct rows and exact repeats in each yearly extract."""
-    return audits.duplicate_line_audit(sales_lines(read_tables(spark, root), tag=True))
+    return audits.duplicate_line_audit(sales_lines(read_tables(spark, root, EXTRACT_TABLES), tag=True))
 
 
 def dimension_key_audit(spark: SparkSession, root: str) -> DataFrame:
     """Ids that occur more than once in each dimension, and whether their copies disagree."""
-    t = read_tables(spark, root)
+    t = read_tables(spark, root, DIMENSION_TABLES)
     return audits.dimension_key_audit({
         "customers": (t.customers, "customer_id"), "products": (t.products, "product_id"),
         "stores": (t.stores, "store_id"), "regions": (t.regions, "region_id")})
@@ -373,7 +373,7 @@ def dimension_key_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_return_keys(spark: SparkSession, root: str) -> DataFrame:
     """Return rows with their text product and store ids read as integer keys."""
-    r = read_tables(spark, root).return_lines
+    r = read_tables(spark, root, ("return_lines",)).return_lines
     return joins.return_keys(r).select("return_date", "product_id", "store_id", "quantity")
 
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.session import run_dir
-from tillsight.sources.tables import read_tables
+from tillsight.sources.tables import DIMENSION_TABLES, read_tables
 from tillsight.streaming.daily_store import Dimensions, run_daily_store_sales
 from tillsight.streaming.kpi import run_kpi_totals
 
 
 def _dims(spark: SparkSession, root: str) -> Dimensions:
-    t = read_tables(spark, root)
+    t = read_tables(spark, root, DIMENSION_TABLES)
     return Dimensions(t.customers, t.products, t.stores, t.regions)
 
 

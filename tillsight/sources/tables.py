@@ -7,6 +7,7 @@ orders.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,23 +78,36 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+# The tables that common groups of jobs read.
+EXTRACT_TABLES = ("transactions_1997", "transactions_1998")
+DIMENSION_TABLES = ("customers", "products", "stores", "regions")
+FACT_TABLES = EXTRACT_TABLES + DIMENSION_TABLES
+RETURNS_TABLES = ("return_lines", "products", "stores", "regions")
+
+
 @dataclass(frozen=True)
 class RetailTables:
-    """The raw inputs of the sales reporting, as lazily read DataFrames."""
+    """The raw inputs of the sales reporting, as lazily read DataFrames.
+
+    A table a job does not ask for is None, so a folder need only hold the
+    tables the job reads.
+    """
 
-    transactions_1997: DataFrame
-    transactions_1998: DataFrame
-    return_lines: DataFrame
-    customers: DataFrame
-    products: DataFrame
-    stores: DataFrame
-    regions: DataFrame
-    calendar_days: DataFrame
+    transactions_1997: DataFrame | None = None
+    transactions_1998: DataFrame | None = None
+    return_lines: DataFrame | None = None
+    customers: DataFrame | None = None
+    products: DataFrame | None = None
+    stores: DataFrame | None = None
+    regions: DataFrame | None = None
+    calendar_days: DataFrame | None = None
 
     def extracts(self) -> dict[int, DataFrame]:
         return {year: getattr(self, name) for year, name in EXTRACTS.items()}
 
 
-def read_tables(spark: SparkSession, root: str) -> RetailTables:
-    """Bind every raw table in ``root``; nothing is read until an action runs."""
-    return RetailTables(**{name: read_table(spark, root, name) for name in SCHEMAS})
+def read_tables(spark: SparkSession, root: str,
+                names: Iterable[str] | None = None) -> RetailTables:
+    """Bind the named raw tables in ``root`` (all by default); rows are read only by actions."""
+    wanted = set(SCHEMAS if names is None else names)
+    return RetailTables(**{n: read_table(spark, root, n) for n in SCHEMAS if n in wanted})
