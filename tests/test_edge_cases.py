@@ -10,7 +10,7 @@ from tillsight.operators import grids, ranking
 from tillsight.operators.filters import STANDARD_SLICE, Slice, filter_labels, filter_years
 from tillsight.operators.joins import join_dimension
 from tillsight.plans.fact import fact_from, written_sales_fact
-from tillsight.plans.loads import write_sales_fact
+from tillsight.plans.loads import read_load_report, write_sales_fact
 
 from tests.edge_tables import edge_tables
 
@@ -164,6 +164,7 @@ def test_all_occupations_when_no_top_limit(fact):
 def test_written_fact_gives_the_same_reports(spark, fact, scratch):
     report = write_sales_fact(fact, f"{scratch}/fact")
     assert (report.rows, report.total_sales) == (7, 40.0)
+    assert read_load_report(spark, f"{scratch}/fact") == report
     again = written_sales_fact(spark, f"{scratch}/fact")
     assert tuple(agg.kpi_summary(again).first()) == tuple(agg.kpi_summary(fact).first())
     assert sorted(map(tuple, agg.kpi_slice_grid(again).collect()), key=repr) == \
