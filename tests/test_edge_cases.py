@@ -149,6 +149,8 @@ def test_heavy_customer_join_matches_plain_join(spark):
                                      (F.col("id") % 7).cast("string").alias("label"))
     dim = dim.unionByName(dim.where("customer_id = 1"))
     split = join_dimension(big, dim, "customer_id", max_rows=10)
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    assert "Union" in plan and "BroadcastHashJoin" in plan
     plain = big.join(dim, "customer_id", "left")
     assert sorted(map(tuple, split.select("line", "customer_id", "label").collect()), key=repr) == \
         sorted(map(tuple, plain.select("line", "customer_id", "label").collect()), key=repr)
