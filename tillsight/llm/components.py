@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.session import materialize
+
 
 def star(edges: DataFrame, larger: bool) -> DataFrame:
     """Link each node's larger (or else its smaller) neighbours to the smallest node around it."""
@@ -28,7 +30,7 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     seen = None
     while True:
-        edges = star(star(edges, larger=True), larger=False).checkpoint()
+        edges = materialize(star(star(edges, larger=True), larger=False))
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen:
             return edges

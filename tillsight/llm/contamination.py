@@ -12,6 +12,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.session import materialize
+
 BLOCKS = 8
 #: Bits of each 8-bit block that may differ. Within 23 bits over 8 blocks, some block differs in 2 at most.
 BLOCK_CHANGES = 2
@@ -86,7 +88,7 @@ def item_windows(docs: DataFrame, items: DataFrame, size: int, most: int) -> Dat
     places = docs.select("doc_id", F.size("_shingles").alias("count"), F.posexplode_outer("_shingles").alias("at", "shingle"))
     found = places.join(sized(seeds, most), "shingle")
     start = F.greatest(F.least(F.col("at") - F.col("offset"), F.col("count") - F.col("length")), F.lit(0))
-    found = found.groupBy("doc_id").agg(F.collect_set(F.struct(start.alias("start"), "length")).alias("_places")).checkpoint()
+    found = materialize(found.groupBy("doc_id").agg(F.collect_set(F.struct(start.alias("start"), "length")).alias("_places")))
     own = docs.join(sized(found, most), "doc_id").select("doc_id", "_shingles", F.explode_outer("_places").alias("p"))
     return own.select("doc_id", "p.start", "p.length", F.slice("_shingles", F.col("p.start") + 1, F.col("p.length")).alias("window"))
 
@@ -100,7 +102,7 @@ def find_contamination(
     compared by words in lower case. NULL and empty texts hold nothing, an item of fewer than `size`
     words is found only in a text of just those words, and documents without a doc_id are left out.
     """
-    items = benchmark_items(benchmark, size).checkpoint()
+    items = materialize(benchmark_items(benchmark, size))
     shingled = with_shingles(docs.select("doc_id", "text").where("doc_id is not null"), size)
     windows = item_windows(shingled, items, size, most_broadcast)
     windows = windows.withColumn("hash", simhash_of(F.col("window")))
@@ -118,6 +120,12 @@ def find_contamination(
     return found.select("doc_id", "item_id", (-F.col("best.col2")).alias("first_word"), "best.similarity")
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, most_ids: int = 5_000_000) -> DataFrame:
+    """Keep the documents that hold no benchmark item."""
+    found = materialize(find_contamination(docs, benchmark).select("doc_id").distinct())
+    return docs.join(sized(found, most_ids), "doc_id", "left_anti")
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and the similarity."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")

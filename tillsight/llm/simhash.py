@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm.components import smallest_reachable
+from tillsight.session import materialize
 
 LANES = np.uint64(0x0101010101010101)
 
@@ -174,7 +175,7 @@ def close_pairs(prints: DataFrame, distance: int, full: int = 256, most_keys: in
     ready = []
     while masks := [m for m in masks if 64 - m.bit_count() > 12]:
         hot = rows.groupBy("mask", "value").count().where(F.col("count") > full).drop("count")
-        hot = hot.where(F.col("mask").isin([signed(m) for m in masks])).checkpoint()
+        hot = materialize(hot.where(F.col("mask").isin([signed(m) for m in masks])))
         number = hot.count()
         if not number:
             break
@@ -199,14 +200,29 @@ def group_near_copies(docs: DataFrame, size: int = 3, distance: int = 2) -> Data
     smallest doc_id that links lead to. NULL and empty texts have fingerprint 0 and are linked like
     any other. Documents without a doc_id take part in no group and get NULL.
     """
-    prints = add_simhash(docs.select("doc_id", "text"), size).select("doc_id", "simhash").checkpoint()
-    nodes = prints.groupBy("simhash").agg(F.min("doc_id").alias("node")).where("node is not null").checkpoint()
+    prints = materialize(add_simhash(docs.select("doc_id", "text"), size).select("doc_id", "simhash"))
+    nodes = materialize(prints.groupBy("simhash").agg(F.min("doc_id").alias("node")).where("node is not null"))
     roots = smallest_reachable(close_pairs(nodes, distance))
     groups = nodes.join(roots, F.col("node") == F.col("a"), "left").select("simhash", F.coalesce("b", "node").alias("component_id"))
     found = prints.join(groups, "simhash", "left")
     return found.select("doc_id", "simhash", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
 
 
+def drop_near_copies(docs: DataFrame, size: int = 3, distance: int = 2, most_ids: int = 5_000_000) -> DataFrame:
+    """Keep one document of each group of near copies, that with the smallest doc_id.
+
+    Documents without a doc_id are kept. Of rows that repeat a doc_id one stays.
+    """
+    groups = materialize(group_near_copies(docs, size, distance).select("doc_id", "component_id"))
+    spare = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    if spare.count() <= most_ids:
+        spare = F.broadcast(spare)
+    kept = docs.join(spare, "doc_id", "left_anti")
+    if groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept
+    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
+
+
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and group of every document, linked at two or fewer differing bits."""
     found = group_near_copies(spark.read.parquet(f"{folder}/documents.parquet"))
