@@ -283,12 +283,9 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, transducer: Transd
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(parts.value[0], Transducer(**mapped(parts.value[1])))
         for batch in batches:
-            ids, offsets = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-            for a in range(0, len(batch), 256):
-                found, ends = encoder.encode(batch[a : a + 256].fill_null("").to_pylist())
-                ids.append(found.astype(np.int32))
-                offsets.append(ends[1:] + offsets[-1][-1])
-            yield pa.ListArray.from_arrays(np.concatenate(offsets).astype(np.int32), np.concatenate(ids))
+            for a in range(0, len(batch), 256):  # small steps keep little of a batch in memory at once
+                ids, offsets = encoder.encode(batch[a : a + 256].fill_null("").to_pylist())
+                yield pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))
 
     return docs.withColumn("ids", encode("text"))
 
@@ -308,12 +305,10 @@ def decode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            texts = []
             for a in range(0, len(batch), 256):
                 rows = batch[a : a + 256].fill_null(pa.scalar([], batch.type))
                 offsets = np.asarray(rows.offsets).astype(np.int64)
-                texts += decode_ids(parts.value, np.asarray(rows.flatten()), offsets - offsets[0])
-            yield pa.array(texts, pa.string())
+                yield pa.array(decode_ids(parts.value, np.asarray(rows.flatten()), offsets - offsets[0]), pa.string())
 
     return docs.withColumn("decoded", decode("ids"))
 
