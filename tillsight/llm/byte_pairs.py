@@ -266,9 +266,13 @@ class Encoder:
 
 
 def frequent_words(docs: DataFrame, most: int = 20_000) -> list[str]:
-    """The commonest words of letters over all texts, each with the blank before it."""
+    """The commonest words of letters over all texts, each with the blank before it.
+
+    Words that are rarer than one in 50 texts are left out first, so that few reach the driver.
+    """
     words = docs.select(F.explode(F.split("text", " ")).alias("word")).where(F.col("word").rlike(r"^\p{L}+$"))
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most)
+    counts = words.groupBy("word").count().where(F.col("count") >= docs.count() / 50)
+    top = counts.orderBy(F.desc("count"), "word").limit(most)
     return [" " + r.word for r in top.collect()]
 
 

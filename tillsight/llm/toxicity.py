@@ -201,7 +201,7 @@ def train_toxicity(texts: list[str], labels: list[int]) -> ToxicityModel:
         counts[y[text], found] += 1
     share = counts / np.maximum(np.bincount(y, minlength=2), 1)[:, None]
     expected = np.zeros(counts.shape[1])  # a misspelling counts before it was ever seen, unless clean texts have it
-    expected[1::2] = 0.02 * share[1, ::2]
+    expected[1::2] = 0.1 * share[1, ::2]
     least = 0.5 / max(1, int((y == 0).sum()))
     model.weights = np.maximum(np.log((share[1] + expected + 1e-9) / (share[0] + least)) - 1, 0)
     x = model.evidence(texts)
