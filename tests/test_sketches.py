@@ -17,7 +17,7 @@ def test_frequent_items_guarantees_on_skewed_rows(spark):
         .when(F.col("id") % 500 == 4, F.lit(None))
         .otherwise(F.col("id") % 5000 + 10).cast("bigint").alias("item")).repartition(7)
     exact = {r.item: r["count"] for r in df.groupBy("item").count().collect()}
-    got = {r.item: r.est_lines for r in sketches.approx_frequent_items(df, "item").collect()}
+    got = {r.item: r.est_lines for r in sketches.frequent_items(df, "item").collect()}
     for item, c in exact.items():
         if item is not None and c >= 0.01 * n:
             assert item in got
@@ -55,7 +55,7 @@ def test_quantiles_and_distincts_within_tolerance(spark):
 def test_sample_estimate_is_seeded_and_close(spark):
     df = spark.range(100_000).select((F.col("id") % 7 + 1).alias("quantity"),
                                      (F.col("id") % 7 + 1).cast("decimal(38,6)").alias("sales"))
-    a = sketches.sample_kpi_estimate(df).first()
-    b = sketches.sample_kpi_estimate(df).first()
+    a = sketches.sample_kpi_estimate(sketches.sample_lines(df)).first()
+    b = sketches.sample_kpi_estimate(sketches.sample_lines(df)).first()
     assert tuple(a) == tuple(b)
     assert abs(a.est_total_quantity - 400_000) <= 0.05 * 400_000

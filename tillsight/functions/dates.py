@@ -51,3 +51,9 @@ def with_date_columns(df: DataFrame, date_col: str) -> DataFrame:
     """Add year, month, quarter, names and week start derived from ``date_col``."""
     d = F.col(date_col)
     return df.withColumns({**date_parts(d), **date_names(d), **date_buckets(d)})
+
+
+def ordinal_place(label: Column | str, order: list[str]) -> Column:
+    """The label's place in a given order, from 1; NULL for a label that is not listed."""
+    place = F.array_position(F.array(*map(F.lit, order)), F.col(label) if isinstance(label, str) else label)
+    return F.nullif(place, F.lit(0)).cast("int")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.dates import WEEKDAY_NAMES
+from tillsight.functions.dates import MONTH_NAMES, WEEKDAY_NAMES, ordinal_place
 from tillsight.functions.measures import count_lines, money_sum, quantity_sum, safe_ratio
 from tillsight.operators.joins import bounded_broadcast
 from tillsight.session import materialize
@@ -22,6 +22,11 @@ def _dbl(c: Column | str) -> Column:
     return (c if isinstance(c, Column) else F.col(c)).cast("double")
 
 
+def safe_share(part: Column, total: Column) -> Column:
+    """A part in percent of its total; NULL if the total is 0."""
+    return F.when(total != 0, part * 100 / total)
+
+
 def dated(fact: DataFrame) -> DataFrame:
     """Lines whose sale date could be read."""
     return fact.where(F.col("transaction_date").isNotNull())
@@ -78,6 +83,20 @@ def month_trend(m: DataFrame) -> DataFrame:
         _dbl("sales").alias("sales"))
 
 
+def month_profile(fact: DataFrame) -> DataFrame:
+    """Sales by month name over all years, with the average per year, in calendar order.
+
+    Lines without a month come last as 'Unknown'.
+    """
+    months = fact.groupBy(F.coalesce("month_name", F.lit("Unknown")).alias("month_name")).agg(
+        money_sum("sales").alias("sales"), F.count_distinct("year").alias("years"))
+    place = F.coalesce(ordinal_place("month_name", MONTH_NAMES), F.lit(len(MONTH_NAMES) + 1))
+    return months.select(
+        _position(place, F.col("month_name")).alias("position"), "month_name",
+        _dbl("sales").alias("sales"), "years",
+        (_dbl("sales") / F.greatest("years", F.lit(1))).alias("avg_sales"))
+
+
 def weekday_avg_sales(fact: DataFrame) -> DataFrame:
     """Average sales per active day for each weekday, Monday first.
 
@@ -115,7 +134,7 @@ def customers_by_member_card(fact: DataFrame) -> DataFrame:
     g = fact.groupBy("member_card").agg(F.count_distinct("customer_id").alias("customers"))
     total = F.sum("customers").over(Window.partitionBy())
     return g.select("member_card", "customers",
-                    (_dbl("customers") * 100 / _dbl(total)).alias("share_pct"))
+                    safe_share(_dbl("customers"), _dbl(total)).alias("share_pct"))
 
 
 def per_customer(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -220,7 +239,7 @@ def occupation_member_mix(fact: DataFrame, k: int | None = 12) -> DataFrame:
         top_occupations(pre, k), "occupation", k)
     total = F.sum("customers").over(Window.partitionBy("occupation"))
     return pairs.select("occupation", "member_card", "customers",
-                        (_dbl("customers") * 100 / _dbl(total)).alias("share_pct"))
+                        safe_share(_dbl("customers"), _dbl(total)).alias("share_pct"))
 
 
 def top_occupation_lines(fact: DataFrame, k: int | None = 12) -> DataFrame:

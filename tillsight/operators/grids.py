@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import WEEKDAY_NAMES, WEEKDAY_SHORT, parse_dates
@@ -20,17 +20,9 @@ from tillsight.operators.aggregates import (
 from tillsight.operators.filters import filter_years
 from tillsight.session import materialize
 
-# Most labels one axis of a matrix may carry; the axis is brought to the
-# driver as a literal list, so its size is checked.
-MAX_AXIS_LABELS = 10_000
-
-
-def axis_labels(df: DataFrame, col: str) -> list:
-    """Distinct values of a label column, sorted; raises if there are too many."""
-    rows = df.select(col).distinct().limit(MAX_AXIS_LABELS + 1).collect()
-    if len(rows) > MAX_AXIS_LABELS:
-        raise ValueError(f"{col} has more than {MAX_AXIS_LABELS} values for a matrix axis")
-    return sorted(r[0] for r in rows)
+def axis_labels(df: DataFrame, col: str) -> Column:
+    """Distinct values of a label column as one sorted array, worked out inside the plan."""
+    return df.agg(F.array_sort(F.collect_set(col))).scalar()
 
 
 def calendar_days(calendar: DataFrame, years: Iterable[int] = ()) -> DataFrame:
@@ -79,9 +71,9 @@ def calendar_heatmap_observed(fact: DataFrame) -> DataFrame:
     return _heatmap(week_grid(weeks), daily)
 
 
-def label_grid(rows: DataFrame, row_col: str, col_col: str, col_labels: list) -> DataFrame:
+def label_grid(rows: DataFrame, row_col: str, col_col: str, col_labels: Column) -> DataFrame:
     """Each row label paired with every label of a short column axis."""
-    return rows.select(row_col, F.explode(F.array(*map(F.lit, col_labels))).alias(col_col))
+    return rows.select(row_col, F.explode(col_labels).alias(col_col))
 
 
 def region_store_type_matrix(fact: DataFrame) -> DataFrame:

@@ -25,6 +25,12 @@ from tillsight.session import materialize
 # --- customer segments ------------------------------------------------------
 
 
+def on_sale_day(lines: DataFrame) -> DataFrame:
+    """Dated lines with no day after the line was posted; such a stray date counts as the posting day."""
+    posted = F.to_date("posted_at")
+    return dated(lines).withColumn("transaction_date", F.least("transaction_date", posted))
+
+
 def rfm_features(fact: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Recency (days since last purchase), frequency (active days) and spend per customer.
 
@@ -32,7 +38,8 @@ def rfm_features(fact: DataFrame, days: DataFrame | None = None) -> DataFrame:
     (a DataFrame of ``date``), lines outside it are left out, so a stray
     far-off date cannot shift every customer's recency.
     """
-    lines = dated(fact).where(F.col("customer_id").isNotNull())
+    lines = dated(fact) if days is not None else on_sale_day(fact)
+    lines = lines.where(F.col("customer_id").isNotNull())
     if days is not None:
         lo = days.agg(F.min("date")).scalar()
         hi = days.agg(F.max("date")).scalar()
@@ -80,18 +87,20 @@ def store_daily_history(fact: DataFrame, days: DataFrame | None = None) -> DataF
 
     The days run over the calendar (a DataFrame of ``date``) when one is
     given, and lines outside it are left out, so a stray far-off date cannot
-    stretch the grid; without a calendar they run over the lines' own dates.
+    stretch the grid. Without a calendar every line stays, and the days are
+    those that carry a line, so a stray date adds one day.
     """
-    lines = dated(fact).where(F.col("store_id").isNotNull())
-    span = days.select("date") if days is not None else lines.select(
-        F.col("transaction_date").alias("date"))
-    lo = span.agg(F.min("date")).scalar()
-    hi = span.agg(F.max("date")).scalar()
-    lines = lines.where(F.col("transaction_date").between(lo, hi))
+    lines = (dated(fact) if days is not None else on_sale_day(fact)).where(F.col("store_id").isNotNull())
+    if days is not None:
+        lo, hi = days.agg(F.min("date")).scalar(), days.agg(F.max("date")).scalar()
+        lines = lines.where(F.col("transaction_date").between(lo, hi))
+        dates = F.sequence(lo, hi)
+    else:
+        dates = lines.agg(F.collect_set("transaction_date")).scalar()
     daily = lines.groupBy("store_id", F.col("transaction_date").alias("date")).agg(
         money_sum("sales").cast("double").alias("sales"))
     grid = lines.select("store_id").distinct().select(
-        "store_id", F.explode(F.sequence(lo, hi)).alias("date"))
+        "store_id", F.explode(dates).alias("date"))
     return (grid.join(daily, ["store_id", "date"], "left")
             .select("store_id", "date", F.coalesce("sales", F.lit(0.0)).alias("sales")))
 

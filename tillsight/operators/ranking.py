@@ -105,14 +105,6 @@ def top_products_by_region(fact: DataFrame, k: int = 5) -> DataFrame:
         "sales_region", "rank", *PRODUCT_KEYS, _dbl(F.col("sales")).alias("sales"))
 
 
-def ordinal_sort(df: DataFrame, col: str, order: Sequence[str], name: str = "position") -> DataFrame:
-    """Add the label's place in a given order (1-based); labels not listed get NULL."""
-    pos = F.array_position(F.array(*map(F.lit, order)), F.col(col))
-    return df.withColumn(name, F.nullif(pos, F.lit(0)).cast("int"))
-
-
-
-
 def brand_share_by_region(fact: DataFrame) -> DataFrame:
     """Each brand's sales and share of its store region's sales, ranked within the region."""
     g = fact.groupBy("sales_region", "product_brand").agg(money_sum("sales").alias("sales"))

@@ -2,11 +2,6 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +9,6 @@ from tillsight.functions.measures import count_lines, money_sum
 from tillsight.operators.aggregates import dated
 from tillsight.session import materialize
 
-# The per-task summaries run in Python workers; ship this module's code with
-# the task so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def approx_active_customers_monthly(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct buyers per month, with exact line counts."""
@@ -42,64 +33,29 @@ def approx_store_daily_sales_quantiles(fact: DataFrame, accuracy: int = 10_000)
                     F.col("q")[1].alias("p90_sales"))
 
 
-def sample_kpi_estimate(fact: DataFrame, fraction: float = 0.1, seed: int = 20240101) -> DataFrame:
-    """Totals estimated from a seeded Bernoulli sample of the lines, scaled up by 1/fraction."""
-    s = fact.sample(withReplacement=False, fraction=fraction, seed=seed)
-    return s.agg(count_lines().alias("sampled_lines"),
+def sample_lines(lines: DataFrame, fraction: float = 0.1, seed: int = 20240101) -> DataFrame:
+    """A seeded Bernoulli sample of the raw lines.
+
+    Sampled before any join, it depends on the files alone and only its lines are joined.
+    """
+    return lines.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def sample_kpi_estimate(sampled: DataFrame, fraction: float = 0.1) -> DataFrame:
+    """Totals estimated from the fact of sampled lines, scaled up by 1/fraction."""
+    return sampled.agg(count_lines().alias("sampled_lines"),
                  (money_sum("sales").cast("double") / fraction).alias("est_total_sales"),
                  (F.coalesce(F.sum("quantity"), F.lit(0)).cast("double") / fraction)
                  .alias("est_total_quantity"))
 
 
-def _misra_gries(col: str, counters: int):
-    """Per-partition Misra-Gries summary: at most ``counters`` items with lower-bound counts.
+def frequent_items(lines: DataFrame, col: str, support: float = 0.01) -> DataFrame:
+    """Items on at least ``support`` of all rows, with their number of rows.
 
-    Each surviving item's count is its exact partition count minus the
-    (counters + 1)-th largest count, so it underestimates by at most
-    rows / (counters + 1). One extra row per partition carries its row count.
-    """
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            vc = pdf[col].value_counts(dropna=True)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-            if len(counts) > 4 * counters:
-                counts = _reduce(counts, counters)
-        out = _reduce(counts, counters) if counts is not None else pd.Series(dtype="int64")
-        yield pd.DataFrame({"item": out.index.astype("int64"),
-                            "count": out.values.astype("int64"),
-                            "rows": 0})
-        yield pd.DataFrame({"item": pd.array([None], dtype="Int64"), "count": [0],
-                            "rows": [rows]})
-    return summarize
-
-
-def _reduce(counts: pd.Series, counters: int) -> pd.Series:
-    if len(counts) <= counters:
-        return counts
-    cut = counts.nlargest(counters + 1).iloc[-1]
-    kept = counts[counts > cut] - cut
-    return kept
-
-
-def approx_frequent_items(lines: DataFrame, col: str, support: float = 0.01,
-                          counters: int = 2000) -> DataFrame:
-    """Items on at least ``support`` of all rows, found in one pass with mergeable summaries.
-
-    Each task summarizes its rows with ``counters`` Misra-Gries counters; the
-    summaries add up by item, so every estimate is low by at most N / counters.
-    The merged summaries are kept once, so the rows are read in a single pass.
-    Items whose estimate reaches ``support - 1/counters`` of N are reported:
-    that includes every item at or above ``support`` and none below
-    ``support - 1/counters``. N counts every row, NULL items included.
+    The rows are read once and shuffled as one partial count per item and
+    task. The total counts every row, NULL items included.
     """
-    summaries = lines.select(col).mapInPandas(
-        _misra_gries(col, counters), "item bigint, count bigint, rows bigint")
-    merged = materialize(summaries.groupBy("item").agg(F.sum("count").alias("est"),
-                                                       F.sum("rows").alias("rows")))
-    n = merged.agg(F.sum("rows")).scalar()
-    return (merged.where(F.col("item").isNotNull()
-                         & (F.col("est") >= (support - 1.0 / counters) * n))
-            .select(F.col("item").alias(col), F.col("est").cast("double").alias("est_lines")))
+    counts = materialize(lines.groupBy(col).agg(count_lines().alias("lines")))
+    total = counts.agg(F.sum("lines")).scalar()
+    return (counts.where(F.col(col).isNotNull() & (F.col("lines") >= support * total))
+            .select(col, F.col("lines").cast("double").alias("est_lines")))

@@ -31,6 +31,8 @@ ADDITIVE_SETS = {
     "brand": ["product_brand"], "occupation": ["occupation"], "store": ["store_name"],
     "month": ["year", "month"], "product": ["product_name", "product_brand"],
 }
+# Panels whose rows are told apart by numbers.
+PANEL_KEYS = {"monthly_sales_trend": ["year", "month"]}
 _SET_COLUMNS = list(dict.fromkeys(c for cols in ADDITIVE_SETS.values() for c in cols))
 
 
@@ -87,9 +89,13 @@ def dashboard_panels(fact: DataFrame, view: Slice, top_n: int = 12) -> dict[str,
 
 
 def long_form(panel: str, df: DataFrame) -> DataFrame:
-    """A panel as rows of (panel, key1, key2, metric, value): labels as keys, numbers as metrics."""
-    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
-    labels = [f.name for f in df.schema.fields if f.name not in numeric]
+    """A panel as rows of (panel, key1, key2, metric, value).
+
+    The keys name a row of the panel: its labels, or the columns PANEL_KEYS lists. Other numbers are metrics.
+    """
+    fields = df.schema.fields
+    labels = PANEL_KEYS.get(panel) or [f.name for f in fields if not isinstance(f.dataType, NumericType)]
+    numeric = [f.name for f in fields if isinstance(f.dataType, NumericType) and f.name not in labels]
     keys = [F.col(c).cast("string") for c in labels[:2]]
     keys += [F.lit(None).cast("string")] * (2 - len(keys))
     base = df.select(F.lit(panel).alias("panel"), keys[0].alias("key1"), keys[1].alias("key2"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillsight.operators.joins import (
     FACT_COLUMNS, returns_fact, sales_fact, tagged_extracts, union_extracts,
 )
+from tillsight.operators.sketches import sample_lines
 from tillsight.sources.tables import FACT_TABLES, RETURNS_TABLES, RetailTables, read_tables
 
 
@@ -24,11 +25,29 @@ def fact_from(tables: RetailTables, fill_labels: bool = True, tag: bool = False)
                       keep=("source_extract",) if tag else ())
 
 
+def sampled_fact_of(spark: SparkSession, root: str, fraction: float = 0.1) -> DataFrame:
+    """The wide sales fact of a seeded sample of the raw lines."""
+    t = read_tables(spark, root, FACT_TABLES)
+    return sales_fact(sample_lines(sales_lines(t), fraction), t.customers, t.products, t.stores, t.regions)
+
+
 def sales_fact_of(spark: SparkSession, root: str, fill_labels: bool = True) -> DataFrame:
     """The wide sales fact of the raw tables in ``root``."""
     return fact_from(read_tables(spark, root, FACT_TABLES), fill_labels)
 
 
+def fact_by_id(spark: SparkSession, root: str) -> DataFrame:
+    """The sales fact with each line once, even where a customer or product was exported twice.
+
+    For figures per customer or visit that use no customer label: the lines
+    meet one row per product id, and customers take no part.
+    """
+    t = read_tables(spark, root, FACT_TABLES)
+    customers = t.customers.where(F.lit(False))
+    products = t.products.dropDuplicates(["product_id"])
+    return sales_fact(sales_lines(t), customers, products, t.stores, t.regions)
+
+
 def written_sales_fact(spark: SparkSession, path: str) -> DataFrame:
     """A fact table written by ``build_sales_fact``, money back as exact decimals.
 

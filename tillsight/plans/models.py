@@ -4,20 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import grids, learning
-from tillsight.plans.fact import fact_from
+from tillsight.operators import learning
+from tillsight.plans.fact import fact_by_id, fact_from
 from tillsight.sources.tables import FACT_TABLES, read_tables
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
-    """Recency, frequency and spend segments of every customer buying within the calendar."""
-    t = read_tables(spark, root, FACT_TABLES + ("calendar_days",))
-    return learning.customer_segments(fact_from(t), days=grids.calendar_days(t.calendar_days))
+    """Recency, frequency and spend segments of every customer with a dated line."""
+    return learning.customer_segments(fact_by_id(spark, root))
 
 
 def _history(spark: SparkSession, root: str) -> DataFrame:
-    t = read_tables(spark, root, FACT_TABLES + ("calendar_days",))
-    return learning.store_daily_history(fact_from(t), grids.calendar_days(t.calendar_days))
+    return learning.store_daily_history(fact_by_id(spark, root))
 
 
 def daily_sales_forecast(spark: SparkSession, root: str) -> DataFrame:

@@ -637,7 +637,28 @@ SELECT store_type, weekday_name, CAST(position AS INTEGER) AS position, CAST(s A
          AS share_pct
 FROM g""")
 
-RETURNS_BY_BRAND = _with_fact(f""", rf AS ({BUILD_RETURNS_FACT}), s AS (
+
+def _once_by_id(query: str) -> str:
+    """The query with each customer and product taken once, however often it was exported."""
+    once = {t: f"(SELECT DISTINCT ON ({k}) * FROM {t})" for t, k in (("customers", "customer_id"), ("products", "product_id"))}
+    for table, rows in once.items():
+        query = query.replace(f"JOIN {table} ", f"JOIN {rows} ")
+    return query
+
+
+MONTH_PROFILE = _with_fact("""
+, m AS (
+  SELECT coalesce(month_name, 'Unknown') AS month_name, coalesce(sum(sales), 0) AS s,
+         count(DISTINCT year) AS years FROM fact GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY coalesce(nullif(list_position(
+         ['Jan', 'Feb', 'Mar', 'Apr', 'May', 'Jun', 'Jul', 'Aug', 'Sep', 'Oct', 'Nov', 'Dec'],
+         month_name), 0), 13), month_name) AS INT) AS position,
+       month_name, CAST(s AS DOUBLE) AS sales, years,
+       CAST(s AS DOUBLE) / greatest(years, 1) AS avg_sales
+FROM m""")
+
+RETURNS_BY_BRAND = _once_by_id(_with_fact(f""", rf AS ({BUILD_RETURNS_FACT}), s AS (
   SELECT product_brand, coalesce(sum(quantity), 0) AS q FROM fact GROUP BY 1
 ), x AS (
   SELECT {_strip("coalesce(product_brand, 'Unknown')")} AS product_brand,
@@ -648,9 +669,9 @@ SELECT coalesce(s.product_brand, x.product_brand) AS product_brand,
        CAST(coalesce(x.q, 0) AS BIGINT) AS returned_quantity,
        CASE WHEN coalesce(s.q, 0) <> 0 THEN CAST(coalesce(x.q, 0) AS DOUBLE) / CAST(s.q AS DOUBLE) END
          AS return_rate
-FROM s FULL JOIN x ON s.product_brand = x.product_brand""")
+FROM s FULL JOIN x ON s.product_brand = x.product_brand"""))
 
-BASKET_SIZE_BY_STORE = _with_fact(f"""
+BASKET_SIZE_BY_STORE = _once_by_id(_with_fact(f"""
 , v AS (
   SELECT store_id, year, month, customer_id, transaction_date, count(*) AS n,
          coalesce(sum(quantity), 0) AS q, coalesce(sum(sales), 0) AS s
@@ -661,4 +682,4 @@ SELECT store_id, year, month, count(*) AS visits, CAST(sum(n) AS BIGINT) AS line
        CAST(sum(n) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS lines_per_visit,
        CAST(sum(q) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS units_per_visit,
        CAST(sum(s) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS sales_per_visit
-FROM v GROUP BY 1, 2, 3""")
+FROM v GROUP BY 1, 2, 3"""))

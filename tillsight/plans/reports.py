@@ -13,7 +13,10 @@ from tillsight.operators import audits, grids, joins, ranking, sketches
 from tillsight.operators import filters as flt
 from tillsight.operators.cleaning import narrow_types, reported
 from tillsight.operators.filters import STANDARD_SLICE, Slice
-from tillsight.plans.fact import returns_fact_of, sales_fact_of, sales_lines
+from tillsight.operators.joins import return_keys
+from tillsight.plans.fact import (
+    fact_by_id, returns_fact_of, sales_fact_of, sales_lines, sampled_fact_of,
+)
 from tillsight.sources.tables import DIMENSION_TABLES, EXTRACT_TABLES, FACT_TABLES, read_tables
 
 
@@ -299,13 +302,13 @@ def approx_store_daily_sales_quantiles(spark: SparkSession, root: str) -> DataFr
 
 
 def approx_frequent_products(spark: SparkSession, root: str) -> DataFrame:
-    """Products on at least 1% of all lines, found in one pass with mergeable summaries."""
-    return sketches.approx_frequent_items(sales_lines(read_tables(spark, root, EXTRACT_TABLES)), "product_id")
+    """Products on at least 1% of all lines, counted in one pass."""
+    return sketches.frequent_items(sales_lines(read_tables(spark, root, EXTRACT_TABLES)), "product_id")
 
 
 def sample_kpi_estimate(spark: SparkSession, root: str) -> DataFrame:
     """Total sales and units estimated from a seeded 10% sample of the lines."""
-    return sketches.sample_kpi_estimate(sales_fact_of(spark, root))
+    return sketches.sample_kpi_estimate(sampled_fact_of(spark, root))
 
 
 def returns_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -396,10 +399,12 @@ def store_type_weekday_mix(spark: SparkSession, root: str) -> DataFrame:
 def returns_by_brand(spark: SparkSession, root: str) -> DataFrame:
     """Units sold and returned per product brand; unmatched products count as 'Unknown'."""
     brand = strip(F.coalesce(F.col("product_brand"), F.lit("Unknown"))).alias("product_brand")
-    sold = (sales_fact_of(spark, root).groupBy("product_brand")
+    t = read_tables(spark, root, ("transactions_1997", "transactions_1998", "return_lines", "products"))
+    brands = F.broadcast(t.products.groupBy("product_id").agg(F.min("product_brand").alias("product_brand")))
+    sold = (sales_lines(t).join(brands, "product_id", "left").groupBy(brand)
             .agg(quantity_sum().alias("sold_quantity")))
-    returned = (returns_fact_of(spark, root).groupBy(brand)
-                .agg(F.sum("return_quantity").alias("returned_quantity")))
+    returned = (return_keys(t.return_lines).join(brands, "product_id", "left").groupBy(brand)
+                .agg(F.sum("quantity").alias("returned_quantity")))
     j = sold.join(returned, "product_brand", "full")
     s = F.coalesce(F.col("sold_quantity"), F.lit(0)).cast("bigint")
     r = F.coalesce(F.col("returned_quantity"), F.lit(0)).cast("bigint")
@@ -407,6 +412,11 @@ def returns_by_brand(spark: SparkSession, root: str) -> DataFrame:
                     F.when(s != 0, r.cast("double") / s.cast("double")).alias("return_rate"))
 
 
+def month_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Sales by month name over all years, in calendar order; lines without a month come last."""
+    return agg.month_profile(sales_fact_of(spark, root))
+
+
 def basket_size_by_store(spark: SparkSession, root: str) -> DataFrame:
     """Lines, units and sales per customer visit for each store and month."""
-    return agg.basket_size_by_store(sales_fact_of(spark, root))
+    return agg.basket_size_by_store(fact_by_id(spark, root))
