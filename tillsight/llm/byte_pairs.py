@@ -26,7 +26,7 @@ WORD = regex.compile(
     rf" ?\p{{L}}+| ?\p{{N}}+|'(?:[stmd]|re|ve|ll)| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
 NONE = np.int64(1 << 62)
-MOST_KEPT = 1_000_000
+MOST_KEPT = 300_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -276,24 +276,6 @@ def frequent_words(docs: DataFrame, most: int = 20_000) -> list[str]:
     return [" " + r.word for r in top.collect()]
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary, transducer: Transducer) -> DataFrame:
-    """Add `ids`, the token ids of the whole text, to every row.
-
-    NULL counts as empty and gives no ids. A column named `ids` is replaced; all rows are kept.
-    """
-    parts = docs.sparkSession.sparkContext.broadcast((vocabulary, vars(transducer)))
-
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(parts.value[0], Transducer(**mapped(parts.value[1])))
-        for batch in batches:
-            for a in range(0, len(batch), 256):  # small steps keep little of a batch in memory at once
-                ids, offsets = encoder.encode(batch[a : a + 256].fill_null("").to_pylist())
-                yield pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))
-
-    return docs.withColumn("ids", encode("text"))
-
-
 def decode_ids(vocabulary: Vocabulary, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
     """The text of each row of ids; bytes that form no character give the replacement character."""
     sizes = np.diff(vocabulary.offsets)[ids]
@@ -302,26 +284,33 @@ def decode_ids(vocabulary: Vocabulary, ids: np.ndarray, offsets: np.ndarray) ->
     return [data[a:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:], strict=False)]
 
 
-def decode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add `decoded`, the text that `ids` stand for; NULL counts as no ids."""
-    parts = docs.sparkSession.sparkContext.broadcast(vocabulary)
+def code_documents(docs: DataFrame, vocabulary: Vocabulary, transducer: Transducer) -> DataFrame:
+    """Add `ids`, the token ids of the whole text, and `decoded`, the text that they stand for.
 
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    NULL counts as empty and gives no ids. Columns of these names are replaced; all rows are kept.
+    Both are made in one Python worker and given back in small steps, which keeps memory low.
+    """
+    parts = docs.sparkSession.sparkContext.broadcast((vocabulary, vars(transducer)))
+
+    @F.arrow_udf("struct<ids array<int>, decoded string>")
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(parts.value[0], Transducer(**mapped(parts.value[1])))
         for batch in batches:
             for a in range(0, len(batch), 256):
-                rows = batch[a : a + 256].fill_null(pa.scalar([], batch.type))
-                offsets = np.asarray(rows.offsets).astype(np.int64)
-                yield pa.array(decode_ids(parts.value, np.asarray(rows.flatten()), offsets - offsets[0]), pa.string())
+                ids, offsets = encoder.encode(batch[a : a + 256].fill_null("").to_pylist())
+                lists = pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))
+                decoded = pa.array(decode_ids(parts.value[0], ids, offsets), pa.string())
+                yield pa.StructArray.from_arrays([lists, decoded], ["ids", "decoded"])
 
-    return docs.withColumn("decoded", decode("ids"))
+    coded = docs.withColumn("_coded", code("text"))
+    return coded.withColumns({"ids": F.col("_coded.ids"), "decoded": F.col("_coded.decoded")}).drop("_coded")
 
 
 def tokenize_corpus(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     """Add `ids` and `decoded` to every row, with a transducer of the corpus's own frequent words."""
     vocabulary = read_vocabulary(vocabulary_file)
     transducer = compile_words(vocabulary, frequent_words(docs))
-    return decode_documents(encode_documents(docs, vocabulary, transducer), vocabulary)
+    return code_documents(docs, vocabulary, transducer)
 
 
 def token_digests(docs: DataFrame, vocabulary_file: str) -> DataFrame:
