@@ -11,7 +11,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["transactions_1997", "transactions_1998", "return_lines", "customers", "products",
-          "stores", "regions", "calendar_days"]
+          "stores", "regions", "calendar_days", "receipt_lines", "delivered_files"]
 
 
 def data_dir(name: str) -> str:

@@ -683,3 +683,98 @@ SELECT store_id, year, month, count(*) AS visits, CAST(sum(n) AS BIGINT) AS line
        CAST(sum(q) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS units_per_visit,
        CAST(sum(s) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS sales_per_visit
 FROM v GROUP BY 1, 2, 3"""))
+
+_PRICES = """p AS (
+  SELECT product_id, any_value(product_name) AS product_name, any_value(product_brand) AS product_brand,
+         CAST(any_value(product_retail_price) AS DECIMAL(18,6)) AS price,
+         CAST(any_value(product_cost) AS DECIMAL(18,6)) AS unit_cost
+  FROM products GROUP BY product_id
+)"""
+
+NET_SALES_STATEMENT = f"""
+WITH {_RETURNS}, {_PRICES}, s AS (
+  SELECT store_id, {_mdy('transaction_date')} AS d, quantity * price AS sold, 0 AS returned
+  FROM ({SALES_LINES}) l LEFT JOIN p ON l.product_id = p.product_id
+  UNION ALL
+  SELECT store_id, return_date, 0, return_quantity * price FROM r LEFT JOIN p ON r.product_id = p.product_id
+), m AS (
+  SELECT store_id, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+         coalesce(sum(sold), 0) AS sales, coalesce(sum(returned), 0) AS returned_sales
+  FROM s GROUP BY ALL
+)
+SELECT store_id, year, month, CAST(sales AS DOUBLE) AS sales, CAST(returned_sales AS DOUBLE) AS returned_sales,
+       CAST(sales - returned_sales AS DOUBLE) AS net_sales,
+       CAST(CASE WHEN year IS NOT NULL THEN sum(sales - returned_sales)
+            OVER (PARTITION BY store_id, year ORDER BY month) END AS DOUBLE) AS year_net_sales
+FROM m"""
+
+# The current rows of receipt lines: distinct rows of the latest export, unless they differ.
+_RECEIPTS = """rl AS (
+  SELECT DISTINCT receipt_id, line_no, store_id, customer_id, product_id, quantity,
+         CAST(sold_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS sold_at,
+         CAST(exported_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS exported_at
+  FROM receipt_lines
+  QUALIFY exported_at = max(exported_at) OVER (PARTITION BY receipt_id, line_no)
+), cur AS (
+  SELECT * FROM rl QUALIFY count(*) OVER (PARTITION BY receipt_id, line_no) = 1
+)"""
+
+BUILD_RECEIPT_FACT = f"""
+WITH {_RECEIPTS}, {_PRICES}
+SELECT receipt_id, line_no, store_id, customer_id, cur.product_id, quantity, sold_at, exported_at,
+       {_strip("coalesce(product_name, 'Unknown')")} AS product_name,
+       {_strip("coalesce(product_brand, 'Unknown')")} AS product_brand,
+       CAST(quantity * price AS DOUBLE) AS sales,
+       CAST(quantity * price - quantity * unit_cost AS DOUBLE) AS profit
+FROM cur LEFT JOIN p ON cur.product_id = p.product_id"""
+
+STORE_HOURS = f"""
+WITH {_RECEIPTS}, {_PRICES}
+SELECT store_id, date_trunc('hour', sold_at) AS hour_start,
+       count(DISTINCT CASE WHEN quantity > 0 THEN receipt_id END) AS receipts,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity,
+       CAST(coalesce(sum(quantity * price), 0) AS DOUBLE) AS sales
+FROM cur LEFT JOIN p ON cur.product_id = p.product_id
+GROUP BY ALL"""
+
+PRODUCT_AFFINITY = f"""
+WITH {_RECEIPTS}, b AS (
+  SELECT DISTINCT receipt_id, product_id FROM cur WHERE quantity > 0 AND product_id IS NOT NULL
+), n AS (SELECT count(DISTINCT receipt_id) AS n FROM b),
+c AS (SELECT product_id, count(*) AS baskets FROM b GROUP BY product_id),
+pairs AS (
+  SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS baskets
+  FROM b x JOIN b y ON x.receipt_id = y.receipt_id AND x.product_id < y.product_id GROUP BY ALL
+)
+SELECT product_a, product_b, pairs.baskets, a.baskets AS baskets_a, z.baskets AS baskets_b,
+       pairs.baskets / a.baskets AS confidence_ab, pairs.baskets / z.baskets AS confidence_ba,
+       CAST(pairs.baskets AS DOUBLE) * n / (CAST(a.baskets AS DOUBLE) * z.baskets) AS lift
+FROM pairs JOIN c a ON a.product_id = product_a JOIN c z ON z.product_id = product_b, n
+WHERE pairs.baskets >= 2 AND pairs.baskets * 10000 >= n"""
+
+
+def _field(name: str) -> str:
+    return f"fields[list_position(names, '{name}')]"
+
+
+LOAD_DELIVERED_FILES = f"""
+WITH l AS (
+  SELECT file_id, unnest(string_split(content, chr(10))) AS line,
+         generate_subscripts(string_split(content, chr(10)), 1) AS line_no
+  FROM delivered_files
+), filled AS (SELECT * FROM l WHERE {_strip('line')} <> ''),
+h AS (
+  SELECT file_id, min(line_no) AS header_no,
+         list_transform(string_split(arg_min(line, line_no), ','), lambda x:
+           regexp_replace(replace(lower({_strip('x')}), ' ', '_'), '[^\\p{{L}}\\p{{N}}_]', '', 'g')) AS names
+  FROM filled GROUP BY file_id
+), f AS (
+  SELECT filled.file_id, line_no, names, string_split(line, ',') AS fields
+  FROM filled JOIN h USING (file_id)
+  WHERE line_no > header_no AND len(names) = list_unique(names)
+    AND list_has_all(names, ['transaction_date', 'product_id', 'store_id', 'quantity'])
+)
+SELECT file_id, line_no, {_mdy(_field('transaction_date'))} AS transaction_date,
+       {_id(_field('product_id'))} AS product_id, {_id(_field('customer_id'))} AS customer_id,
+       {_id(_field('store_id'))} AS store_id, {_id(_field('quantity'))} AS quantity
+FROM f WHERE len(fields) = len(names)"""

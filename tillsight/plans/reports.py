@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.dates import with_date_columns
-from tillsight.functions.measures import format_count, format_money, quantity_sum
+from tillsight.functions.dates import parse_dates, with_date_columns
+from tillsight.functions.measures import format_count, format_money, money, quantity_sum
 from tillsight.functions.text import strip
 from tillsight.operators import aggregates as agg
 from tillsight.operators import audits, grids, joins, ranking, sketches
@@ -420,3 +420,34 @@ def month_profile(spark: SparkSession, root: str) -> DataFrame:
 def basket_size_by_store(spark: SparkSession, root: str) -> DataFrame:
     """Lines, units and sales per customer visit for each store and month."""
     return agg.basket_size_by_store(fact_by_id(spark, root))
+
+
+def net_sales_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Each store's monthly sales, returned goods and net sales, with the running total of the year.
+
+    Both sides are summed per store and month before they meet; rows without a store or a date stay
+    under NULL, so the statement adds up to all sales and returns.
+    """
+    t = read_tables(spark, root, ("transactions_1997", "transactions_1998", "return_lines", "products"))
+    prices = joins.bounded_broadcast(t.products.dropDuplicates(["product_id"])
+                                     .select("product_id", money("product_retail_price").alias("price")))
+    zero = F.lit(0).cast("decimal(38,6)")
+
+    def monthly(rows: DataFrame, date: str, side: str) -> DataFrame:
+        day = parse_dates(date)
+        amounts = (rows.join(prices, "product_id", "left")
+                   .groupBy("store_id", day.alias("day")).agg(F.sum(F.col("quantity") * F.col("price")).alias("amount")))
+        both = {name: F.coalesce("amount", zero) if name == side else zero for name in ("sales", "returned_sales")}
+        return amounts.select("store_id", F.year("day").alias("year"), F.month("day").alias("month"),
+                              *[c.alias(name) for name, c in both.items()])
+
+    sides = monthly(sales_lines(t), "transaction_date", "sales").unionByName(
+        monthly(return_keys(t.return_lines), "return_date", "returned_sales"))
+    months = sides.groupBy("store_id", "year", "month").agg(
+        F.sum("sales").alias("sales"), F.sum("returned_sales").alias("returned_sales"))
+    so_far = Window.partitionBy("store_id", "year").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    net = F.col("sales") - F.col("returned_sales")
+    running = F.when(F.col("year").isNotNull(), F.sum(net).over(so_far))
+    return reported(months.select("store_id", "year", "month", "sales", "returned_sales", net.alias("net_sales"),
+                                  running.alias("year_net_sales")),
+                    ("sales", "returned_sales", "net_sales", "year_net_sales"))

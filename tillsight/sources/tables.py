@@ -52,6 +52,14 @@ REGIONS = _schema(
     ("region_id", LongType), ("sales_district", StringType), ("sales_region", StringType),
 )
 CALENDAR_DAYS = _schema(("date", StringType))
+RECEIPT_LINES = _schema(
+    ("receipt_id", LongType), ("line_no", LongType), ("store_id", LongType),
+    ("customer_id", LongType), ("product_id", LongType), ("quantity", LongType),
+    ("sold_at", TimestampType), ("exported_at", TimestampType),
+)
+DELIVERED_FILES = _schema(
+    ("file_id", LongType), ("delivered_at", TimestampType), ("content", StringType),
+)
 
 SCHEMAS: dict[str, StructType] = {
     "transactions_1997": TRANSACTIONS,
@@ -62,6 +70,8 @@ SCHEMAS: dict[str, StructType] = {
     "stores": STORES,
     "regions": REGIONS,
     "calendar_days": CALENDAR_DAYS,
+    "receipt_lines": RECEIPT_LINES,
+    "delivered_files": DELIVERED_FILES,
 }
 
 # The yearly sales extracts, keyed by the year each file was delivered for.
@@ -109,5 +119,5 @@ class RetailTables:
 def read_tables(spark: SparkSession, root: str,
                 names: Iterable[str] | None = None) -> RetailTables:
     """Bind the named raw tables in ``root`` (all by default); rows are read only by actions."""
-    wanted = set(SCHEMAS if names is None else names)
-    return RetailTables(**{n: read_table(spark, root, n) for n in SCHEMAS if n in wanted})
+    wanted = RetailTables.__annotations__ if names is None else names
+    return RetailTables(**{n: read_table(spark, root, n) for n in wanted})
