@@ -1,11 +1,11 @@
-"""Jobs over the tills' own receipts: the receipt fact, hourly sales as a stream, and product affinity."""
+"""Jobs over the tills' own receipts: the receipt fact, hourly sales as a stream, product affinity and recommendations."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators import receipts
+from tillsight.operators import receipts, recommend
 from tillsight.operators.cleaning import reported
 from tillsight.session import materialize, run_dir
 from tillsight.sources.tables import RECEIPT_LINES, read_table
@@ -47,6 +47,39 @@ def product_affinity(spark: SparkSession, root: str) -> DataFrame:
     return receipts.product_affinity(materialize(receipts.baskets(lines)))
 
 
+def recommend_products(spark: SparkSession, root: str, out: str | None = None, test_days: int = 28) -> DataFrame:
+    """Ten products for each customer, learned from the receipts before the last ``test_days`` days.
+
+    The last days show how good they are: ``quality`` in the output folder holds the share of customers
+    who bought one of their ten, beside the share for best-sellers. ``current`` holds the
+    recommendations learned from all receipts, for use.
+    """
+    out = out or run_dir(spark, "recommendations")
+    lines = receipts.current_lines(read_table(spark, root, "receipt_lines")).where(
+        (F.col("quantity") > 0) & F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+    day = 86_400_000_000
+    sales = materialize(lines.groupBy(*recommend.BUYER).agg(F.min(F.unix_micros("sold_at")).alias("first"),
+                                                            F.max(F.unix_micros("sold_at")).alias("last")))
+    last = sales.agg(F.max("last")).first()[0] or 0
+    known = F.col("first") < last - test_days * day
+    held = materialize(sales.where(known).select(*recommend.BUYER))
+    ranking = materialize(recommend.best_sellers(held))
+    recommend.recommend(held, ranking).write.mode("overwrite").parquet(f"{out}/tested")
+    tested = spark.read.parquet(f"{out}/tested")
+
+    buyers = held.select("customer_id").distinct()
+    bought = (sales.where(~known).join(ranking, "product_id", "left_semi").join(buyers, "customer_id", "left_semi"))
+    popular = recommend.ranked_offers(
+        recommend.missing_best_sellers(held, ranking).withColumn("score", F.lit(0.0)), ranking)
+    shares = [(recommend.hit_share(tested, bought), recommend.hit_share(popular, bought))]
+    spark.createDataFrame(shares, "share double, best_seller_share double").write.mode("overwrite").parquet(
+        f"{out}/quality")
+
+    everything = sales.select(*recommend.BUYER)
+    recommend.recommend(everything, recommend.best_sellers(everything)).write.mode("overwrite").parquet(f"{out}/current")
+    return tested
+
+
 def run_store_hours(spark: SparkSession, source_dir: str, products: DataFrame, job_dir: str,
                     files_per_batch: int = 1) -> DataFrame:
     """Process every export file that has arrived; return sales per store and hour.
