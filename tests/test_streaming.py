@@ -8,8 +8,7 @@ from tillsight.operators.aggregates import store_daily_sales
 from tillsight.plans.fact import fact_from
 from tillsight.streaming.daily_store import Dimensions, run_daily_store_sales
 from tillsight.streaming.kpi import run_kpi_totals
-from tillsight.sources.versioned import VersionedTable
-from tillsight.streaming.late_lines import day_status, run_late_lines
+from tillsight.streaming.late_lines import run_late_lines
 
 from tests.edge_tables import edge_tables
 
@@ -36,6 +35,8 @@ def test_kpi_stream_counts_distinct_ids_across_batches(spark, scratch):
     tables = edge_tables(spark)
     landing, job = f"{scratch}/landing", f"{scratch}/job"
     tables.transactions_1997.write.mode("append").parquet(landing)
+    r = run_kpi_totals(spark, landing, _dims(tables), job, glob="*.parquet").first()
+    assert r.lines == 5 and r.active_stores == 3
     tables.transactions_1998.write.mode("append").parquet(landing)
     r = run_kpi_totals(spark, landing, _dims(tables), job, glob="*.parquet").first()
     assert tuple(r) == (40.0, 24.5, 18, 5, 3, 7)
@@ -57,8 +58,6 @@ def test_late_lines_are_set_aside(spark, scratch):
     rows = run_late_lines(spark, landing, _dims(tables), job, glob="*.parquet").collect()
     assert [(r.on_time_lines, r.late_lines) for r in rows] == [(2, 1)]
     assert rows[0].on_time_sales == 10.0 and rows[0].late_sales == 5.0
-    days = VersionedTable(spark, f"{job}/on_time_days", ["transaction_date"], [])
-    clock = VersionedTable(spark, f"{job}/posting_clock", ["clock"], [])
-    assert [r.final for r in day_status(days, clock).collect()] == [True]
+    assert [r.final for r in spark.read.parquet(f"{job}/day_status").collect()] == [True]
     again = run_late_lines(spark, landing, _dims(tables), job, glob="*.parquet").collect()
     assert [tuple(r) for r in again] == [tuple(r) for r in rows]

@@ -153,7 +153,8 @@ def customer_profiles(customers: DataFrame, fact: DataFrame) -> DataFrame:
 
     An id exported with two different cards has no label; it is still scored.
     Where copies of an id disagree on a demographic, the smallest value is
-    taken, so reruns give the same profile.
+    taken, so reruns give the same profile. Amounts and counts are taken as
+    log(1 + x), so one very large account doesn't flatten all others.
     """
     demo = customers.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         *[F.min(strip(F.coalesce(c, F.lit("Unknown")))).alias(c) for c in CATEGORICAL],
@@ -165,7 +166,7 @@ def customer_profiles(customers: DataFrame, fact: DataFrame) -> DataFrame:
     p = demo.join(spend, "customer_id", "left")
     return materialize(p).select(
         "customer_id", *CATEGORICAL,
-        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in NUMERIC],
+        *[F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))).alias(c) for c in NUMERIC],
         F.when(F.size("cards") == 1, F.col("cards")[0]).alias("member_card"))
 
 

@@ -1,17 +1,13 @@
 """Headline totals and exact distinct counts kept current as extract files arrive.
 
-Exact distinct counts cannot be summed across batches. Two streams read the
-same files: one adds each batch's sums to a one-row totals table, the other
-keeps the customer and store ids seen so far in Spark's streaming state
-(``dropDuplicates``) and adds the number of first-seen ids of each batch.
-Both merge each micro-batch exactly once under its batch id, so the state
-written per batch is proportional to the batch, not to all ids seen.
+Each micro-batch adds its sums to a one-row totals table, exactly once under the batch's id. Distinct
+counts cannot be summed, so the customer and store ids seen are kept as well: a batch is first reduced
+to its distinct ids, from the raw lines, and only those unseen are written, in a part of their own. A
+batch that is run again writes the same part again. A busy store or account never travels line by line.
 """
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +16,7 @@ from tillsight.sources.versioned import VersionedTable
 from tillsight.streaming.common import sales_file_stream
 from tillsight.streaming.daily_store import Dimensions
 
+SEEN_IDS = "kind string, id bigint, batch bigint"
 KEYS = ["kind"]
 VALUES = ["sales", "profit", "quantity", "lines", "ids"]
 
@@ -33,11 +30,11 @@ def batch_totals(fact: DataFrame) -> DataFrame:
                     F.lit(0).cast("bigint").alias("ids"))
 
 
-def tagged_ids(fact: DataFrame) -> DataFrame:
+def tagged_ids(lines: DataFrame) -> DataFrame:
     """The non-null customer and store ids of the lines, tagged by kind."""
     ids = F.array(F.struct(F.lit("customer").alias("kind"), F.col("customer_id").alias("id")),
                   F.struct(F.lit("store").alias("kind"), F.col("store_id").alias("id")))
-    return fact.select(F.inline(ids)).where(F.col("id").isNotNull())
+    return lines.select(F.inline(ids)).where(F.col("id").isNotNull())
 
 
 def new_id_counts(first_seen: DataFrame) -> DataFrame:
@@ -66,47 +63,27 @@ def kpi_view(state: DataFrame | None, spark: SparkSession) -> DataFrame:
                      pick("total", "lines").cast("bigint").alias("lines"))
 
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, n: int):
-    """Start a stream with ``n`` state partitions, leaving the session's setting as it was.
-
-    A streaming query fixes its number of state partitions at its first start
-    and keeps it in the checkpoint, so the setting only matters there.
-    """
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(n))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+def write_new_ids(lines: DataFrame, batch: int, path: str) -> None:
+    """Write the ids of a batch that no earlier batch had."""
+    ids = tagged_ids(lines).distinct()
+    if batch:
+        seen = lines.sparkSession.read.schema(SEEN_IDS).parquet(path).where(F.col("batch") < batch)
+        ids = ids.join(seen, ["kind", "id"], "left_anti")
+    ids.write.mode("overwrite").parquet(f"{path}/batch={batch}")
 
 
 def run_kpi_totals(spark: SparkSession, source_dir: str, dims: Dimensions, job_dir: str,
-                   glob: str = "transactions_*.parquet", files_per_batch: int = 1,
-                   state_partitions: int | None = None) -> DataFrame:
-    """Process every file that has arrived, then return the one-row headline figures.
-
-    ``state_partitions`` sizes the state of seen ids; it defaults to the
-    cluster's default parallelism.
-    """
-    totals = VersionedTable(spark, f"{job_dir}/totals", KEYS, VALUES)
-    firsts = VersionedTable(spark, f"{job_dir}/first_seen", KEYS, VALUES)
-
-    def stream() -> DataFrame:
-        return dims.fact(sales_file_stream(spark, source_dir, glob, files_per_batch))
-
-    sums = (stream().writeStream
-            .foreachBatch(lambda b, i: totals.merge(f"batch-{i}", batch_totals(b)))
-            .option("checkpointLocation", f"{job_dir}/checkpoint_totals")
-            .trigger(availableNow=True).start())
-    with _shuffle_partitions(spark, state_partitions or spark.sparkContext.defaultParallelism):
-        seen = (tagged_ids(stream()).dropDuplicates(["kind", "id"]).writeStream
-                .foreachBatch(lambda b, i: firsts.merge(f"batch-{i}", new_id_counts(b)))
-                .option("checkpointLocation", f"{job_dir}/checkpoint_ids")
-                .trigger(availableNow=True).start())
-    sums.awaitTermination()
-    seen.awaitTermination()
-    parts = [t for t in (totals.read(), firsts.read()) if t is not None]
-    state = parts[0].unionByName(parts[1]) if len(parts) == 2 else (parts[0] if parts else None)
+                   glob: str = "transactions_*.parquet", files_per_batch: int = 1) -> DataFrame:
+    """Process every file that has arrived, then return the one-row headline figures."""
+    totals, ids = VersionedTable(spark, f"{job_dir}/totals", KEYS, VALUES), f"{job_dir}/seen_ids"
+
+    def merge_batch(lines: DataFrame, number: int) -> None:
+        write_new_ids(lines, number, ids)
+        totals.merge(f"batch-{number}", batch_totals(dims.fact(lines)))
+
+    (sales_file_stream(spark, source_dir, glob, files_per_batch).writeStream.foreachBatch(merge_batch)
+     .option("checkpointLocation", f"{job_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+    state = totals.read()
+    if state is not None:
+        state = state.unionByName(new_id_counts(spark.read.schema(SEEN_IDS).parquet(ids)))
     return kpi_view(state, spark)

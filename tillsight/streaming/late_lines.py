@@ -41,7 +41,10 @@ def classify(fact: DataFrame) -> DataFrame:
 
 def run_late_lines(spark: SparkSession, source_dir: str, dims: Dimensions, job_dir: str,
                    glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """Process every arrived file; return on-time and late totals per sale day."""
+    """Process every arrived file; return on-time and late totals per sale day.
+
+    ``day_status`` in the job's folder holds the on-time totals with a flag for the days that are final.
+    """
     lines = classify(dims.fact(sales_file_stream(spark, source_dir, glob, files_per_batch)))
 
     late_query = (lines.where("late")
@@ -71,6 +74,9 @@ def run_late_lines(spark: SparkSession, source_dir: str, dims: Dimensions, job_d
                  .trigger(availableNow=True).start())
     late_query.awaitTermination()
     day_query.awaitTermination()
+    status = day_status(days, clock)
+    if status is not None:
+        status.write.mode("overwrite").parquet(f"{job_dir}/day_status")
     return late_lines_view(spark, job_dir, days)
 
 
