@@ -1,7 +1,9 @@
+import os
 import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.conftest import ODD
 from tillsight.llm import language_id, quality, toxicity
@@ -92,3 +94,27 @@ def test_toxic_texts_and_quotations(spark, texts):
     assert scores[0] > 0.5 and scores[1] > 0.5 and scores[2] < 0.5 and scores[3] < scores[0]
     odd = toxicity.score_toxicity(texts(ODD), model).orderBy("doc_id").collect()
     assert all(r.score < 0.5 for r in odd)
+
+
+def test_toxic_stem_of_rare_forms():
+    rng = random.Random(6)
+    plain = lambda: ["".join(rng.choices(["ta", "re", "mi", "so", "lu"], k=3)) for _ in range(30)]
+    forms = ["".join(rng.choices("aeioklmn", k=3)) for _ in range(60)]
+    insults = lambda: ["grobnak" + f for f in rng.sample(forms, 3)]  # made-up insults
+    toxic = [" ".join([*plain(), *insults(), *plain()]) for _ in range(20)]
+    clean = [" ".join(plain()) for _ in range(80)]
+    model = toxicity.train_toxicity(toxic + clean, [1] * 20 + [0] * 80)
+    scores = model.scores(["you grobnakuzz grobnakyp " + clean[0], clean[1], "grob " + clean[2]])
+    assert scores[0] > 0.5 and scores[1] < 0.5 and scores[2] < 0.5
+    copies = toxicity.learn_terms([toxic[0]] * 20 + clean, np.array([1] * 20 + [0] * 80))
+    assert copies == []
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_toxic_texts_of_every_language_are_found(spark, size):
+    folder = f"{os.environ['TEST_DATA_DIR']}/{size}"
+    known = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
+    known = known.join(spark.read.parquet(f"{folder}/labels.parquet").where("toxic = 1"), "doc_id")
+    found = toxicity.document_toxicity(spark, folder).where("held_out").join(known, "doc_id")
+    shares = {r.lang: r.share for r in found.groupBy("lang").agg(F.avg("predicted").alias("share")).collect()}
+    assert {"en", "es", "fr"} <= shares.keys() and min(shares.values()) > 0.8, shares

@@ -3,14 +3,18 @@
 A Levenshtein automaton that allows one edit is intersected with the trie of the lexicon. The result
 is one deterministic automaton, which reads all words of a block of texts side by side. The window
 around each hit tells abuse from quotation: a quoted or reported term counts little.
+
+A term is a word, or a stem such as `idiot*`, which stands for all words that begin with it. Word forms
+that are each too rare to judge are judged together by their stem.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +24,10 @@ from pyspark.sql import functions as F
 from tillsight.llm.samples import held_out, labelled_texts
 from tillsight.llm.text_arrays import PIECE_BYTES, find_words
 
-#: Terms of fewer letters must match exactly.
-FUZZY_LENGTH = 5
+#: Terms of fewer letters must match exactly. Stems need more letters, as any ending fits them.
+FUZZY_LENGTH, FUZZY_STEM = 5, 7
+#: Letters of the shortest stem, and toxic texts that must use it, as one text repeats its own topic.
+STEM_LENGTH, STEM_TEXTS = 5, 3
 WINDOW = 60
 QUOTED_WEIGHT = 0.15
 QUOTE_MARKS = re.compile("[\"“”„«»]")
@@ -45,27 +51,33 @@ class TermAutomaton:
     found: np.ndarray
 
     @property
-    def longest(self) -> int:
-        return max(map(len, self.terms), default=0) + 1
+    def longest(self) -> float:
+        """Letters of the longest word that can match; a stem sets no limit."""
+        return max((np.inf if t.endswith("*") else len(t) + 1 for t in self.terms), default=0)
 
 
 def build_automaton(terms: list[str]) -> TermAutomaton:
     """Intersect the one-edit Levenshtein automaton with the trie of the terms."""
     children: list[dict[str, int]] = [{}]
     ends: dict[int, int] = {}
+    stems = set()
     for number, term in enumerate(terms):
         node = 0
-        for letter in term:
+        for letter in term.rstrip("*"):
             if letter not in children[node]:
                 children.append({})
                 children[node][letter] = len(children) - 1
             node = children[node][letter]
         ends[node] = number
+        if term.endswith("*"):
+            stems.add(node)
 
     def after(state: frozenset, letter: str) -> frozenset:
         """(node, edits) pairs after one more letter: a match, a changed, an extra or a left-out letter."""
         out = set()
         for node, edits in state:
+            if node in stems:
+                out.add((node, edits))
             if letter in children[node]:
                 out.add((children[node][letter], edits))
             if not edits:
@@ -79,10 +91,11 @@ def build_automaton(terms: list[str]) -> TermAutomaton:
     def accepted(state: frozenset) -> int:
         hits = [(e, ends[n]) for n, e in state if n in ends]
         hits += [(1, ends[c]) for n, e in state if not e for c in children[n].values() if c in ends]
-        hits = [(e, t) for e, t in hits if not e or len(terms[t]) >= FUZZY_LENGTH]
-        return min((2 * t + e for e, t in hits if e == min(hits)[0]), default=-1)
+        hits = [(e, t) for e, t in hits if not e or len(terms[t]) >= (FUZZY_STEM + 1 if terms[t].endswith("*") else FUZZY_LENGTH)]
+        edits, _, term = min(((e, -len(terms[t]), t) for e, t in hits), default=(-1, 0, 0))
+        return 2 * term + edits
 
-    letters = {c: k + 1 for k, c in enumerate(sorted({c for t in terms for c in t}))}
+    letters = {c: k + 1 for k, c in enumerate(sorted({c for t in terms for c in t.rstrip("*")}))}
     begin = frozenset([(0, 0)])
     numbers, todo, rows = {frozenset(): 0, begin: 1}, [frozenset(), begin], []
     for state in todo:
@@ -164,32 +177,73 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(self.slope * self.evidence(texts) + self.offset)))
 
 
+def count_stems(seen: list[Counter], fewest: float) -> list[Counter]:
+    """For clean and toxic texts, in how many a form of each stem stands, summed over the forms.
+
+    Stems of a single form are left out, and those that come to less than `fewest` in toxic texts.
+    """
+    found, forms, size = [Counter(), Counter()], list(seen[1]), STEM_LENGTH
+    while forms:
+        forms = [w for w in forms if len(w) >= size]
+        sums, kinds = Counter(), Counter(w[:size] for w in forms)
+        for word in forms:
+            sums[word[:size]] += seen[1][word]
+        forms = [w for w in forms if kinds[w[:size]] > 1 and sums[w[:size]] >= fewest]
+        found[1].update({w[:size] + "*": sums[w[:size]] for w in forms})
+        size += 1
+    for word, texts in seen[0].items():
+        for stem in stems_of(word, found[1]):
+            found[0][stem] += texts
+    return found
+
+
+def stems_of(word: str, stems: Container[str]) -> list[str]:
+    """Those of the stems that the word begins with; a longer one only if all shorter ones are there."""
+    sizes = range(STEM_LENGTH, len(word) + 1)
+    return list(takewhile(stems.__contains__, (word[:size] + "*" for size in sizes)))
+
+
 def learn_terms(texts: list[str], labels: np.ndarray, least: float = 16.0, ratio: float = 12.0) -> list[str]:
-    """Words that stand in toxic texts far too often for chance.
+    """Words and stems that stand in toxic texts far too often for chance.
 
-    A word must be `ratio` times as frequent there as in other texts, and the log-likelihood ratio
+    A term must be `ratio` times as frequent there as in other texts, and the log-likelihood ratio
     against an even spread must reach `least`, which rules out chance finds in a large vocabulary.
-    Toxic texts count for a word only as far as its neighbours differ, so that copies of one text
+    The forms of a stem are counted together, so none of them needs to be frequent by itself.
+    Toxic texts count for a term only as far as its neighbours differ, so that copies of one text
     do not make its words look toxic.
     """
     seen = [Counter(), Counter()]
     for text, label in zip(texts, labels, strict=True):
         seen[label].update({w for w in WORD.findall(text.lower()) if len(w) > 2})
     clean, toxic = max(1, int((labels == 0).sum())), max(1, int((labels == 1).sum()))
+    even = toxic / (toxic + clean)
+    stems = count_stems(seen, least / -np.log(even) if even < 1 else np.inf)
     likely = {w for w, t in seen[1].items() if t / toxic >= ratio * (seen[0][w] / clean)}
-    places = set()
+    places, settings, users = set(), Counter(), Counter()
     for text, label in zip(texts, labels, strict=True):
         words = ["", *WORD.findall(text.lower()), ""] if label else []
-        places.update((w, hash((words[k], words[k + 2]))) for k, w in enumerate(words[1:-1]) if w in likely)
-    settings = Counter(w for w, _ in places)
-    kept = []
-    for word in likely:
-        t = min(seen[1][word], settings[word])
-        c, even = seen[0][word], toxic / (toxic + clean)
+        used = set()
+        for k, word in enumerate(words[1:-1]):
+            under = stems_of(word, stems[1])
+            place = (word, hash((words[k], words[k + 2])))
+            if (under or word in likely) and place not in places:
+                places.add(place)
+                settings.update([word, *under])
+                used.update(under)
+        users.update(used)
+    strength = {}
+    for term in [*likely, *(s for s in stems[1] if users[s] >= STEM_TEXTS)]:
+        counts = stems if term.endswith("*") else seen
+        t, c = min(counts[1][term], settings[term]), counts[0][term]
         likelihood = t * np.log(t / (t + c) / even) + (c * np.log(c / (t + c) / (1 - even)) if c else 0)
         if (t / toxic) >= ratio * (c / clean) and likelihood >= least:
-            kept.append(word)
-    return sorted(kept)
+            strength[term] = likelihood
+    kept = [term for term in strength if not term.endswith("*")]
+    roots: list[str] = []  # of stems that begin alike, the one with the strongest evidence
+    for term in sorted(strength.keys() - set(kept), key=lambda x: (-strength[x], -len(x), x)):
+        if not any(term.startswith(r[:-1]) or r.startswith(term[:-1]) for r in roots):
+            roots.append(term)
+    return sorted(kept + roots)
 
 
 def train_toxicity(texts: list[str], labels: list[int]) -> ToxicityModel:
