@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from tests.llm.conftest import ODD, made_text
@@ -94,3 +95,22 @@ def test_license_notices(spark, texts):
         best = {x.license: x.containment for x in row.licenses}
         assert best.get(name) == 1
     assert all(not r.licenses for r in found[len(licenses.NOTICES) :])
+
+
+def test_similar_license_notices_are_told_apart():
+    filler = made_text(6, 80)
+    notices = {
+        "LGPL-3.0": "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "AGPL-3.0": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "GPL-2.0": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+        "GPL-3.0": dict(reversed(licenses.NOTICES[:6]))["GPL-3.0"],
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "CC0-1.0": "// SPDX-License-Identifier: CC0-1.0",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "MIT": "# SPDX-License-Identifier: MIT",
+    }
+    groups = licenses.group_templates(licenses.NOTICES, 5, 0.8, 0.999)
+    found = licenses.scan_texts(pa.array([f"{filler}\n{text}\n{filler}" for text in notices.values()]), groups, 0.8)
+    assert [[x["license"] for x in row] for row in found] == [[name] for name in notices]
+    both = licenses.scan_texts(pa.array([f"{notices['GPL-3.0']} {filler} {notices['LGPL-3.0']}"]), groups, 0.8)[0]
+    assert [x["license"] for x in both] == ["GPL-3.0", "LGPL-3.0"]

@@ -28,6 +28,48 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("All rights reserved", "All rights reserved."),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0 Universal."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-1.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software."),
+    ("OFL-1.1", "This Font Software is licensed under the SIL Open Font License, Version 1.1."),
+    ("EUPL-1.2", "Licensed under the EUPL, Version 1.2"),
+    ("CDDL-1.0", "The contents of this file are subject to the terms of the Common Development and Distribution License"),
+    ("Artistic-2.0", "Licensed under the Artistic License 2.0."),
+    ("WTFPL", "Do What The Fuck You Want To Public License"),
+]
+#: Name in the notice, first part of the identifier, and versions of the GNU licenses.
+GNU = [("", "GPL", "23"), ("Lesser ", "LGPL", ["2.1", "3"]), ("Affero ", "AGPL", "3")]
+for kind, short, versions in GNU:
+    for version in versions:
+        name = f"{short}-{version if '.' in version else version + '.0'}"
+        texts = [
+            f"This work is licensed under the GNU {kind}General Public License, version {version}.",
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}General Public License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
+            f"under the terms of the GNU {kind}General Public License version {version} as published by the Free Software Foundation",
+        ]
+        NOTICES += [(name, text) for text in texts if (name, text) not in NOTICES]
+#: Conditions of the Creative Commons licenses, as written out and in short.
+CONDITIONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+for short, words in CONDITIONS.items():
+    for version, scope in (("4.0", "International"), ("3.0", "Unported"), ("2.0", "Generic")):
+        texts = [f"This work is licensed under a Creative Commons {words} {version} {scope} License.", f"Licensed under CC {short} {version}."]
+        NOTICES += [(f"CC-{short}-{version}", text) for text in texts if (f"CC-{short}-{version}", text) not in NOTICES]
+#: Further licenses that are mostly named by their identifier.
+TAGGED = [
+    "MIT", "MIT-0", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "MPL-2.0", "MPL-1.1", "Unlicense", "PostgreSQL", "Python-2.0", "MS-PL",
+    "NCSA", "AFL-3.0", "OSL-3.0", "X11", "Artistic-1.0", "MIT OR Apache-2.0", "Apache-2.0 OR MIT",
+]
+NOTICES += [
+    (name, f"SPDX-License-Identifier: {name}")
+    for name in sorted({*TAGGED, *(name for name, _ in NOTICES)} - {"BSD", "All rights reserved"})
 ]
 FOUND = "array<struct<license string, containment double, first_word int, words int>>"
 
@@ -138,7 +180,18 @@ def scan_texts(texts: pa.Array, groups: list[TemplateGroup], least: float) -> li
                             "license": template.license, "containment": share, "first_word": at, "words": template.words
                         }
             passed += len(first) - 1
-    return [[b[name] for name in sorted(b)] for b in best]
+    return [without_lookalikes(b) for b in best]
+
+
+def without_lookalikes(best: dict[str, dict]) -> list[dict]:
+    """Of notices that claim the same words, such as those of the GPL and the LGPL, keep the one that fits most words."""
+    kept: list[dict] = []
+    for new in sorted(best.values(), key=lambda x: (-x["containment"] * x["words"], x["license"])):
+        a, b = new["first_word"], new["first_word"] + new["words"]
+        shared = (min(b, k["first_word"] + k["words"]) - max(a, k["first_word"]) for k in kept)
+        if all(s <= new["words"] / 2 for s in shared):
+            kept.append(new)
+    return sorted(kept, key=lambda x: x["license"])
 
 
 def find_licenses(
