@@ -87,6 +87,18 @@ def test_fingerprints_of_copies_and_edits(spark, texts):
     assert fingerprints.compare_with_edits(texts([]), lexicon).count() == 0
 
 
+def test_rare_terms_stay_out_beside_common_ones(spark, texts):
+    names = [f"w{k}" for k in range(3000)]
+    data = np.frombuffer(" ".join(names).encode(), np.uint8)
+    hashes = fingerprints.distinct_terms(data, np.array([0, len(data)]))[1]
+    alone = {n: fingerprints.distinct_terms(np.frombuffer(n.encode(), np.uint8), np.array([0, len(n)]))[1][0] for n in names}
+    cell = {}
+    pair = next((cell[c], n) for n in names if (c := int(fingerprints.cells(np.array([alone[n]]))[0])) in cell or cell.update({c: n}))
+    assert np.isin([alone[n] for n in pair], hashes).all()
+    docs = texts([f"{pair[0]} x{k}" for k in range(4)] + [pair[1]] + [f"y{k}" for k in range(15)])
+    assert fingerprints.learn_lexicon(docs, (0.2, 0.5)).tolist() == [alone[pair[0]]]
+
+
 def test_license_notices(spark, texts):
     filler = made_text(5, 300)
     rows = [f"{filler}\n{text}\n{filler}" for _, text in licenses.NOTICES] + [filler, *ODD]

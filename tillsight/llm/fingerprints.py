@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.text_arrays import WORDY, find_words, mix, pieces, word_hashes
 
-#: Document frequencies are counted in so many cells, each for the terms whose hash falls there.
+#: Texts are first counted in so many cells, each for the terms whose hash falls there.
 CELL_BITS = 18
 #: Random subsets of each density; a density k takes one term in 2**k.
 SUBSETS = 16
@@ -47,12 +47,8 @@ def cells(terms: np.ndarray) -> np.ndarray:
     return (terms >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
 
-def learn_lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> np.ndarray:
-    """Which cells of terms lie in the band, counted over all texts of `docs`.
-
-    A term's frequency is that of its cell, which rarer terms in the same cell raise a little.
-    In small collections a term may stand in up to five texts and still lie below the upper end.
-    """
+def count_cells(docs: DataFrame) -> tuple[np.ndarray, int]:
+    """In how many texts each cell has a term, and the number of texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, texts = np.zeros(1 << CELL_BITS, np.int64), 0
@@ -69,11 +65,38 @@ def learn_lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> np.ndarr
     counts = docs.select("text").mapInArrow(count, "cell int, texts long")
     table = counts.groupBy("cell").agg(F.sum("texts").alias("texts")).toArrow()  # at most one row per cell
     cell, texts = (np.asarray(table.column(k)) for k in (0, 1))
-    total = int(texts[cell < 0].sum())
-    kept = np.zeros(1 << CELL_BITS, bool)
-    common = max(band[1] * total, 5)
-    kept[cell[(cell >= 0) & (texts >= band[0] * total) & (texts <= common)]] = True
-    return kept
+    seen = np.zeros(1 << CELL_BITS, np.int64)
+    seen[cell[cell >= 0]] = texts[cell >= 0]
+    return seen, int(texts[cell < 0].sum())
+
+
+def learn_lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> np.ndarray:
+    """Sorted hashes of the terms that lie in the band, counted over all texts of `docs`.
+
+    A term is in no more texts than its cell, so only terms of cells that reach the lower end are
+    counted one by one. The lexicon has at most the mean number of terms of a text, divided by the
+    lower end. In small collections a term may stand in up to five texts and still lie below the upper end.
+    """
+    seen, total = count_cells(docs)
+    fewest, common = band[0] * total, max(band[1] * total, 5)
+    possible = seen >= max(fewest, 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data, offsets in pieces(pc.utf8_lower(batch.column(0))):
+                terms = distinct_terms(data, offsets)[1]
+                terms, texts = np.unique(terms[possible[cells(terms)]], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(texts)], ["term", "texts"])
+
+    counts = docs.select("text").mapInArrow(count, "term long, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
+    kept = counts.where(F.col("texts").between(float(fewest), float(common))).select("term").toArrow()
+    return np.sort(np.asarray(kept.column(0)).astype(np.int64).view(np.uint64))
+
+
+def in_lexicon(terms: np.ndarray, lexicon: np.ndarray) -> np.ndarray:
+    if not len(lexicon):
+        return np.zeros(len(terms), bool)
+    return lexicon[np.minimum(np.searchsorted(lexicon, terms), len(lexicon) - 1)] == terms
 
 
 def fingerprint_matrix(texts: pa.Array, lexicon: np.ndarray) -> np.ndarray:
@@ -81,7 +104,7 @@ def fingerprint_matrix(texts: pa.Array, lexicon: np.ndarray) -> np.ndarray:
     out = [np.zeros((0, len(DENSITIES) * SUBSETS), np.uint8)]
     for data, offsets in pieces(pc.utf8_lower(texts)):
         owner, terms = distinct_terms(data, offsets)
-        held = lexicon[cells(terms)]
+        held = in_lexicon(terms, lexicon)
         owner, terms = owner[held], terms[held]
         found = np.zeros((len(offsets) - 1, len(DENSITIES), SUBSETS), np.uint8)
         filled, first = np.unique(owner, return_index=True)
