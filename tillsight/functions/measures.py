@@ -6,7 +6,7 @@ so totals do not depend on how Spark partitions the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Unit prices and costs are held with six decimal places inside the jobs.
@@ -33,6 +33,11 @@ def count_lines() -> Column:
     return F.count(F.lit(1))
 
 
+def line_count(sales: DataFrame) -> Column:
+    """Lines behind the rows of a table, which may be lines or sums with their number of `lines`."""
+    return F.sum("lines") if "lines" in sales.columns else count_lines()
+
+
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den as a double, where a zero denominator counts as 1."""
     return num.cast("double") / F.when(den == 0, F.lit(1)).otherwise(den).cast("double")

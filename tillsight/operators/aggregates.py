@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import MONTH_NAMES, WEEKDAY_NAMES, ordinal_place
-from tillsight.functions.measures import count_lines, money_sum, quantity_sum, safe_ratio
+from tillsight.functions.measures import count_lines, line_count, money_sum, quantity_sum, safe_ratio
+from tillsight.operators.distinct import headline, id_bits, id_block, summarize
 from tillsight.operators.joins import bounded_broadcast
 from tillsight.session import materialize
 
@@ -32,30 +33,16 @@ def dated(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("transaction_date").isNotNull())
 
 
-def kpi_columns() -> list[Column]:
-    """Aggregates of the headline figures: exact sums and distinct customer and store counts."""
-    return [
-        money_sum("sales").alias("total_sales"),
-        money_sum("profit").alias("total_profit"),
-        quantity_sum().alias("total_quantity"),
-        F.count_distinct("customer_id").alias("active_customers"),
-        F.count_distinct("store_id").alias("active_stores"),
-    ]
-
-
 def kpi_summary(fact: DataFrame) -> DataFrame:
     """One row of headline totals and distinct customer and store counts."""
-    return (fact.agg(*kpi_columns())
-            .withColumns({"total_sales": _dbl("total_sales"),
-                          "total_profit": _dbl("total_profit")}))
+    return headline(summarize(fact)).withColumns(
+        {"total_sales": _dbl("total_sales"), "total_profit": _dbl("total_profit")}).drop("lines")
 
 
 def kpi_by_year(fact: DataFrame) -> DataFrame:
     """Headline totals, distinct counts and lines for each year with dated lines."""
-    return (dated(fact).groupBy("year").agg(*kpi_columns(), count_lines().alias("lines"))
-            .select("year", _dbl("total_sales").alias("total_sales"),
-                    _dbl("total_profit").alias("total_profit"), "total_quantity",
-                    "active_customers", "active_stores", "lines"))
+    return headline(summarize(dated(fact), ["year"]), ["year"]).withColumns(
+        {"total_sales": _dbl("total_sales"), "total_profit": _dbl("total_profit")})
 
 
 def daily_sales(fact: DataFrame) -> DataFrame:
@@ -131,28 +118,33 @@ def rank_totals(totals: DataFrame, label: str, measure: str = "sales") -> DataFr
 
 def customers_by_member_card(fact: DataFrame) -> DataFrame:
     """Distinct buying customers per card tier and each tier's share in percent."""
-    g = fact.groupBy("member_card").agg(F.count_distinct("customer_id").alias("customers"))
+    g = customer_value(per_customer(fact, ["member_card"]), ["member_card"]).withColumnRenamed("active_customers", "customers")
     total = F.sum("customers").over(Window.partitionBy())
     return g.select("member_card", "customers",
                     safe_share(_dbl("customers"), _dbl(total)).alias("share_pct"))
 
 
 def per_customer(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pre-aggregate to one row per group and customer id.
+    """Pre-aggregate to one row per group and block of customer ids (see ``distinct``).
 
-    Later steps count customers by counting rows, so no distinct aggregate
-    has to expand the lines, and a heavy account reaches the shuffle already
-    reduced to one row per map task.
+    Later steps count customers by counting bits, so no distinct aggregate
+    has to expand the lines, and a heavy account is reduced within each task.
     """
-    return (fact.groupBy(*keys, "customer_id")
-            .agg(money_sum("sales").alias("sales"), count_lines().alias("lines")))
+    return (fact.groupBy(*keys, id_block("customer_id").alias("block"))
+            .agg(money_sum("sales").alias("sales"), line_count(fact).alias("lines"),
+                 id_bits("customer_id").alias("customers")))
 
 
 def customer_value(pre: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sales, active customers, lines and per-customer ratios from ``per_customer`` rows."""
-    g = pre.groupBy(*keys).agg(F.sum("sales").alias("sales_dec"),
-                               F.count("customer_id").alias("active_customers"),
-                               F.sum("lines").alias("transactions"))
+    """Sales, active customers, lines and per-customer ratios from ``per_customer`` rows.
+
+    ``keys`` may be fewer than those of the rows; a customer counts once in each group.
+    """
+    blocks = pre.groupBy(*keys, "block").agg(
+        F.sum("sales").alias("sales"), F.sum("lines").alias("lines"), F.bit_or("customers").alias("customers"))
+    g = blocks.groupBy(*keys).agg(
+        F.sum("sales").alias("sales_dec"), F.sum("lines").alias("transactions"),
+        F.coalesce(F.sum(F.bit_count("customers")), F.lit(0)).cast("bigint").alias("active_customers"))
     return g.withColumns({
         "sales": _dbl("sales_dec"),
         "sales_per_customer": safe_ratio(_dbl("sales_dec"), F.col("active_customers")),
@@ -234,9 +226,8 @@ def occupation_region_value(fact: DataFrame, k: int | None = 12) -> DataFrame:
 def occupation_member_mix(fact: DataFrame, k: int | None = 12) -> DataFrame:
     """Each card tier's share of a top occupation's distinct customers."""
     pre = materialize(per_customer(fact, ["occupation", "member_card"]))
-    pairs = keep_top(
-        pre.groupBy("occupation", "member_card").agg(F.count("customer_id").alias("customers")),
-        top_occupations(pre, k), "occupation", k)
+    mix = customer_value(pre, ["occupation", "member_card"]).withColumnRenamed("active_customers", "customers")
+    pairs = keep_top(mix, top_occupations(pre, k), "occupation", k)
     total = F.sum("customers").over(Window.partitionBy("occupation"))
     return pairs.select("occupation", "member_card", "customers",
                         safe_share(_dbl("customers"), _dbl(total)).alias("share_pct"))
@@ -286,17 +277,15 @@ def monthly_sales_yoy(fact: DataFrame) -> DataFrame:
 
 def sales_by_gender(fact: DataFrame) -> DataFrame:
     """Sales, lines and distinct customers per gender label ('Unknown' included)."""
-    g = fact.groupBy("gender").agg(money_sum("sales").alias("sales"),
-                                   count_lines().alias("lines"),
-                                   F.count_distinct("customer_id").alias("active_customers"))
-    return g.select("gender", _dbl("sales").alias("sales"), "lines", "active_customers")
+    g = customer_value(per_customer(fact, ["gender"]), ["gender"])
+    return g.select("gender", "sales", F.col("transactions").alias("lines"), "active_customers")
 
 
 def sales_by_member_card(fact: DataFrame) -> DataFrame:
     """Sales, profit and lines per card tier; an id with two cards counts in both."""
     g = fact.groupBy("member_card").agg(money_sum("sales").alias("sales"),
                                         money_sum("profit").alias("profit"),
-                                        count_lines().alias("lines"))
+                                        line_count(fact).alias("lines"))
     return g.select("member_card", _dbl("sales").alias("sales"),
                     _dbl("profit").alias("profit"), "lines")
 

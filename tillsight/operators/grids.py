@@ -97,9 +97,7 @@ def occupation_region_matrix(fact: DataFrame, k: int | None = 12) -> DataFrame:
     pre = materialize(per_customer(fact, ["occupation", "sales_region"]))
     top_pre = keep_top(pre, top_occupations(pre, k), "occupation", k)
     pairs = customer_value(top_pre, ["occupation", "sales_region"])
-    by_customer = (top_pre.groupBy("occupation", "customer_id")
-                   .agg(F.sum("sales").alias("sales"), F.sum("lines").alias("lines")))
-    rank = customer_value(by_customer, ["occupation"]).select(
+    rank = customer_value(top_pre, ["occupation"]).select(
         "occupation",
         F.row_number().over(Window.orderBy(F.col("sales_per_customer").desc(),
                                            F.col("occupation").asc())).alias("occupation_rank"))

@@ -6,7 +6,7 @@ its row with NULL attributes, and a dimension id present k times yields k rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -130,6 +130,20 @@ def dated_lines(lines: DataFrame) -> DataFrame:
         "transaction_date")
 
 
+CUSTOMER_LABELS = ["gender", "education", "occupation", "member_card"]
+
+
+def line_fact(lines: DataFrame, products: DataFrame, stores: DataFrame, regions: DataFrame) -> DataFrame:
+    """Lines with dates, product, store and region, not yet with their customer. Labels are as stored."""
+    prod = products.select("product_id", "product_name", "product_brand",
+                           "product_retail_price", "product_cost")
+    stor = store_regions(stores, regions).select(
+        "store_id", "store_name", "store_type", "region_id", "sales_region")
+    return line_measures(dated_lines(lines)
+                         .join(bounded_broadcast(prod), "product_id", "left")
+                         .join(bounded_broadcast(stor), "store_id", "left"))
+
+
 def sales_fact(lines: DataFrame, customers: DataFrame, products: DataFrame,
                stores: DataFrame, regions: DataFrame, fill_labels: bool = True,
                keep: Iterable[str] = ()) -> DataFrame:
@@ -140,21 +154,28 @@ def sales_fact(lines: DataFrame, customers: DataFrame, products: DataFrame,
     labels are filled with 'Unknown' and stripped. ``keep`` names extra line
     columns to carry, such as the source extract.
     """
-    prod = products.select("product_id", "product_name", "product_brand",
-                           "product_retail_price", "product_cost")
-    stor = store_regions(stores, regions).select(
-        "store_id", "store_name", "store_type", "region_id", "sales_region")
-    cust = customers.select("customer_id", "gender", "education", "occupation", "member_card")
-    fact = (dated_lines(lines)
-            .join(bounded_broadcast(prod), "product_id", "left")
-            .join(bounded_broadcast(stor), "store_id", "left"))
-    fact = join_dimension(fact, cust, "customer_id")
-    fact = line_measures(fact)
+    fact = line_fact(lines, products, stores, regions)
+    fact = join_dimension(fact, customers.select("customer_id", *CUSTOMER_LABELS), "customer_id")
     if fill_labels:
         fact = fill_unknown(fact, FACT_LABELS)
     return fact.select(*FACT_COLUMNS, *keep)
 
 
+def customer_totals(fact: DataFrame, customers: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Sales per customer id and ``keys`` with the customer's labels, filled with 'Unknown'.
+
+    ``fact`` has no customer labels yet. It is summed before the join, so the lines are not
+    shuffled, and a heavy account joins as one row for each combination of the keys. An id that
+    customers list several times repeats its sums, as a join of the lines would repeat the lines.
+    ``lines`` holds the number of lines behind a row.
+    """
+    sums = fact.groupBy("customer_id", *keys).agg(
+        F.sum("sales").alias("sales"), F.sum("profit").alias("profit"), F.sum("quantity").alias("quantity"),
+        F.count(F.lit(1)).alias("lines"))
+    joined = sums.join(customers.select("customer_id", *CUSTOMER_LABELS), "customer_id", "left")
+    return fill_unknown(joined, [*CUSTOMER_LABELS, *[k for k in keys if k in FACT_LABELS]])
+
+
 RETURNS_COLUMNS = [
     "return_date", "year", "month", "month_name", "product_id", "store_id", "return_quantity",
     "product_name", "product_brand", "product_retail_price", "product_cost", "store_name",

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.joins import (
-    FACT_COLUMNS, returns_fact, sales_fact, tagged_extracts, union_extracts,
+    BROADCAST_ROWS, FACT_COLUMNS, customer_totals, is_bounded, line_fact, returns_fact, sales_fact, tagged_extracts,
+    union_extracts,
 )
 from tillsight.operators.sketches import sample_lines
 from tillsight.sources.tables import FACT_TABLES, RETURNS_TABLES, RetailTables, read_tables
@@ -36,6 +39,18 @@ def sales_fact_of(spark: SparkSession, root: str, fill_labels: bool = True) -> D
     return fact_from(read_tables(spark, root, FACT_TABLES), fill_labels)
 
 
+def customer_sales_of(spark: SparkSession, root: str, keys: Sequence[str] = (), max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Sales for reports that group by customer labels and ``keys``.
+
+    While the customers fit a broadcast these are the lines of the fact. Beyond ``max_rows``
+    customers they are sums per customer, with the number of ``lines`` behind each.
+    """
+    t = read_tables(spark, root, FACT_TABLES)
+    if is_bounded(t.customers, max_rows):
+        return fact_from(t)
+    return customer_totals(line_fact(sales_lines(t), t.products, t.stores, t.regions), t.customers, keys)
+
+
 def fact_by_id(spark: SparkSession, root: str) -> DataFrame:
     """The sales fact with each line once, even where a customer or product was exported twice.
 

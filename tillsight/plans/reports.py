@@ -12,10 +12,11 @@ from tillsight.operators import aggregates as agg
 from tillsight.operators import audits, grids, joins, ranking, sketches
 from tillsight.operators import filters as flt
 from tillsight.operators.cleaning import narrow_types, reported
+from tillsight.operators.distinct import headline, summarize
 from tillsight.operators.filters import STANDARD_SLICE, Slice
 from tillsight.operators.joins import return_keys
 from tillsight.plans.fact import (
-    fact_by_id, returns_fact_of, sales_fact_of, sales_lines, sampled_fact_of,
+    customer_sales_of, fact_by_id, returns_fact_of, sales_fact_of, sales_lines, sampled_fact_of,
 )
 from tillsight.sources.tables import DIMENSION_TABLES, EXTRACT_TABLES, FACT_TABLES, read_tables
 
@@ -52,7 +53,7 @@ def sales_by_region(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_by_education(spark: SparkSession, root: str) -> DataFrame:
     """Sales per customer education level, largest first."""
-    return agg.ranked_breakdown(sales_fact_of(spark, root), "education")
+    return agg.ranked_breakdown(customer_sales_of(spark, root), "education")
 
 
 def sales_by_store_type(spark: SparkSession, root: str) -> DataFrame:
@@ -62,37 +63,37 @@ def sales_by_store_type(spark: SparkSession, root: str) -> DataFrame:
 
 def customers_by_member_card(spark: SparkSession, root: str) -> DataFrame:
     """Distinct buyers per loyalty card tier and each tier's share of them."""
-    return agg.customers_by_member_card(sales_fact_of(spark, root))
+    return agg.customers_by_member_card(customer_sales_of(spark, root))
 
 
 def occupation_value(spark: SparkSession, root: str) -> DataFrame:
     """Spend and lines per active customer for every occupation, lowest spend first."""
-    return agg.occupation_value(sales_fact_of(spark, root))
+    return agg.occupation_value(customer_sales_of(spark, root))
 
 
 def occupation_region_value(spark: SparkSession, root: str) -> DataFrame:
     """Sales per active customer by occupation and store region, top twelve occupations."""
-    return agg.occupation_region_value(sales_fact_of(spark, root))
+    return agg.occupation_region_value(customer_sales_of(spark, root, ["sales_region"]))
 
 
 def occupation_member_mix(spark: SparkSession, root: str) -> DataFrame:
     """Card-tier shares of each top occupation's distinct customers."""
-    return agg.occupation_member_mix(sales_fact_of(spark, root))
+    return agg.occupation_member_mix(customer_sales_of(spark, root))
 
 
 def occupation_rank(spark: SparkSession, root: str) -> DataFrame:
     """The top twelve occupations ordered by sales per active customer."""
-    return agg.occupation_rank(sales_fact_of(spark, root))
+    return agg.occupation_rank(customer_sales_of(spark, root))
 
 
 def occupation_region_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Sales per customer as a full occupation-by-region grid for the top occupations."""
-    return grids.occupation_region_matrix(sales_fact_of(spark, root))
+    return grids.occupation_region_matrix(customer_sales_of(spark, root, ["sales_region"]))
 
 
 def top_occupation_value(spark: SparkSession, root: str) -> DataFrame:
     """The twelve best-selling occupations, ordered by sales per active customer."""
-    return agg.top_occupation_value(sales_fact_of(spark, root))
+    return agg.top_occupation_value(customer_sales_of(spark, root))
 
 
 def top_occupation_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -122,12 +123,12 @@ def monthly_sales_yoy(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_by_gender(spark: SparkSession, root: str) -> DataFrame:
     """Sales, lines and active customers per customer gender."""
-    return agg.sales_by_gender(sales_fact_of(spark, root))
+    return agg.sales_by_gender(customer_sales_of(spark, root))
 
 
 def sales_by_member_card(spark: SparkSession, root: str) -> DataFrame:
     """Sales, profit and lines per loyalty card tier."""
-    return agg.sales_by_member_card(sales_fact_of(spark, root))
+    return agg.sales_by_member_card(customer_sales_of(spark, root))
 
 
 def brand_margin(spark: SparkSession, root: str) -> DataFrame:
@@ -172,7 +173,7 @@ def top_brands_by_profit(spark: SparkSession, root: str) -> DataFrame:
 
 def top_occupations_by_sales(spark: SparkSession, root: str) -> DataFrame:
     """The ten occupations with the largest sales."""
-    return ranking.top_occupations_by_sales(sales_fact_of(spark, root))
+    return ranking.top_occupations_by_sales(customer_sales_of(spark, root))
 
 
 def top_stores_by_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -277,7 +278,7 @@ def slice_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_cards(spark: SparkSession, root: str) -> DataFrame:
     """The five headline figures as labelled display strings."""
-    k = sales_fact_of(spark, root).agg(*agg.kpi_columns())
+    k = headline(summarize(sales_fact_of(spark, root)))
     figures = [
         ("Total Sales", format_money(F.col("total_sales"))),
         ("Total Profit", format_money(F.col("total_profit"))),
