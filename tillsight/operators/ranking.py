@@ -6,12 +6,13 @@ rows of each task before the final single-partition step.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.measures import money_sum, quantity_sum, round_money
+from tillsight.session import materialize
 
 PRODUCT_KEYS = ["product_name", "product_brand"]
 
@@ -76,23 +77,41 @@ def top_products_from(totals: DataFrame, k: int = 15) -> DataFrame:
     return _rounded_products(n.where(F.col("rank") <= k), "rank")
 
 
+def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position", running: Mapping[str, str] | None = None) -> DataFrame:
+    """Number the rows of a table of any size from 1 in the given order, without gaps.
+
+    The rows are sorted in ranges, one range a task, and each range's numbers start after the rows counted
+    before it. ``running`` maps new columns to columns whose running totals they take; NULLs add nothing.
+    """
+    row_bits = 33  # monotonically_increasing_id() has the task above them and its rows, from 0, in them
+    placed = materialize(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_range", F.shiftright("_at", row_bits))
+    running = dict(running or {})
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = placed.groupBy("_range").agg(F.count("*").alias("_rows"), *[F.sum(c).alias(f"_{new}") for new, c in running.items()])
+    starts = ranges.select("_range", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in ("_rows", *[f"_{n}" for n in running])])
+    within = Window.partitionBy("_range").orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    place = F.col("_rows") + F.col("_at").bitwiseAND((1 << row_bits) - 1) + 1
+    totals = {new: F.col(f"_{new}") + F.coalesce(F.sum(c).over(within), F.lit(0)) for new, c in running.items()}
+    numbered_rows = placed.join(F.broadcast(starts), "_range")  # a row for each task that sorted
+    return numbered_rows.withColumns({name: place, **totals}).select(*df.columns, name, *running)
+
+
 def sort_page(df: DataFrame, order: Sequence[Column], page: int, size: int,
               name: str = "position") -> DataFrame:
-    """Rows ``page * size + 1`` to ``(page + 1) * size`` of ``df`` in the given order.
+    """Rows ``page * size + 1`` to ``(page + 1) * size`` of ``df``, of any size, in the given order.
 
     ``page`` counts from 0.
     """
-    n = numbered(df, order, name)
-    lo, hi = page * size + 1, (page + 1) * size
-    return n.where((F.col(name) <= hi) & (F.col(name) >= lo))
+    return number_rows(df, order, name).where(F.col(name).between(page * size + 1, (page + 1) * size))
 
 
 def product_table_page(fact: DataFrame, sort_by: str = "profit", ascending: bool = False,
                        page: int = 1, size: int = 15) -> DataFrame:
     """One page of the product table sorted by a chosen column, money rounded after sorting."""
     key = F.col(sort_by).asc() if ascending else F.col(sort_by).desc()
-    p = sort_page(product_totals(fact),
-                  [key, F.col("product_name").asc(), F.col("product_brand").asc()], page, size)
+    p = numbered(product_totals(fact), [key, F.col("product_name").asc(), F.col("product_brand").asc()], "position")
+    p = p.where(F.col("position").between(page * size + 1, (page + 1) * size))
     return _rounded_products(p, "position")
 
 

@@ -39,16 +39,21 @@ def sales_fact_of(spark: SparkSession, root: str, fill_labels: bool = True) -> D
     return fact_from(read_tables(spark, root, FACT_TABLES), fill_labels)
 
 
-def customer_sales_of(spark: SparkSession, root: str, keys: Sequence[str] = (), max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Sales for reports that group by customer labels and ``keys``.
+def customer_sales(tables: RetailTables, lines: DataFrame, keys: Sequence[str] = (), max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Sales of the raw ``lines`` for reports that group by customer labels and ``keys``.
 
     While the customers fit a broadcast these are the lines of the fact. Beyond ``max_rows``
     customers they are sums per customer, with the number of ``lines`` behind each.
     """
+    if is_bounded(tables.customers, max_rows):
+        return sales_fact(lines, tables.customers, tables.products, tables.stores, tables.regions)
+    return customer_totals(line_fact(lines, tables.products, tables.stores, tables.regions), tables.customers, keys)
+
+
+def customer_sales_of(spark: SparkSession, root: str, keys: Sequence[str] = (), max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``customer_sales`` of both yearly extracts."""
     t = read_tables(spark, root, FACT_TABLES)
-    if is_bounded(t.customers, max_rows):
-        return fact_from(t)
-    return customer_totals(line_fact(sales_lines(t), t.products, t.stores, t.regions), t.customers, keys)
+    return customer_sales(t, sales_lines(t), keys, max_rows)
 
 
 def fact_by_id(spark: SparkSession, root: str) -> DataFrame:

@@ -778,3 +778,37 @@ SELECT file_id, line_no, {_mdy(_field('transaction_date'))} AS transaction_date,
        {_id(_field('product_id'))} AS product_id, {_id(_field('customer_id'))} AS customer_id,
        {_id(_field('store_id'))} AS store_id, {_id(_field('quantity'))} AS quantity
 FROM f WHERE len(fields) = len(names)"""
+
+_LABEL = ("CASE {0}.dimension WHEN 'year' THEN CAST(year AS VARCHAR) WHEN 'sales_region' THEN sales_region "
+          "WHEN 'gender' THEN gender WHEN 'education' THEN education ELSE occupation END")
+
+SLICE_SUMMARY = f"""
+WITH fact AS ({_fact(True)}), v AS (
+  SELECT DISTINCT unnest(['year', 'sales_region', 'gender', 'education', 'occupation']) AS dimension,
+         unnest([CAST(year AS VARCHAR), sales_region, gender, education, occupation]) AS value FROM fact
+), pairs AS (
+  SELECT a, b FROM v a, v b WHERE a.value IS NOT NULL AND b.value IS NOT NULL
+    AND (a.dimension < b.dimension OR a.dimension = b.dimension AND a.value < b.value)
+)
+SELECT a.dimension AS dimension_a, a.value AS value_a, b.dimension AS dimension_b, b.value AS value_b,
+       CAST(coalesce(sum(sales), 0) AS DOUBLE) AS total_sales, CAST(coalesce(sum(profit), 0) AS DOUBLE) AS total_profit,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total_quantity,
+       count(DISTINCT customer_id) AS active_customers, count(DISTINCT store_id) AS active_stores
+FROM pairs LEFT JOIN fact ON CASE WHEN a.dimension = b.dimension THEN {_LABEL.format('a')} IN (a.value, b.value)
+                             ELSE {_LABEL.format('a')} = a.value AND {_LABEL.format('b')} = b.value END
+GROUP BY ALL"""
+
+SALES_JOURNAL = f"""
+WITH l AS (
+  SELECT CAST(posted_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS posted_at, {_mdy('transaction_date')} AS transaction_date,
+         store_id, s.product_id, customer_id, quantity, quantity * price AS sales
+  FROM ({SALES_LINES}) s LEFT JOIN (
+    SELECT product_id, CAST(any_value(product_retail_price) AS DECIMAL(18,6)) AS price FROM products GROUP BY product_id
+  ) p ON s.product_id = p.product_id
+), n AS (
+  SELECT row_number() OVER (ORDER BY posted_at NULLS FIRST, transaction_date NULLS FIRST, store_id NULLS FIRST,
+                            product_id NULLS FIRST, customer_id NULLS FIRST, quantity NULLS FIRST) AS entry_no, * FROM l
+)
+SELECT entry_no, posted_at, transaction_date, store_id, product_id, customer_id, quantity, CAST(sales AS DOUBLE) AS sales,
+       CAST(coalesce(sum(sales) OVER (ORDER BY entry_no), 0) AS DOUBLE) AS running_sales
+FROM n"""

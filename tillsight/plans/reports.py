@@ -11,6 +11,7 @@ from tillsight.functions.text import strip
 from tillsight.operators import aggregates as agg
 from tillsight.operators import audits, grids, joins, ranking, sketches
 from tillsight.operators import filters as flt
+from tillsight.operators.choices import filter_values
 from tillsight.operators.cleaning import narrow_types, reported
 from tillsight.operators.distinct import headline, summarize
 from tillsight.operators.filters import STANDARD_SLICE, Slice
@@ -260,14 +261,7 @@ def narrow_fact_types(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_options(spark: SparkSession, root: str) -> DataFrame:
     """Choices for each slice filter, from the unfiltered fact, in display order."""
-    fact = sales_fact_of(spark, root)
-    dims = ["year", "sales_region", "gender", "education", "occupation"]
-    long = (fact.select(F.col("year").cast("string").alias("year"), *dims[1:])
-            .unpivot([], dims, "dimension", "value")
-            .where(F.col("value").isNotNull()).distinct())
-    numeric = F.when(F.col("dimension") == "year", F.col("value").cast("int"))
-    w = Window.partitionBy("dimension").orderBy(numeric.asc(), F.col("value").asc())
-    return long.select("dimension", "value", F.row_number().over(w).alias("position"))
+    return filter_values(customer_sales_of(spark, root, ["year", "sales_region"]))
 
 
 def slice_audit(spark: SparkSession, root: str) -> DataFrame:
