@@ -1,10 +1,11 @@
 """Receipt lines that are sent again, corrected or disputed; all rows here are made up for the tests."""
 
 import datetime as dt
+import pathlib
 
 from tillsight.operators import deliveries, receipts, recommend
-from tillsight.plans.receipts import line_table, merge_exports, run_store_hours
-from tillsight.sources.tables import DELIVERED_FILES, PRODUCTS, RECEIPT_LINES
+from tillsight.plans.receipts import merge_exports, read_lines, run_store_hours
+from tillsight.sources.tables import DELIVERED_FILES, PRODUCTS, RECEIPT_LINES, read_table
 
 NOON = dt.datetime(1999, 1, 1, 12, 30)
 
@@ -22,12 +23,34 @@ SECOND = [(1, 2, 6, 4, 2), (2, 1, 5, 0, 2)]
 def test_latest_export_counts_in_any_order(spark, scratch):
     loads = {"first": exported(spark, *FIRST), "second": exported(spark, *SECOND)}
     for name, order in {"a": ["first", "second"], "b": ["second", "first", "second"]}.items():
-        table = line_table(spark, f"{scratch}/{name}")
         for load in order:
-            merge_exports(table, load, loads[load])
-        rows = receipts.agreed_lines(table.read()).collect()
+            merge_exports(loads[load], f"{scratch}/{name}", size=2)
+        lines = read_lines(spark, f"{scratch}/{name}")
+        rows = receipts.agreed_lines(lines).collect()
         assert sorted((r.receipt_id, r.line_no, r.quantity) for r in rows) == [(1, 1, 2), (1, 2, 4), (2, 1, 0)]
-        assert [r.receipt_id for r in receipts.disputed_lines(table.read()).collect()] == [3]
+        assert [r.receipt_id for r in receipts.disputed_lines(lines).collect()] == [3]
+
+
+def files(folder):
+    return {str(f.relative_to(folder)) for f in pathlib.Path(folder).rglob("*.parquet")}
+
+
+def test_a_night_rewrites_only_the_blocks_it_touches(spark, small_dir, scratch):
+    exports = read_table(spark, small_dir, "receipt_lines")
+    merge_exports(exports.where("receipt_id < 390"), scratch, size=10)
+    before = files(scratch)
+    touched = merge_exports(exports.where("receipt_id between 388 and 395"), scratch, size=10)
+    assert touched == [38, 39] and len(before) >= 39
+    assert {f for f in before if "block=38" not in f} == {f for f in files(scratch) if "block=38" not in f and "block=39" not in f}
+    whole = receipts.latest_states(receipts.line_states(exports.where("receipt_id <= 395")))
+    assert sorted(map(str, read_lines(spark, scratch).collect())) == sorted(map(str, whole.select(read_lines(spark, scratch).columns).collect()))
+
+
+def test_a_block_whose_lines_are_all_disputed_loses_its_hours(spark, scratch):
+    products = spark.createDataFrame([], PRODUCTS)
+    for rows, hours in (([(1, 1, 5, 2, 1)], 1), ([(1, 1, 5, 3, 2), (1, 1, 5, 4, 2)], 0)):
+        exported(spark, *rows).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        assert run_store_hours(spark, f"{scratch}/landing", products, f"{scratch}/job").count() == hours
 
 
 def test_store_hours_follow_corrections_across_a_restart(spark, scratch):

@@ -58,18 +58,21 @@ def priced_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
         *LINE_KEY, *LINE_VALUES, "exported_at", "product_name", "product_brand", "sales", "profit")
 
 
-def store_hours(priced: DataFrame) -> DataFrame:
-    """Receipts, units and sales per store and clock hour; an hour of cancelled lines stays, with zeros.
-
-    Lines are first summed per receipt, so a busy hour reaches the last step as one row per receipt.
-    """
+def receipt_hours(priced: DataFrame) -> DataFrame:
+    """Units and sales of each receipt per store and clock hour; ``receipts`` is 1 if anything was bought."""
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("sold_at") / 3600) * 3600)
-    receipts = priced.groupBy("store_id", hour.alias("hour_start"), "receipt_id").agg(
-        F.max(F.coalesce(F.col("quantity") > 0, F.lit(False)).cast("bigint")).alias("bought"),
+    return priced.groupBy("store_id", hour.alias("hour_start"), "receipt_id").agg(
+        F.max(F.coalesce(F.col("quantity") > 0, F.lit(False)).cast("bigint")).alias("receipts"),
         quantity_sum().alias("quantity"), money_sum("sales").cast("decimal(38,6)").alias("sales"))
-    return receipts.groupBy("store_id", "hour_start").agg(
-        F.sum("bought").alias("receipts"), F.sum("quantity").alias("quantity"),
-        F.sum("sales").cast("double").alias("sales"))
+
+
+def store_hours(hours: DataFrame, *keys: str) -> DataFrame:
+    """Receipts, units and sales per store, clock hour and ``keys``; an hour of cancelled lines stays, with zeros.
+
+    ``hours`` are those of single receipts, or sums of receipts that are told apart by ``keys``.
+    """
+    sums = [F.sum(c).cast(hours.schema[c].dataType).alias(c) for c in ("receipts", "quantity", "sales")]
+    return hours.groupBy("store_id", "hour_start", *keys).agg(*sums)
 
 
 def baskets(lines: DataFrame) -> DataFrame:

@@ -2,43 +2,61 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators import receipts, recommend
 from tillsight.operators.cleaning import reported
 from tillsight.session import materialize, run_dir
+from tillsight.sources.blocks import BLOCK, block_of, read_blocks, replace_blocks
 from tillsight.sources.tables import RECEIPT_LINES, read_table
-from tillsight.sources.versioned import VersionedTable
 
-HOUR_KEY, HOUR_VALUES = ["store_id", "hour_start"], ["receipts", "quantity", "sales"]
+#: Receipts of a block of the written tables. A night's export touches the newest blocks and those that it corrects.
+RECEIPTS_PER_BLOCK = 100_000
+
+
+def with_block(rows: DataFrame, size: int) -> DataFrame:
+    return rows.withColumn(BLOCK, block_of("receipt_id", size))
 
 
-def line_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The latest export of every receipt line, disputed ones included."""
-    return VersionedTable(spark, path, receipts.LINE_KEY, receipts.STATE)
+def read_lines(spark: SparkSession, path: str, blocks: Sequence[int] | None = None) -> DataFrame:
+    """The latest export of every receipt line in the line table, disputed ones included."""
+    schema = receipts.line_states(spark.createDataFrame([], RECEIPT_LINES)).schema
+    return read_blocks(spark, path, schema, blocks).drop(BLOCK)
 
 
-def merge_exports(table: VersionedTable, load_id: str, exports: DataFrame) -> bool:
-    """Merge exported rows into the line table; False if this load was already merged."""
-    return table.merge(load_id, receipts.line_states(exports), how=receipts.latest_states)
+def merge_exports(exports: DataFrame, path: str, size: int = RECEIPTS_PER_BLOCK) -> list[int]:
+    """Merge exported rows into the line table at ``path``; return the blocks of receipts that they touch.
+
+    Only these blocks are read and written. Exports can be merged in any order, and again.
+    """
+    spark = exports.sparkSession
+    new = materialize(with_block(receipts.latest_states(receipts.line_states(exports)), size))
+    blocks = sorted(r[0] for r in new.select(BLOCK).distinct().collect())
+    replace_blocks(new.limit(0), [], path)  # the first load finds an empty table
+    merged = receipts.latest_states(read_lines(spark, path, blocks).unionByName(new.drop(BLOCK)))
+    replace_blocks(with_block(merged, size), blocks, path)
+    return blocks
 
 
-def build_receipt_fact(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def build_receipt_fact(spark: SparkSession, root: str, out: str | None = None, size: int = RECEIPTS_PER_BLOCK) -> DataFrame:
     """Merge the tills' exports and write the receipt fact, with disputed lines in a table beside it.
 
-    The backlog is merged as one load and the last night as the next, as a nightly run does.
+    The backlog is merged as one load and the last night as the next, as a nightly run does. Each renews
+    the blocks of receipts that it touches.
     """
     out = out or run_dir(spark, "receipt_fact")
-    exports, table = read_table(spark, root, "receipt_lines"), line_table(spark, f"{out}/lines")
+    exports, products = read_table(spark, root, "receipt_lines"), read_table(spark, root, "products")
     last = exports.agg(F.date_trunc("day", F.max("exported_at")).alias("night")).first().night
-    merge_exports(table, "backlog", exports.where(F.col("exported_at") < F.lit(last)))
-    merge_exports(table, f"night-{last}", exports.where(F.col("exported_at") >= F.lit(last)))
-    lines = table.read()
-    receipts.disputed_lines(lines).write.mode("overwrite").parquet(f"{out}/disputed")
-    priced = receipts.priced_lines(receipts.agreed_lines(lines), read_table(spark, root, "products"))
-    reported(priced).write.mode("overwrite").parquet(f"{out}/fact")
-    return spark.read.parquet(f"{out}/fact")
+    for load in (exports.where(F.col("exported_at") < F.lit(last)), exports.where(F.col("exported_at") >= F.lit(last))):
+        blocks = merge_exports(load, f"{out}/lines", size)
+        lines = read_lines(spark, f"{out}/lines", blocks)
+        replace_blocks(with_block(receipts.disputed_lines(lines), size), blocks, f"{out}/disputed")
+        fact = reported(receipts.priced_lines(receipts.agreed_lines(lines), products))
+        replace_blocks(with_block(fact, size), blocks, f"{out}/fact")
+    return read_blocks(spark, f"{out}/fact", fact.schema).select(*fact.columns)
 
 
 def product_affinity(spark: SparkSession, root: str) -> DataFrame:
@@ -81,25 +99,24 @@ def recommend_products(spark: SparkSession, root: str, out: str | None = None, t
 
 
 def run_store_hours(spark: SparkSession, source_dir: str, products: DataFrame, job_dir: str,
-                    files_per_batch: int = 1) -> DataFrame:
+                    files_per_batch: int = 1, size: int = RECEIPTS_PER_BLOCK) -> DataFrame:
     """Process every export file that has arrived; return sales per store and hour.
 
-    Each batch is merged into the line table and the hours are renewed from it, both under the batch's
-    id, so a corrected line replaces its old figures and a restart repeats nothing.
+    Each batch is merged into the line table, and the hours of the blocks of receipts that it touches are
+    summed anew, so corrected lines replace their old figures. A batch that a restart repeats changes nothing.
     """
-    lines = line_table(spark, f"{job_dir}/lines")
-    hours = VersionedTable(spark, f"{job_dir}/hours", HOUR_KEY, HOUR_VALUES)
+    priced = lambda lines: receipts.priced_lines(receipts.agreed_lines(lines), products)
+    hours_of = lambda lines: receipts.store_hours(with_block(receipts.receipt_hours(priced(lines)), size), BLOCK)
 
     def merge_batch(batch: DataFrame, number: int) -> None:
-        merge_exports(lines, f"batch-{number}", batch)
-        priced = receipts.priced_lines(receipts.agreed_lines(lines.read()), products)
-        hours.merge(f"batch-{number}", receipts.store_hours(priced), how="renew")
+        blocks = merge_exports(batch, f"{job_dir}/lines", size)
+        replace_blocks(hours_of(read_lines(spark, f"{job_dir}/lines", blocks)), blocks, f"{job_dir}/hours")
 
+    nothing = spark.createDataFrame([], RECEIPT_LINES)
+    hours = hours_of(receipts.latest_states(receipts.line_states(nothing)))
+    replace_blocks(hours, [], f"{job_dir}/hours")  # no export may have arrived yet
     (spark.readStream.schema(RECEIPT_LINES).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
      .writeStream.foreachBatch(merge_batch).option("checkpointLocation", f"{job_dir}/checkpoint")
      .trigger(availableNow=True).start().awaitTermination())
-    found = hours.read()
-    if found is None:
-        return spark.createDataFrame(
-            [], "store_id bigint, hour_start timestamp, receipts bigint, quantity bigint, sales double")
-    return found
+    found = read_blocks(spark, f"{job_dir}/hours", hours.drop(BLOCK).schema)
+    return reported(receipts.store_hours(found))
