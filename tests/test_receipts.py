@@ -1,9 +1,14 @@
 """Receipt lines that are sent again, corrected or disputed; all rows here are made up for the tests."""
 
+import collections
 import datetime as dt
 import pathlib
+import random
+
+from pyspark.sql import functions as F
 
 from tillsight.operators import deliveries, receipts, recommend
+from tillsight.operators.pairs import pairs_within
 from tillsight.plans.receipts import merge_exports, read_lines, run_store_hours
 from tillsight.sources.tables import DELIVERED_FILES, PRODUCTS, RECEIPT_LINES, read_table
 
@@ -99,3 +104,41 @@ def test_recommendations_stop_where_the_catalogue_ends(spark):
     held = spark.createDataFrame([(1, 1), (1, 2), (2, 1)], "customer_id bigint, product_id bigint")
     rows = recommend.recommend(held, recommend.best_sellers(held)).collect()
     assert [(r.customer_id, r.rank, r.product_id) for r in rows] == [(2, 1, 2)]
+
+
+def plain_offers(bought, most):
+    """(customer, rank) -> (product, score) by plain sums over all products."""
+    mine, buyers = collections.defaultdict(set), collections.Counter(p for _, p in bought)
+    for c, p in bought:
+        mine[c].add(p)
+    shared = collections.Counter()
+    for own in mine.values():
+        for p in own:
+            for q in own - {p}:
+                shared[p, q] += 1 / (len(own) + 1)
+    order, out = sorted(buyers, key=lambda p: (-buyers[p], p)), {}
+    for c, own in mine.items():
+        score = {q: round(sum(round(shared[p, q] / buyers[p] ** 0.5, 12) for p in own), 9) for q in order if q not in own}
+        for rank, q in enumerate(sorted(score, key=lambda q: (-score[q], order.index(q)))[:most], 1):
+            out[c, rank] = (q, score[q])
+    return out
+
+
+def test_offers_equal_a_plain_sum_over_all_products(spark):
+    rng = random.Random(2)
+    bought = sorted({(c, min(int(rng.paretovariate(0.6)), 180)) for c in range(60) for _ in range(12)} | {(99, p) for p in range(5, 160)})
+    held = spark.createDataFrame(bought, "customer_id bigint, product_id bigint")
+    want = plain_offers(bought, 10)
+    for sizes in ((1024, 20_000), (50, 13)):  # one task, and many
+        found = recommend.recommend(held, recommend.best_sellers(held), 10, *sizes).collect()
+        got = {(r.customer_id, r.rank): (r.product_id, r.score) for r in found}
+        assert set(got) == set(want)
+        assert all(abs(got[k][1] - want[k][1]) < 1e-6 for k in want)
+        assert sum(got[k][0] != want[k][0] for k in want) <= len(want) // 100  # scores equal but for rounding may swap
+
+
+def test_a_large_group_is_spread_over_tasks(spark):
+    rows = [(1, k) for k in range(2000)] + [(2, k) for k in range(5)] + [(3, 7)]
+    found = pairs_within(spark.createDataFrame(rows, "g int, item int"), "g", "item", most=100)
+    counts = {r.g: (r["count"], r.pairs) for r in found.groupBy("g").agg(F.count("*").alias("count"), F.count_distinct("item", "other").alias("pairs")).collect()}
+    assert counts == {1: (2000 * 1999,) * 2, 2: (20, 20)}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.measures import money_sum, quantity_sum
 from tillsight.operators.cleaning import fill_unknown, line_measures
 from tillsight.operators.joins import bounded_broadcast
+from tillsight.operators.pairs import pairs_within
 
 LINE_KEY = ["receipt_id", "line_no"]
 LINE_VALUES = ["store_id", "customer_id", "product_id", "quantity", "sold_at"]
@@ -87,16 +88,16 @@ def product_affinity(basket_products: DataFrame, least_baskets: int = 2, one_in:
     Enough are ``least_baskets``, and one in ``one_in`` of all baskets.
 
     A pair is never more frequent than its rarer product, so products below the bounds leave before
-    any pair is formed. ``basket_products`` is read several times and should be a written table.
+    any pair is formed. A very large basket is spread over several tasks. ``basket_products`` is read
+    several times and should be a written table.
     """
     total = basket_products.agg(F.count_distinct("receipt_id").alias("total"))
     enough = (F.col("baskets") >= least_baskets) & (F.col("baskets") * one_in >= F.col("total"))
     single = (basket_products.groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
               .join(F.broadcast(total)).where(enough))
     items = basket_products.join(single.select("product_id"), "product_id", "left_semi")
-    a, b = (items.select("receipt_id", F.col("product_id").alias(f"product_{x}")) for x in "ab")
-    pairs = (a.join(b, "receipt_id").where("product_a < product_b").groupBy("product_a", "product_b")
-             .agg(F.count(F.lit(1)).alias("baskets")))
+    pairs = (pairs_within(items, "receipt_id", "product_id").where("product_id < other")
+             .groupBy(F.col("product_id").alias("product_a"), F.col("other").alias("product_b")).agg(F.count(F.lit(1)).alias("baskets")))
     of_a = single.select(F.col("product_id").alias("product_a"), F.col("baskets").alias("baskets_a"), "total")
     of_b = single.select(F.col("product_id").alias("product_b"), F.col("baskets").alias("baskets_b"))
     found = pairs.join(of_a, "product_a").join(of_b, "product_b").where(enough)

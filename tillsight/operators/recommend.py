@@ -1,15 +1,21 @@
 """Product recommendations learned from who bought what.
 
 Two products are similar if the same customers bought both; a customer of few products says more about
-them than one of many. A customer is offered what is most similar to the products they bought, and
+them than one of many. A customer is offered what is most similar to all the products they bought, and
 after that the best-sellers they lack, so everyone gets a full list.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.operators.pairs import pairs_within
+
 BUYER = ["customer_id", "product_id"]
 
 
@@ -19,17 +25,15 @@ def best_sellers(held: DataFrame) -> DataFrame:
     return sold.withColumn("place", F.row_number().over(Window.orderBy(F.desc("buyers"), "product_id")))
 
 
-def similar_products(held: DataFrame, neighbours: int = 100) -> DataFrame:
-    """The products most similar to each product. Pairs are formed per customer, from distinct products."""
-    weighed = held.join(held.groupBy("customer_id").agg((1 / (F.count(F.lit(1)) + 1)).alias("weight")), "customer_id")
-    other = held.select("customer_id", F.col("product_id").alias("offer"))
-    pairs = (weighed.join(other, "customer_id").where("product_id != offer")
-             .groupBy("product_id", "offer").agg(F.sum("weight").alias("shared")))
+def similar_products(held: DataFrame) -> DataFrame:
+    """The likeness of each product to every other that some customer also bought."""
+    weights = held.groupBy("customer_id").agg((1 / (F.count(F.lit(1)) + 1)).alias("weight"))
+    pairs = (pairs_within(held, "customer_id", "product_id").join(weights, "customer_id")
+             .groupBy("product_id", F.col("other").alias("offer")).agg(F.sum("weight").alias("shared")))
     buyers = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
-    likeness = pairs.join(buyers, "product_id").select(
-        "product_id", "offer", (F.col("shared") / F.sqrt("buyers")).alias("likeness"))
-    place = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("likeness"), "offer"))
-    return likeness.withColumn("place", place).where(F.col("place") <= neighbours).drop("place")
+    # Rounded, as the order in which Spark adds up decides the last digits.
+    return pairs.join(buyers, "product_id").select(
+        "product_id", "offer", F.round(F.col("shared") / F.sqrt("buyers"), 12).alias("likeness"))
 
 
 def missing_best_sellers(held: DataFrame, ranking: DataFrame, most: int = 10) -> DataFrame:
@@ -46,17 +50,44 @@ def ranked_offers(offers: DataFrame, ranking: DataFrame, most: int = 10) -> Data
     return ranked.where(F.col("rank") <= most).select("customer_id", "rank", "product_id", "score")
 
 
-def recommend(held: DataFrame, ranking: DataFrame, most: int = 10, neighbours: int = 100) -> DataFrame:
-    """Products that each customer lacks and is likely to buy, by rank.
+def recommend(held: DataFrame, ranking: DataFrame, most: int = 10, offers_at_once: int = 1024, customers_at_once: int = 20_000) -> DataFrame:
+    """The ``most`` products that each customer lacks and is likeliest to buy, by rank.
 
-    ``held`` has one row per customer and product; it is read several times and should be a written table.
+    The score of an offer adds up its likeness to every product of the customer; equal scores go by the
+    number of buyers. A task scores some customers against some of the offers, and the best of all tasks
+    are ranked together. ``held`` has one row per customer and product; it is read several times and
+    should be a written table.
     """
-    liked = (held.join(similar_products(held, neighbours), "product_id")
-             .groupBy("customer_id", F.col("offer").alias("product_id")).agg(F.sum("likeness").alias("score"))
-             .join(held, BUYER, "left_anti"))
-    filled = missing_best_sellers(held, ranking, most).withColumn("score", F.lit(0.0))
-    offers = liked.unionByName(filled).groupBy(*BUYER).agg(F.max("score").alias("score"))
-    return ranked_offers(offers, ranking, most)
+    places = ranking.select("product_id", F.col("place").cast("int").alias("place"))
+    products, customers = places.count(), held.agg(F.count_distinct("customer_id")).first()[0]
+    deals, parts = (max(1, ceil(n / size)) for n, size in ((customers, customers_at_once), (products, offers_at_once)))
+    numbers = lambda n, name: F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(name)
+
+    owned = held.join(places, "product_id").groupBy("customer_id").agg(F.collect_list("place").alias("places"))
+    owned = owned.select("*", F.pmod(F.xxhash64("customer_id"), F.lit(deals)).cast("int").alias("deal"), numbers(parts, "part"))
+    offers = places.select(F.col("product_id").alias("offer"), F.col("place").alias("offer_place"))
+    part = F.floor((F.col("offer_place") - 1) / offers_at_once).cast("int").alias("part")
+    similar = similar_products(held).join(places, "product_id").join(offers, "offer").select(
+        "place", "offer_place", "likeness", part, numbers(deals, "deal"))
+
+    def score(key: tuple, own: pa.Table, similar: pa.Table) -> pa.Table:
+        first = key[1].as_py() * offers_at_once
+        likeness = np.zeros((products, min(offers_at_once, products - first)))
+        likeness[np.asarray(similar["place"]) - 1, np.asarray(similar["offer_place"]) - 1 - first] = np.asarray(similar["likeness"])
+        customer, place, scores = [], [], []
+        for who, mine in zip(own["customer_id"].to_pylist(), own["places"].to_pylist(), strict=True):
+            mine = np.array(mine) - 1
+            total = np.round(likeness[mine].sum(axis=0), 9)
+            total[mine[(mine >= first) & (mine < first + len(total))] - first] = -1  # they have it already
+            best = np.argsort(-total, kind="stable")[:most]
+            best = best[total[best] >= 0]
+            customer, place, scores = customer + [who] * len(best), place + (best + first + 1).tolist(), scores + total[best].tolist()
+        return pa.table([pa.array(customer, pa.int64()), pa.array(place, pa.int32()), pa.array(scores, pa.float64())],
+                        ["customer_id", "place", "score"])
+
+    scored = owned.groupBy("deal", "part").cogroup(similar.groupBy("deal", "part")).applyInArrow(
+        score, "customer_id long, place int, score double")
+    return ranked_offers(scored.join(places, "place").select(*BUYER, "score"), ranking, most)
 
 
 def hit_share(offers: DataFrame, new_purchases: DataFrame) -> float | None:
