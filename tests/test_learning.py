@@ -5,8 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tillsight.operators import learning
-from tillsight.plans.fact import fact_from
-from tillsight.sources.tables import read_tables
+from tillsight.plans.fact import fact_by_id, fact_from, sales_lines
+from tillsight.sources.tables import EXTRACT_TABLES, read_tables
 
 
 def test_segments_cover_every_buyer_once(spark, odd_dir):
@@ -87,3 +87,10 @@ def test_history_is_bounded_by_the_calendar(spark):
     rows = sorted((r.date, r.sales) for r in learning.store_daily_history(fact, days).collect())
     assert rows == [(dt.date(1997, 1, 1), 5.0), (dt.date(1997, 1, 2), 0.0),
                     (dt.date(1997, 1, 3), 2.0), (dt.date(1997, 1, 4), 0.0)]
+
+
+def test_customers_exported_twice_keep_their_true_number_of_lines(spark, odd_dir):
+    t = read_tables(spark, odd_dir, ("customers", *EXTRACT_TABLES))
+    lines = {r.customer_id: r["count"] for r in sales_lines(t).groupBy("customer_id").count().collect()}
+    profiles = learning.customer_profiles(t.customers, fact_by_id(spark, odd_dir)).collect()
+    assert profiles and all((r.lines or 0) == lines.get(r.customer_id, 0) for r in profiles)

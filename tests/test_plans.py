@@ -46,3 +46,13 @@ def test_jobs_read_only_the_tables_they_need(spark, small_dir, scratch):
     for name in ("stores", "regions"):
         shutil.copy(f"{small_dir}/{name}.parquet", f"{scratch}/{name}.parquet")
     assert reports.store_regions(spark, scratch).count() == reports.store_regions(spark, small_dir).count()
+
+
+def test_dated_reports_parse_each_date_once(spark, small_dir):
+    for job in (reports.daily_sales, reports.monthly_sales_trend, reports.weekday_avg_sales, reports.weekly_sales):
+        assert plan_text(job(spark, small_dir)).count("gettimestamp(") == 2  # one for each extract
+
+
+def test_filter_choices_drop_repeats_before_lines_become_rows(spark, small_dir):
+    plan = plan_text(reports.filter_options(spark, small_dir))
+    assert plan.index("Expand") < plan.rindex("HashAggregate")  # the plan lists its last step first

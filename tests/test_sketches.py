@@ -52,10 +52,15 @@ def test_quantiles_and_distincts_within_tolerance(spark):
     assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
 
 
-def test_sample_estimate_is_seeded_and_close(spark):
-    df = spark.range(100_000).select((F.col("id") % 7 + 1).alias("quantity"),
-                                     (F.col("id") % 7 + 1).cast("decimal(38,6)").alias("sales"))
-    a = sketches.sample_kpi_estimate(sketches.sample_lines(df)).first()
-    b = sketches.sample_kpi_estimate(sketches.sample_lines(df)).first()
-    assert tuple(a) == tuple(b)
-    assert abs(a.est_total_quantity - 400_000) <= 0.05 * 400_000
+def test_sample_is_close_and_the_same_for_any_split_of_the_files(spark, scratch):
+    spark.range(100_000).select("id", (F.col("id") % 7 + 1).alias("quantity"), (F.col("id") % 7 + 1).cast("decimal(38,6)").alias("sales")).repartition(
+        3).write.option("parquet.block.size", 50_000).parquet(f"{scratch}/lines")
+    found, whole = [], spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for split in (whole, "60000"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        lines = spark.read.parquet(f"{scratch}/lines")
+        found.append((lines.rdd.getNumPartitions(), sorted(r.id for r in sketches.sample_lines(lines).select("id").collect())))
+        estimate = sketches.sample_kpi_estimate(sketches.sample_lines(lines)).first()
+        assert abs(estimate.est_total_quantity - 400_000) <= 0.05 * 400_000
+    spark.conf.set("spark.sql.files.maxPartitionBytes", whole)
+    assert found[0][0] < found[1][0] and found[0][1] == found[1][1]

@@ -33,6 +33,16 @@ def dated(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("transaction_date").isNotNull())
 
 
+def sum_dated(fact: DataFrame, keys: Sequence[Column | str], *sums: Column) -> DataFrame:
+    """Aggregates of dated lines by keys that come from the date.
+
+    Lines without a date are summed as well and their group is left out afterwards: a filter on the
+    lines would read each date's text a second time.
+    """
+    groups = fact.groupBy(*keys).agg(*sums, F.count("transaction_date").alias("_dated"))
+    return groups.where("_dated > 0").drop("_dated")
+
+
 def kpi_summary(fact: DataFrame) -> DataFrame:
     """One row of headline totals and distinct customer and store counts."""
     return headline(summarize(fact)).withColumns(
@@ -47,8 +57,7 @@ def kpi_by_year(fact: DataFrame) -> DataFrame:
 
 def daily_sales(fact: DataFrame) -> DataFrame:
     """Sales per day that has a dated line."""
-    return (dated(fact).groupBy(F.col("transaction_date").alias("date"))
-            .agg(_dbl(money_sum("sales")).alias("sales")))
+    return sum_dated(fact, [F.col("transaction_date").alias("date")], _dbl(money_sum("sales")).alias("sales"))
 
 
 def _position(*order: Column) -> Column:
@@ -59,7 +68,7 @@ def _position(*order: Column) -> Column:
 
 def monthly_sales_trend(fact: DataFrame) -> DataFrame:
     """Sales per year and month in calendar order; months without lines are absent."""
-    return month_trend(dated(fact).groupBy("year", "month").agg(money_sum("sales").alias("sales")))
+    return month_trend(sum_dated(fact, ["year", "month"], money_sum("sales").alias("sales")))
 
 
 def month_trend(m: DataFrame) -> DataFrame:
@@ -90,8 +99,7 @@ def weekday_avg_sales(fact: DataFrame) -> DataFrame:
     Days are pre-aggregated first, so each day's lines reach the weekday
     totals as one row.
     """
-    days = (dated(fact).groupBy("weekday_name", "transaction_date")
-            .agg(money_sum("sales").alias("sales"), count_lines().alias("lines")))
+    days = sum_dated(fact, ["weekday_name", "transaction_date"], money_sum("sales").alias("sales"), count_lines().alias("lines"))
     w = (days.groupBy("weekday_name")
          .agg(F.sum("sales").alias("total_sales"), F.count(F.lit(1)).alias("active_days"),
               F.sum("lines").alias("transactions")))
@@ -241,8 +249,8 @@ def top_occupation_lines(fact: DataFrame, k: int | None = 12) -> DataFrame:
 
 def quarterly_sales(fact: DataFrame) -> DataFrame:
     """Sales, profit and units per year and calendar quarter of dated lines."""
-    g = dated(fact).groupBy("year", "quarter").agg(
-        money_sum("sales").alias("sales"), money_sum("profit").alias("profit"),
+    g = sum_dated(
+        fact, ["year", "quarter"], money_sum("sales").alias("sales"), money_sum("profit").alias("profit"),
         quantity_sum().alias("quantity"))
     return g.select("year", "quarter", _dbl("sales").alias("sales"),
                     _dbl("profit").alias("profit"), "quantity")
@@ -250,22 +258,21 @@ def quarterly_sales(fact: DataFrame) -> DataFrame:
 
 def weekly_sales(fact: DataFrame) -> DataFrame:
     """Sales and lines per Monday-based week of dated lines."""
-    g = dated(fact).groupBy("week_start").agg(money_sum("sales").alias("sales"),
-                                               count_lines().alias("lines"))
+    g = sum_dated(fact, ["week_start"], money_sum("sales").alias("sales"), count_lines().alias("lines"))
     return g.select("week_start", _dbl("sales").alias("sales"), "lines")
 
 
 def monthly_active_customers(fact: DataFrame) -> DataFrame:
     """Distinct customers and stores with a line, and lines, per month; not additive over months."""
-    return dated(fact).groupBy("year", "month").agg(
-        F.count_distinct("customer_id").alias("active_customers"),
+    return sum_dated(
+        fact, ["year", "month"], F.count_distinct("customer_id").alias("active_customers"),
         F.count_distinct("store_id").alias("active_stores"),
         count_lines().alias("lines"))
 
 
 def monthly_sales_yoy(fact: DataFrame) -> DataFrame:
     """Monthly sales beside the same month a year earlier, and growth in percent."""
-    m = dated(fact).groupBy("year", "month").agg(money_sum("sales").alias("sales"))
+    m = sum_dated(fact, ["year", "month"], money_sum("sales").alias("sales"))
     prior = m.select((F.col("year") + 1).alias("year"), "month",
                      F.col("sales").alias("prior_sales"))
     j = m.join(prior, ["year", "month"], "left")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.dates import WEEKDAY_NAMES, WEEKDAY_SHORT, parse_dates
 from tillsight.functions.measures import count_lines, money_sum
 from tillsight.operators.aggregates import (
-    customer_value, dated, keep_top, per_customer, top_occupations,
+    customer_value, keep_top, per_customer, sum_dated, top_occupations,
 )
 from tillsight.operators.filters import filter_years
 from tillsight.session import materialize
@@ -33,8 +33,7 @@ def calendar_days(calendar: DataFrame, years: Iterable[int] = ()) -> DataFrame:
 
 def daily_totals(fact: DataFrame) -> DataFrame:
     """Exact sales per dated day; small, one row per day."""
-    return (dated(fact).groupBy(F.col("transaction_date").alias("date"))
-            .agg(money_sum("sales").alias("sales")))
+    return sum_dated(fact, [F.col("transaction_date").alias("date")], money_sum("sales").alias("sales"))
 
 
 def calendar_gap_fill(fact: DataFrame, days: DataFrame) -> DataFrame:
@@ -111,8 +110,7 @@ def occupation_region_matrix(fact: DataFrame, k: int | None = 12) -> DataFrame:
 
 def store_type_weekday_mix(fact: DataFrame) -> DataFrame:
     """Sales of each store type on each weekday, as a full grid with the weekday's share."""
-    cells = materialize(dated(fact).groupBy("store_type", "weekday_name")
-                        .agg(money_sum("sales").alias("sales")))
+    cells = materialize(sum_dated(fact, ["store_type", "weekday_name"], money_sum("sales").alias("sales")))
     types = cells.select("store_type").distinct()
     grid = types.select("store_type", F.posexplode(F.array(*map(F.lit, WEEKDAY_NAMES)))
                         .alias("offset", "weekday_name"))

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import date_names, parse_dates, with_date_columns
-from tillsight.functions.text import parse_id
-from tillsight.operators.cleaning import FACT_LABELS, fill_unknown, line_measures
+from tillsight.operators.cleaning import FACT_LABELS, fill_unknown, line_measures, normalize_keys
 
 # Largest dimension, in rows, that is shipped whole to every task. Products,
 # stores, regions and calendar days keep a fixed size; customers grow with the
@@ -185,8 +184,7 @@ RETURNS_COLUMNS = [
 
 def return_keys(returns: DataFrame) -> DataFrame:
     """Return rows with their text ids read as integer keys."""
-    return returns.withColumns({"product_id": parse_id("product_id"),
-                                "store_id": parse_id("store_id")})
+    return normalize_keys(returns, ["product_id", "store_id"])
 
 
 def returns_fact(returns: DataFrame, products: DataFrame, stores: DataFrame,

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.measures import count_lines, money_sum
-from tillsight.operators.aggregates import dated
+from tillsight.operators.aggregates import sum_dated
 from tillsight.session import materialize
 
 
 def approx_active_customers_monthly(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct buyers per month, with exact line counts."""
-    return dated(fact).groupBy("year", "month").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("est_customers"),
+    return sum_dated(
+        fact, ["year", "month"], F.approx_count_distinct("customer_id", rsd).cast("double").alias("est_customers"),
         count_lines().alias("lines"))
 
 
@@ -34,11 +34,13 @@ def approx_store_daily_sales_quantiles(fact: DataFrame, accuracy: int = 10_000)
 
 
 def sample_lines(lines: DataFrame, fraction: float = 0.1, seed: int = 20240101) -> DataFrame:
-    """A seeded Bernoulli sample of the raw lines.
+    """Each line of a table read from files with a probability of ``fraction``, decided by its file and row.
 
-    Sampled before any join, it depends on the files alone and only its lines are joined.
+    The sample stays the same however Spark splits the files. Sampled before any join, only its lines are joined.
     """
-    return lines.sample(withReplacement=False, fraction=fraction, seed=seed)
+    cells = 1_000_000
+    draw = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed)), F.lit(cells))
+    return lines.where(draw < int(fraction * cells))
 
 
 def sample_kpi_estimate(sampled: DataFrame, fraction: float = 0.1) -> DataFrame:

@@ -31,7 +31,8 @@ def fact_from(tables: RetailTables, fill_labels: bool = True, tag: bool = False)
 def sampled_fact_of(spark: SparkSession, root: str, fraction: float = 0.1) -> DataFrame:
     """The wide sales fact of a seeded sample of the raw lines."""
     t = read_tables(spark, root, FACT_TABLES)
-    return sales_fact(sample_lines(sales_lines(t), fraction), t.customers, t.products, t.stores, t.regions)
+    sampled = union_extracts(sample_lines(extract, fraction) for extract in t.extracts().values())
+    return sales_fact(sampled, t.customers, t.products, t.stores, t.regions)
 
 
 def sales_fact_of(spark: SparkSession, root: str, fill_labels: bool = True) -> DataFrame:

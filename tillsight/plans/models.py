@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import learning
-from tillsight.plans.fact import fact_by_id, fact_from
-from tillsight.sources.tables import FACT_TABLES, read_tables
+from tillsight.plans.fact import fact_by_id
+from tillsight.sources.tables import read_tables
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
@@ -26,8 +26,8 @@ def daily_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def member_card_propensity(spark: SparkSession, root: str) -> DataFrame:
     """Every customer scored for the card tier their profile and spending suggest."""
-    t = read_tables(spark, root, FACT_TABLES)
-    profiles = learning.customer_profiles(t.customers, fact_from(t))
+    customers = read_tables(spark, root, ("customers",)).customers
+    profiles = learning.customer_profiles(customers, fact_by_id(spark, root))
     return learning.score_member_cards(learning.member_card_model(profiles), profiles)
 
 

@@ -812,3 +812,8 @@ WITH l AS (
 SELECT entry_no, posted_at, transaction_date, store_id, product_id, customer_id, quantity, CAST(sales AS DOUBLE) AS sales,
        CAST(coalesce(sum(sales) OVER (ORDER BY entry_no), 0) AS DOUBLE) AS running_sales
 FROM n"""
+
+TITLED_PRODUCTS = f"""
+SELECT rank AS "Rank", product_name AS "Product Name", product_brand AS "Product Brand", sales AS "Sales", profit AS "Profit",
+       quantity AS "Quantity"
+FROM ({TOP_PRODUCTS})"""

@@ -395,7 +395,7 @@ def returns_by_brand(spark: SparkSession, root: str) -> DataFrame:
     """Units sold and returned per product brand; unmatched products count as 'Unknown'."""
     brand = strip(F.coalesce(F.col("product_brand"), F.lit("Unknown"))).alias("product_brand")
     t = read_tables(spark, root, ("transactions_1997", "transactions_1998", "return_lines", "products"))
-    brands = F.broadcast(t.products.groupBy("product_id").agg(F.min("product_brand").alias("product_brand")))
+    brands = joins.bounded_broadcast(t.products.groupBy("product_id").agg(F.min("product_brand").alias("product_brand")))
     sold = (sales_lines(t).join(brands, "product_id", "left").groupBy(brand)
             .agg(quantity_sum().alias("sold_quantity")))
     returned = (return_keys(t.return_lines).join(brands, "product_id", "left").groupBy(brand)
