@@ -1,6 +1,7 @@
 """Models checked on held-out data against simple baselines."""
 
 import datetime as dt
+import math
 
 from pyspark.sql import functions as F
 
@@ -93,4 +94,4 @@ def test_customers_exported_twice_keep_their_true_number_of_lines(spark, odd_dir
     t = read_tables(spark, odd_dir, ("customers", *EXTRACT_TABLES))
     lines = {r.customer_id: r["count"] for r in sales_lines(t).groupBy("customer_id").count().collect()}
     profiles = learning.customer_profiles(t.customers, fact_by_id(spark, odd_dir)).collect()
-    assert profiles and all((r.lines or 0) == lines.get(r.customer_id, 0) for r in profiles)
+    assert profiles and all(round(math.expm1(r.lines or 0)) == lines.get(r.customer_id, 0) for r in profiles)
