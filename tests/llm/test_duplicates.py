@@ -1,7 +1,10 @@
+import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 import xxhash
 
 from tests.llm.conftest import ODD, made_text
@@ -45,6 +48,44 @@ def test_one_of_each_group_stays(spark, texts):
     assert simhash.drop_near_copies(texts([])).count() == 0
 
 
+def plain_passages(rows, items, size=5, least=0.8):
+    """(doc_id, item_id) -> best similarity over all windows of the item's size, by counting shingles."""
+    runs = lambda t: [tuple(w[k : k + size]) for w in [t.lower().split()] for k in range(max(len(w) - size + 1, min(len(w), 1)))]
+    found = {}
+    for i, text in items:
+        item = Counter(runs(text))
+        for d, doc in enumerate(rows):
+            own, length = runs(doc), item.total()
+            for start in range(max(len(own) - length, 0) + 1):
+                window = Counter(own[start : start + length])
+                like = (window & item).total() / max((window | item).total(), 1)
+                if like >= least:
+                    found[d, i] = max(found.get((d, i), 0), like)
+    return found
+
+
+def test_passages_equal_a_search_of_all_windows(spark, texts):
+    rng, items = random.Random(8), [(k, made_text(k + 10, 40 + 9 * k)) for k in range(6)]
+    rows = []
+    for _, text in items:
+        words = text.split()
+        half = len(words) // 2
+        swapped = " ".join(words[half:] + words[:half])
+        changed = " ".join("new" if rng.random() < 0.02 else w for w in words)
+        rows += [f"{made_text(rng.random(), 30)} {x} {made_text(rng.random(), 9)}" for x in (text, swapped, changed, " ".join(words[:half]))]
+        rows += [" ".join(words[: int(0.9 * len(words))]), f"{text} {text} {swapped}"]
+    want = plain_passages(rows, items)
+    found = contamination.find_contamination(texts(rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in found} == {k: round(v, 9) for k, v in want.items()}
+    assert {(6 * k + 1, k) for k in range(1, 6)} <= set(want)  # swapped halves are among them
+
+
+def test_a_repeated_id_keeps_one_text(spark):
+    base, other = made_text(3, 400), made_text(4, 400)
+    docs = spark.createDataFrame([(1, base), (5, base), (5, other), (6, other + " more")], "doc_id long, text string")
+    assert sorted(r.doc_id for r in simhash.drop_near_copies(docs).collect()) == [1, 5]
+
+
 def test_benchmark_passages_are_found(spark, texts):
     items = [(k, made_text(k + 10, 60)) for k in range(5)] + [(90, None), (91, "")]
     items = spark.createDataFrame(items, "item_id long, text string")
@@ -73,6 +114,8 @@ def test_shards_are_even_and_move_little(spark, texts):
     repeated = spark.createDataFrame([(None,)] * 5 + [(1,)] * 6, "doc_id long")
     assert sharding.assign_shards(repeated, 4).count() == 11
     assert sharding.assign_shards(repeated.limit(0), 4).count() == 0
+    clashing = sharding.assign_shards(texts(["a", "b"], "doc_id long, _first string, cell string, slot int"), 2)
+    assert clashing.columns == ["doc_id", "_first", "cell", "shard", "slot"] and {r.cell for r in clashing.collect()} == {"kept"}
 
 
 def test_fingerprints_of_copies_and_edits(spark, texts):
@@ -87,6 +130,21 @@ def test_fingerprints_of_copies_and_edits(spark, texts):
     assert fingerprints.compare_with_edits(texts([]), lexicon).count() == 0
 
 
+@pytest.mark.parametrize("rows_in_range", [2048, 7])
+def test_next_document_is_found_whatever_the_ids(spark, monkeypatch, rows_in_range):
+    monkeypatch.setattr(fingerprints.range_heads, "__defaults__", (rows_in_range, 100_000))
+    rng = random.Random(7)
+    ids = sorted({rng.choice([rng.getrandbits(63), -rng.getrandbits(40), rng.randrange(500)]) for _ in range(90)})
+    rows = [(k, made_text(k, 12)) for k in ids]
+    lexicon = np.zeros(0, np.uint64)
+    found = fingerprints.compare_with_edits(spark.createDataFrame(rng.sample(rows, len(rows)), "doc_id long, text string"), lexicon)
+    want = {}
+    for (k, text), (_, after) in zip(rows, rows[1:] + rows[:1], strict=True):
+        half = len(text) // 2
+        want[k] = hashlib.sha256((text[: len(text) - half] + after[:half]).encode()).hexdigest()
+    assert {r.doc_id: r.edited_sha256 for r in found.collect()} == want
+
+
 def test_rare_terms_stay_out_beside_common_ones(spark, texts):
     names = [f"w{k}" for k in range(3000)]
     data = np.frombuffer(" ".join(names).encode(), np.uint8)
@@ -126,3 +184,13 @@ def test_similar_license_notices_are_told_apart():
     assert [[x["license"] for x in row] for row in found] == [[name] for name in notices]
     both = licenses.scan_texts(pa.array([f"{notices['GPL-3.0']} {filler} {notices['LGPL-3.0']}"]), groups, 0.8)[0]
     assert [x["license"] for x in both] == ["GPL-3.0", "LGPL-3.0"]
+
+
+def test_a_license_beside_a_similar_one_is_kept():
+    notice, filler = next(t for name, t in licenses.NOTICES if name == "GPL-3.0" and "redistribute" in t), made_text(8, 90)
+    lesser = notice.replace("GNU General", "GNU Lesser General")
+    changed = notice.replace("free software", "the free software")
+    groups = licenses.group_templates(licenses.NOTICES, 5, 0.8, 0.999)
+    alone, both = licenses.scan_texts(pa.array([f"{filler} {changed}", f"{changed} {filler} {lesser} {filler}"]), groups, 0.8)
+    assert [x["license"] for x in alone] == ["GPL-3.0"] and alone[0]["containment"] < 1
+    assert [x["license"] for x in both] == ["GPL-3.0", "LGPL-3.0"]

@@ -110,6 +110,27 @@ def test_toxic_stem_of_rare_forms():
     assert copies == []
 
 
+def test_terms_of_any_script():
+    rng = random.Random(9)
+    automaton = toxicity.build_automaton([chr(0x4E00 + 2 * k) + chr(0x4E01 + 2 * k) for k in range(300)])  # 600 letters
+    assert [found for *_, found in toxicity.find_terms(automaton, [chr(0x4E00 + 400) + chr(0x4E01 + 400)])] == [2 * 200]
+    plain = lambda: ["".join(rng.choices(["ता", "रे", "मि", "सो", "लु"], k=3)) for _ in range(30)]
+    insult = "ग्रोब्नाकि"  # made up; it has marks that combine with letters
+    toxic, clean = ([" ".join([*plain(), *extra, *plain()]) for _ in range(60)] for extra in ([insult], []))
+    scores = toxicity.train_toxicity(toxic + clean, [1] * 60 + [0] * 60).scores([f"{insult} {clean[0]}", clean[1]])
+    assert scores[0] > 0.5 > scores[1]
+
+
+def test_models_without_documents_to_learn_from(spark, texts):
+    none, rows = texts([]).withColumn("lang", F.lit("en")), texts(["some words", None])
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    net = language_id.learn_languages(none)
+    assert [(r.lang_pred, r.score) for r in language_id.identify_languages(rows, net).collect()] == [("und", 0.0)] * 2
+    assert [r.score for r in quality.score_quality(rows, quality.learn_quality(none, labels)).collect()] == [0.5] * 2
+    assert max(r.score for r in toxicity.score_toxicity(rows, toxicity.learn_toxicity(none, labels)).collect()) < 0.01
+    assert language_id.identify_languages(none, net).count() == 0
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_toxic_texts_of_every_language_are_found(spark, size):
     folder = f"{os.environ['TEST_DATA_DIR']}/{size}"

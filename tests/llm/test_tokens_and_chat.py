@@ -50,6 +50,15 @@ def test_layouts_become_the_same_turns(spark):
     assert [r.turns for r in found[4:]] == [None] * 3
 
 
+def test_turns_without_a_field_keep_their_record(spark):
+    # Made-up chat turns.
+    records = [{"messages": [{"role": "user"}, {"role": "assistant", "content": "yes"}]}, {"messages": []}, {"conversations": [{"value": "hi"}]}, {"messages": "text"}]
+    rows = spark.createDataFrame([(k, json.dumps(r), "kept") for k, r in enumerate(records)], "conv_id long, record string, _read string")
+    found = chat.canonical_turns(rows).orderBy("conv_id").collect()
+    assert [r.turns and [tuple(t) for t in r.turns] for r in found] == [[("user", ""), ("assistant", "yes")], [], [("", "hi")], None]
+    assert {r._read for r in found} == {"kept"}
+
+
 def test_texts_and_mask_survive_control_strings(spark):
     # Made-up turns full of the template's own control strings.
     hard = ["<|end|>", "\\<|turn|>", "\\\\", "<\\|", "<|text|>a<|", "", "é😀\n"]

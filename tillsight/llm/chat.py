@@ -11,6 +11,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.llm.samples import unused
+
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 #: What other layouts call the canonical roles.
 ROLES = {"human": "user", "gpt": "assistant"}
@@ -27,8 +29,12 @@ class Layout:
     fields: dict[str, str] = field(default_factory=dict)
 
     @property
-    def paths(self) -> list[str]:
-        return sorted([f"{self.turns}[].{self.role}", f"{self.turns}[].{self.text}"] if self.turns else self.fields.values())
+    def path_sets(self) -> list[list[str]]:
+        """The sets of field paths that tell the layout. The first turn of a list may lack a field, or there may be none."""
+        if not self.turns:
+            return [sorted(self.fields.values())]
+        inner = [f"{self.turns}[].{self.role}", f"{self.turns}[].{self.text}"]
+        return [sorted([self.turns, *own]) for own in ([], inner[:1], inner[1:], inner)]
 
 
 LAYOUTS = [
@@ -48,7 +54,7 @@ def schema_fingerprint(record: Column, layouts: list[Layout] = LAYOUTS) -> Colum
     nested = [prefixed(name) for name in lists]
     none = F.array().cast("array<string>")
     paths = F.concat(*[F.coalesce(keys, none) for keys in [F.json_object_keys(record), *nested]])
-    known = F.array(*[F.lit(p) for p in sorted({p for x in layouts for p in x.paths})])
+    known = F.array(*[F.lit(p) for p in sorted({p for x in layouts for paths in x.path_sets for p in paths})])
     return F.xxhash64(F.array_join(F.array_sort(F.array_intersect(paths, known)), "\n"))
 
 
@@ -64,21 +70,22 @@ def mapped_turns(read: Column, layout: Layout) -> Column:
 def canonical_turns(records: DataFrame, layouts: list[Layout] = LAYOUTS) -> DataFrame:
     """Add `layout` and `turns`, a list of (role, text), read from the JSON column `record`.
 
-    A missing or NULL text is empty, and so is a missing role. A record of no known layout, or that is
-    no JSON object, has NULL in both columns. Columns of these names are replaced.
+    A missing or NULL text is empty, and so is a missing role; an empty list gives no turns. A record of no
+    known layout, or that is no JSON object, has NULL in both columns. Columns of these names are replaced.
     """
     spark = records.sparkSession
     lists = [f"{x.turns} array<struct<{x.role}: string, {x.text}: string>>" for x in layouts if x.turns]
     plain = [f"{name} string" for name in sorted({f for x in layouts for f in x.fields.values()})]
-    prints = spark.range(1).select(*[F.xxhash64(F.lit("\n".join(x.paths))) for x in layouts]).first()
-    rows = records.withColumn("_print", schema_fingerprint(F.col("record"), layouts))
-    rows = rows.withColumn("_read", F.from_json("record", ", ".join([*lists, *plain])))
+    prints = spark.range(1).select(*[F.array(*[F.xxhash64(F.lit("\n".join(p))) for p in x.path_sets]) for x in layouts]).first()
+    code, read = unused(records, "_print"), unused(records, "_read")
+    rows = records.withColumn(code, schema_fingerprint(F.col("record"), layouts))
+    rows = rows.withColumn(read, F.from_json("record", ", ".join([*lists, *plain])))
     layout, turns = F.lit(None).cast("string"), F.lit(None).cast("array<struct<role: string, text: string>>")
-    for x, code in zip(layouts, prints, strict=True):
-        own = mapped_turns(F.col("_read"), x)
-        layout = F.when(F.col("_print") == code, x.name).otherwise(layout)
-        turns = F.when(F.col("_print") == code, own).otherwise(turns)
-    return rows.withColumns({"layout": layout, "turns": turns}).drop("_print", "_read")
+    for x, codes in zip(layouts, prints, strict=True):
+        fits = F.col(code).isin(codes) & (F.col(f"{read}.{x.turns}").isNotNull() if x.turns else F.lit(True))
+        layout = F.when(fits, x.name).otherwise(layout)
+        turns = F.when(fits, mapped_turns(F.col(read), x)).otherwise(turns)
+    return rows.withColumns({"layout": layout, "turns": turns}).drop(code, read)
 
 
 def escape(text: Column) -> Column:

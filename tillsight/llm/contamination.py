@@ -78,19 +78,35 @@ def benchmark_items(benchmark: DataFrame, size: int) -> DataFrame:
     return items.select("item_id", F.col("_shingles").alias("item"), simhash_of(F.col("_shingles")).alias("item_hash"))
 
 
-def item_windows(docs: DataFrame, items: DataFrame, size: int, most: int) -> DataFrame:
-    """Windows of the documents that have an item's size and share a shingle with it in the same place.
+def item_windows(docs: DataFrame, items: DataFrame, size: int, least: float, most: int) -> DataFrame:
+    """Every window of an item's size that can reach the similarity `least`, in whatever order its shingles stand.
 
-    No other window can be similar to an item, so only these need a fingerprint. Returns `doc_id`,
-    `start` and the window's shingles as `window`.
+    Such a window shares at least the fraction 2 * least / (1 + least) of its shingles with an item of its
+    size. Windows that hold fewer shingles of all these items together are passed over, as no item can be
+    similar to them. A text shorter than the item is one window. Returns `doc_id`, `start`, `length` (the
+    item's) and the window's shingles as `window`.
     """
-    seeds = items.select(F.size("item").alias("length"), F.posexplode_outer("item").alias("offset", "shingle")).distinct()
-    places = docs.select("doc_id", F.size("_shingles").alias("count"), F.posexplode_outer("_shingles").alias("at", "shingle"))
-    found = places.join(sized(seeds, most), "shingle")
-    start = F.greatest(F.least(F.col("at") - F.col("offset"), F.col("count") - F.col("length")), F.lit(0))
-    found = materialize(found.groupBy("doc_id").agg(F.collect_set(F.struct(start.alias("start"), "length")).alias("_places")))
-    own = docs.join(sized(found, most), "doc_id").select("doc_id", "_shingles", F.explode_outer("_places").alias("p"))
-    return own.select("doc_id", "p.start", "p.length", F.slice("_shingles", F.col("p.start") + 1, F.col("p.length")).alias("window"))
+    key = ["doc_id", "_text"]  # a repeated doc_id may have several texts
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("_text"))
+    known = items.select(F.size("item").alias("length"), F.explode_outer("item").alias("shingle")).distinct()
+    shingles = with_shingles(docs, size).select(*key, F.size("_shingles").alias("count"), F.posexplode_outer("_shingles").alias("at", "shingle"))
+    hits = shingles.join(sized(known, most), "shingle").groupBy(*key, "count", "length").agg(F.array_sort(F.collect_list("at")).alias("hits"))
+
+    length, last = F.col("length"), F.greatest(F.col("count") - F.col("length"), F.lit(0))
+    fewest = F.ceil(least * (length + F.least("count", "length")) / (1 + least) - 1e-9).cast("int")
+    hits = hits.withColumns({"fewest": fewest, "last": last}).where(F.size("hits") >= F.col("fewest"))
+    # Windows that hold the hits k to k + fewest - 1 begin between these two places.
+    begin = lambda k: F.greatest(F.get("hits", k + F.col("fewest") - 1) - length + 1, F.lit(0))
+    end = lambda k: F.least(F.get("hits", k), "last")
+    none = F.array().cast("array<int>")
+    starts = F.flatten(F.transform(F.sequence(F.lit(0), F.size("hits") - F.col("fewest")),
+                                   lambda k: F.when(begin(k) <= end(k), F.sequence(begin(k), end(k))).otherwise(none)))
+    places = materialize(hits.select(*key, F.struct("length", F.array_distinct(starts).alias("starts")).alias("own"))
+                         .where(F.size("own.starts") > 0).groupBy(*key).agg(F.collect_list("own").alias("places")))
+    own = with_shingles(docs.dropDuplicates(key).join(sized(places, most), key), size)
+    own = own.select("doc_id", "_shingles", F.explode_outer("places").alias("p"))
+    own = own.select("doc_id", "_shingles", "p.length", F.explode_outer("p.starts").alias("start"))
+    return own.select("doc_id", "start", "length", F.slice("_shingles", F.col("start") + 1, F.col("length")).alias("window"))
 
 
 def find_contamination(
@@ -99,12 +115,12 @@ def find_contamination(
     """Documents that hold a passage of a benchmark item, with the place of the most similar window.
 
     Returns `doc_id`, `item_id`, `first_word` and `similarity`, a row per document and item. Texts are
-    compared by words in lower case. NULL and empty texts hold nothing, an item of fewer than `size`
-    words is found only in a text of just those words, and documents without a doc_id are left out.
+    compared by words in lower case; parts of an item may have changed places. NULL and empty texts hold
+    nothing, an item of fewer than `size` words is found only in a text of just those words, and documents
+    without a doc_id are left out. Without documents or items there are no rows.
     """
     items = materialize(benchmark_items(benchmark, size))
-    shingled = with_shingles(docs.select("doc_id", "text").where("doc_id is not null"), size)
-    windows = item_windows(shingled, items, size, most_broadcast)
+    windows = item_windows(docs.select("doc_id", "text").where("doc_id is not null"), items, size, least, most_broadcast)
     windows = windows.withColumn("hash", simhash_of(F.col("window")))
     changes = [0, *(sum(1 << b for b in c) for n in range(1, BLOCK_CHANGES + 1) for c in combinations(range(8), n))]
     index = items.select("*", F.size("item").alias("length"), F.explode_outer(blocks_of(F.col("item_hash"))).alias("b"))
@@ -113,7 +129,7 @@ def find_contamination(
     probes = windows.withColumn("b", F.explode_outer(blocks_of(F.col("hash")))).select("*", "b.*").drop("b")
     within = F.bit_count(F.col("hash").bitwiseXOR(F.col("item_hash"))) <= RADIUS
     pairs = probes.join(sized(index, most_broadcast), ["length", "block", "value"]).where(within)
-    pairs = pairs.dropDuplicates(["doc_id", "start", "item_id"])
+    pairs = pairs.dropDuplicates(["doc_id", "start", "window", "item_id"])
     scored = pairs.withColumn("similarity", weighted_similarity(F.col("window"), F.col("item"))).where(F.col("similarity") >= least)
     best = F.max(F.struct("similarity", -F.col("start"))).alias("best")
     found = scored.groupBy("doc_id", "item_id").agg(best)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm.text_arrays import WORDY, find_words, mix, pieces, word_hashes
@@ -26,8 +26,8 @@ SUBSETS = 16
 DENSITIES = (0, 2, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13)
 #: Terms found in a smaller or larger share of the documents are left out.
 BAND = (0.0005, 0.2)
-#: Ids of neighbouring documents that are compared in one group.
-GROUP_IDS = 256
+#: Documents in a range of neighbouring ids.
+RANGE_ROWS = 2048
 
 
 def distinct_terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,39 +158,41 @@ def fingerprint_documents(docs: DataFrame, lexicon: np.ndarray) -> DataFrame:
     return docs.withColumn("fingerprint", fingerprint("text"))
 
 
-def beside_next(docs: DataFrame, most_heads: int = 1_000_000) -> DataFrame:
-    """Group documents of neighbouring ids, and end each group with the first document of the next.
+def sorted_id() -> Column:
+    """What documents are sorted by; those without an id come first."""
+    return F.coalesce(F.col("doc_id"), F.lit(-(1 << 63)))
 
-    Adds `_group` and `_guest`, true for that last one. The group that has the highest ids gets the
-    first document of all. Only ids are gathered to find the guests; each text is moved once.
-    Documents without an id come first.
+
+def range_heads(docs: DataFrame, rows: int = RANGE_ROWS, most: int = 100_000) -> np.ndarray:
+    """The smallest id of each range, for ranges of about `rows` documents however the ids are spaced.
+
+    Only ids are sorted into ranges. Larger collections have larger ranges, not more than `most`.
+    """
+    ids = docs.select(sorted_id().alias("_id"))
+    parts = min(max(1, -(-docs.count() // rows)), most)
+    heads = ids.repartitionByRange(parts, "_id").groupBy(F.spark_partition_id()).agg(F.min("_id")).collect()
+    return np.sort(np.array([r[1] for r in heads], np.int64))
+
+
+def beside_next(docs: DataFrame) -> DataFrame:
+    """Sort documents into ranges of ids, and end each range with the first document of the next.
+
+    Adds `_range` and `_guest`, true for that last one. The highest range gets the first document of all.
+    Each text is moved once. Documents without an id come first; those of equal id go by text.
     """
-    docs = docs.withColumn("_group", F.coalesce(F.floor(F.col("doc_id") / GROUP_IDS), F.lit(-(1 << 62))))
-    heads = docs.groupBy("_group").agg(F.min("doc_id").alias("_head"))
-    heads = heads.withColumn("_span", F.floor(F.col("_group") / 4096))
-    spans = heads.groupBy("_span").agg(F.max("_group").alias("_last"))
-    spans = spans.select(
-        "_span",
-        F.coalesce(
-            F.lag("_last").over(Window.orderBy("_span")),
-            F.max("_last").over(Window.orderBy("_span").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        ).alias("_before"),
-    )
-    earlier = F.lag("_group").over(Window.partitionBy("_span").orderBy("_group"))
-    heads = heads.withColumn("_earlier", earlier).join(spans, "_span")
-    heads = heads.select("_head", F.coalesce("_earlier", "_before").alias("_host"))
-    if heads.count() <= most_heads:
-        heads = F.broadcast(heads)
-    places = F.filter(
-        F.array(
-            F.struct(F.col("_group"), F.lit(False).alias("_guest")),
-            F.struct(F.col("_host").alias("_group"), F.lit(True).alias("_guest")),
-        ),
-        lambda x: x["_group"].isNotNull(),
-    )
-    docs = docs.join(heads, F.col("doc_id").eqNullSafe(F.col("_head")), "left").withColumn("_at", F.explode(places))
-    docs = docs.select("doc_id", "text", "_at.*")
-    return docs.repartition("_group").sortWithinPartitions("_group", "_guest", "doc_id")
+    heads = range_heads(docs)
+
+    @F.arrow_udf("array<struct<_range: int, _guest: boolean>>")
+    def places(ids: pa.Array) -> pa.Array:
+        ids = np.asarray(ids)
+        own = np.searchsorted(heads, ids, "right") - 1
+        return pa.array(
+            [[{"_range": k, "_guest": False}, *([{"_range": (k - 1) % len(heads), "_guest": True}] if head else [])]
+             for k, head in zip(own.tolist(), (heads[own] == ids).tolist(), strict=True)],
+            pa.list_(pa.struct([("_range", pa.int32()), ("_guest", pa.bool_())])))
+
+    docs = docs.withColumn("_at", F.explode(places(sorted_id()))).select("doc_id", "text", "_at.*")
+    return docs.repartition("_range").sortWithinPartitions("_range", "_guest", "doc_id", "text")
 
 
 COMPARED = (
@@ -203,7 +205,8 @@ def compare_with_edits(docs: DataFrame, lexicon: np.ndarray) -> DataFrame:
     """Fingerprint every text next to an edited copy, whose second half the next document's beginning replaces.
 
     Returns `doc_id`, `n_chars`, both fingerprints, the SHA-256 of the edited text and the likeness of
-    the text's fingerprint to the edited text's and to the next document's. NULL counts as empty.
+    the text's fingerprint to the edited text's and to the next document's. NULL counts as empty. Of
+    documents with the same id, the one whose text sorts next is the next. An empty table stays empty.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm.samples import held_out, spread_sample, window_of
+from tillsight.llm.samples import held_out, spread_sample, unused, window_of
 from tillsight.llm.text_arrays import pieces
 
 SPAN = 64
@@ -184,13 +184,12 @@ def learn_languages(docs: DataFrame, per_language: int = 400, width: int = 600)
     """Fit a network to `text` and `lang`.
 
     It learns from about `per_language` texts of each language, a stretch of `width` characters of each.
+    Without documents that have a doc_id and a lang it knows no language, and every text is `und`.
     """
     texts = window_of(F.coalesce("text", F.lit("")), F.col("doc_id"), width)
     rows = spread_sample(docs.select("doc_id", "lang", "text"), "lang", per_language)
     rows = sorted(rows.select("doc_id", "lang", texts.alias("text")).collect(), key=lambda r: (r.doc_id, r.text))
-    if not rows:
-        raise ValueError("no document has both a doc_id and a lang to learn from")
-    return train_network([r.text for r in rows], [r.lang for r in rows])
+    return train_network([r.text for r in rows] or [""], [r.lang for r in rows] or [UNKNOWN])
 
 
 def identify_languages(docs: DataFrame, net: ByteNetwork) -> DataFrame:
@@ -211,14 +210,15 @@ def identify_languages(docs: DataFrame, net: ByteNetwork) -> DataFrame:
                 ["lang_pred", "score"],
             )
 
-    has_letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    found = docs.withColumn("_found", label("text"))
+    known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)) & F.lit(net.languages != [UNKNOWN])
+    own = unused(docs, "_found")
+    found = docs.withColumn(own, label("text"))
     return found.withColumns(
         {
-            "lang_pred": F.when(has_letters, F.col("_found.lang_pred")).otherwise(UNKNOWN),
-            "score": F.when(has_letters, F.col("_found.score")).otherwise(0.0),
+            "lang_pred": F.when(known, F.col(f"{own}.lang_pred")).otherwise(UNKNOWN),
+            "score": F.when(known, F.col(f"{own}.score")).otherwise(0.0),
         }
-    ).drop("_found")
+    ).drop(own)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

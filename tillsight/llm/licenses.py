@@ -164,7 +164,7 @@ def window_candidates(
 
 def scan_texts(texts: pa.Array, groups: list[TemplateGroup], least: float) -> list[list[dict]]:
     """For each text, the best window of every license with at least the share `least` of a notice's shingles."""
-    best: list[dict[str, dict]] = [{} for _ in range(len(texts))]
+    found: list[dict[tuple[str, int], dict]] = [{} for _ in range(len(texts))]
     for size in sorted({g.size for g in groups}):
         passed, alike = 0, [g for g in groups if g.size == size]
         for shingles, first in text_shingles(texts, size):
@@ -173,25 +173,36 @@ def scan_texts(texts: pa.Array, groups: list[TemplateGroup], least: float) -> li
                     template = group.templates[t]
                     window = shingles[start : min(start + 2 * group.block, first[text + 1])]
                     share = float(np.isin(template.shingles, window).mean())
-                    held = best[passed + text].get(template.license)
-                    if share >= least and (held is None or share > held["containment"]):
+                    if share >= least:
                         at = int(start - first[text] + np.flatnonzero(np.isin(window, template.shingles))[0])
-                        best[passed + text][template.license] = {
-                            "license": template.license, "containment": share, "first_word": at, "words": template.words
-                        }
+                        new = {"license": template.license, "containment": share, "first_word": at, "words": template.words}
+                        held = found[passed + text].setdefault((template.license, at), new)
+                        held.update(max(held, new, key=lambda x: (x["containment"], x["words"])))
             passed += len(first) - 1
-    return [without_lookalikes(b) for b in best]
-
-
-def without_lookalikes(best: dict[str, dict]) -> list[dict]:
-    """Of notices that claim the same words, such as those of the GPL and the LGPL, keep the one that fits most words."""
-    kept: list[dict] = []
-    for new in sorted(best.values(), key=lambda x: (-x["containment"] * x["words"], x["license"])):
-        a, b = new["first_word"], new["first_word"] + new["words"]
-        shared = (min(b, k["first_word"] + k["words"]) - max(a, k["first_word"]) for k in kept)
-        if all(s <= new["words"] / 2 for s in shared):
-            kept.append(new)
-    return sorted(kept, key=lambda x: x["license"])
+    return [best_of_each(without_lookalikes(list(f.values()))) for f in found]
+
+
+def without_lookalikes(notices: list[dict]) -> list[dict]:
+    """Of notices that claim the same words, such as those of the GPL and the LGPL, keep the one that fits most words.
+
+    Notices elsewhere in the text, of the same licenses too, stay.
+    """
+    reach = max((n["words"] for n in notices), default=1)
+    kept: dict[int, list[dict]] = {}  # by stretch of the text, so that each is compared with its surroundings only
+    for new in sorted(notices, key=lambda x: (-x["containment"] * x["words"], x["license"], x["first_word"])):
+        a, b, at = new["first_word"], new["first_word"] + new["words"], new["first_word"] // reach
+        around = (k for stretch in (at - 1, at, at + 1) for k in kept.get(stretch, []))
+        if all(min(b, k["first_word"] + k["words"]) - max(a, k["first_word"]) <= new["words"] / 2 for k in around):
+            kept.setdefault(at, []).append(new)
+    return [n for stretch in kept.values() for n in stretch]
+
+
+def best_of_each(notices: list[dict]) -> list[dict]:
+    """The best-fitting notice of each license, the first of equals."""
+    best: dict[str, dict] = {}
+    for new in sorted(notices, key=lambda x: (x["license"], -x["containment"], x["first_word"])):
+        best.setdefault(new["license"], new)
+    return list(best.values())
 
 
 def find_licenses(

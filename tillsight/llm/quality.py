@@ -72,8 +72,12 @@ class SubwordModel:
         return (self.embeddings @ (self.output[:, 1] - self.output[:, 0])).astype(np.float32)
 
 
-def train_model(texts: list[str], labels: list[int], size: int = 8, passes: int = 6, batch: int = 32, seed: int = 5) -> SubwordModel:
-    """Fit embeddings and softmax layer by stochastic gradient descent."""
+def train_model(texts: list[str], labels: list[int], size: int = 8, passes: int = 6, batch: int = 32, seed: int = 5,
+                least_steps: int = 450) -> SubwordModel:
+    """Fit embeddings and softmax layer by stochastic gradient descent.
+
+    Few texts are read more often than `passes` times, as the embeddings need some `least_steps` to settle.
+    """
     rng = np.random.default_rng(seed)
     model = SubwordModel(
         ((rng.random((1 << BUCKET_BITS, size)) - 0.5) / size).astype(np.float32),
@@ -86,7 +90,9 @@ def train_model(texts: list[str], labels: list[int], size: int = 8, passes: int
         found = np.concatenate([b for b, _ in features(data, np.array([0, len(data)]))])
         rows.append(np.unique(found, return_counts=True))
     target = np.eye(2, dtype=np.float32)[np.asarray(labels, int)]
-    steps = passes * -(-len(rows) // batch)
+    batches = -(-len(rows) // batch)
+    passes = max(passes, -(-least_steps // batches))
+    steps = passes * batches
     step = 0
     for _ in range(passes):
         order = rng.permutation(len(rows))
@@ -114,10 +120,11 @@ def learn_quality(docs: DataFrame, labels: DataFrame, per_class: int = 1200, wid
     """Fit a model to the documents that `labels.quality` marks.
 
     It learns from about `per_class` texts of each label, a stretch of `width` characters of each.
+    Without labelled documents every text gets the score 0.5.
     """
     rows = labelled_texts(docs, labels, "quality", per_class, width)
     if not rows:
-        raise ValueError("no document has a quality label to learn from")
+        return SubwordModel(np.zeros((1 << BUCKET_BITS, 1), np.float32), np.zeros((1, 2), np.float32), np.zeros(2, np.float32))
     return train_model([t for t, _ in rows], [y for _, y in rows])
 
 

@@ -13,6 +13,14 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
+def unused(rows: DataFrame, name: str) -> str:
+    """A column name like `name` that the table doesn't have."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def spread_sample(rows: DataFrame, label: str, per_class: int, key: str = "doc_id") -> DataFrame:
     """About `per_class` rows of each label, picked by a hash of the key; all rows of a rarer label.
 

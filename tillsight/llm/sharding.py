@@ -57,17 +57,15 @@ def assign_shards(rows: DataFrame, shards: int = 8, key: str = "doc_id", virtual
     any other, and equal keys take neighbouring places. Columns of these names are replaced.
     """
     spark = rows.sparkSession
-    hashed = rows.drop("shard", "slot").withColumn("_at", F.xxhash64(key))
-    hashed = hashed.withColumn("_cell", F.shiftrightunsigned("_at", 64 - CELL_BITS).cast("int"))
-    sizes = dict(hashed.groupBy("_cell").count().collect())  # a row per cell at most
+    own = F.struct(*[F.col(f"`{c}`") for c in rows.columns if c.lower() not in ("shard", "slot")]).alias("row")
+    hashed = rows.select(own, F.col(key).alias("key"), F.xxhash64(key).alias("at"))
+    hashed = hashed.withColumn("cell", F.shiftrightunsigned("at", 64 - CELL_BITS).cast("int"))
+    sizes = dict(hashed.groupBy("cell").count().collect())  # a row per cell at most
     plan = plan_cells(cell_owners(shards, virtual_nodes), sizes, shards)
-    schema = "_cell int, _first long, _last long, shard int, _slot long"
-    stretches = F.broadcast(spark.createDataFrame(plan, schema))  # a row per cell, and few more
-    place = F.row_number().over(Window.partitionBy("_cell").orderBy("_at", key)).cast("long")
-    placed = hashed.withColumn("_place", place).join(stretches, "_cell")
-    placed = placed.where(F.col("_place").between(F.col("_first"), F.col("_last")))
-    placed = placed.withColumn("slot", F.col("_slot") + F.col("_place") - F.col("_first"))
-    return placed.drop("_at", "_cell", "_place", "_first", "_last", "_slot")
+    stretches = F.broadcast(spark.createDataFrame(plan, "cell int, first long, last long, shard int, start long"))  # a row per cell, and few more
+    place = F.row_number().over(Window.partitionBy("cell").orderBy("at", "key")).cast("long")
+    placed = hashed.withColumn("place", place).join(stretches, "cell").where(F.col("place").between(F.col("first"), F.col("last")))
+    return placed.select("row.*", "shard", (F.col("start") + F.col("place") - F.col("first")).alias("slot"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

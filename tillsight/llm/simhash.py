@@ -211,14 +211,16 @@ def group_near_copies(docs: DataFrame, size: int = 3, distance: int = 2) -> Data
 def drop_near_copies(docs: DataFrame, size: int = 3, distance: int = 2, most_ids: int = 5_000_000) -> DataFrame:
     """Keep one document of each group of near copies, that with the smallest doc_id.
 
-    Documents without a doc_id are kept. Of rows that repeat a doc_id one stays.
+    Documents without a doc_id are kept. Of rows that repeat a doc_id one stays, unless all their texts are
+    copies of documents with smaller ids.
     """
-    groups = materialize(group_near_copies(docs, size, distance).select("doc_id", "component_id"))
-    spare = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    groups = materialize(group_near_copies(docs, size, distance).groupBy("doc_id").agg(
+        F.bool_or(F.col("component_id") == F.col("doc_id")).alias("first"), F.count("*").alias("rows")))
+    spare = groups.where("not first").select("doc_id")
     if spare.count() <= most_ids:
         spare = F.broadcast(spare)
     kept = docs.join(spare, "doc_id", "left_anti")
-    if groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").isEmpty():
+    if groups.where("doc_id is not null and rows > 1").isEmpty():
         return kept
     return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
 

@@ -32,13 +32,13 @@ WINDOW = 60
 QUOTED_WEIGHT = 0.15
 QUOTE_MARKS = re.compile("[\"“”„«»]")
 REPORTING = re.compile(r"\b(quot(e|es|ed|ing)|said|says|wrote|writes|called|the (word|term)s?)\b", re.I)
-WORD = re.compile(r"[^\W_]+")
-
 #: Letters and digits of code points; above ASCII all but Latin signs and general punctuation.
 LETTERS = np.ones(0x110000, bool)
 LETTERS[:0xC0] = False
 LETTERS[0x2000:0x2070] = LETTERS[0x3000:0x3003] = LETTERS[[0xD7, 0xF7]] = False
 LETTERS[[*b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", 0xAA, 0xB5, 0xBA]] = True
+#: Runs of them, marks that combine with a letter included.
+WORD = re.compile("[0-9A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u1fff\u2070-\u2fff\u3003-\U0010ffff]+")
 
 
 @dataclass
@@ -117,7 +117,7 @@ def build_automaton(terms: list[str]) -> TermAutomaton:
 
 def find_terms(automaton: TermAutomaton, texts: list[str]) -> Iterator[tuple[int, int, int, int]]:
     """Yield (text number, start, end, 2 x term + edits) of every hit."""
-    classes = np.zeros(0x110000, np.uint8)
+    classes = np.zeros(0x110000, np.uint16 if len(automaton.letters) < 1 << 16 else np.int32)
     for letter, number in automaton.letters.items():
         classes[ord(letter)] = number
         if len(letter.upper()) == 1:
@@ -272,10 +272,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2000, wi
     """Fit a model to the documents that `labels.toxic` marks.
 
     It learns from about `per_class` texts of each label, a stretch of `width` characters of each.
+    Without labelled documents it knows no terms, and no text counts as toxic.
     """
     rows = labelled_texts(docs, labels, "toxic", per_class, width)
     if not rows:
-        raise ValueError("no document has a toxicity label to learn from")
+        return ToxicityModel(build_automaton([]), np.zeros(0), 1.0, -30.0)
     return train_toxicity([t for t, _ in rows], [y for _, y in rows])
 
 
