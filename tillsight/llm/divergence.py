@@ -57,21 +57,30 @@ def count_terms(docs: DataFrame) -> DataFrame:
 
     plain = docs.select(*[F.coalesce(c, F.lit("")).cast("binary").alias(c) for c in (*GROUP, "text")])
     counted = plain.mapInArrow(count, "lang binary, source binary, term binary, n long, docs long")
-    names = [F.col(c).cast("string").alias(c) for c in (*GROUP, "term")]
-    return counted.select(*names, "n", "docs").groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    return counted.select(*[F.col(c).cast("string").alias(c) for c in (*GROUP, "term")], "n", "docs")
 
 
 def common_terms(counts: DataFrame, least_docs: int) -> DataFrame:
-    """Terms in at least `least_docs` documents of a language, numbered within slices of the vocabulary.
+    """Counts of the terms in at least `least_docs` documents of their language, and the rows of the empty term.
 
-    `id` counts from 0 in each `slice`, which holds about SLICE_TERMS terms however many there are.
+    `all` is the term's count in the language and `first` marks one of its rows. The counts are dealt by
+    term once, and summed by source and by language there.
+    """
+    dealt = counts.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    term = Window.partitionBy("lang", "term")
+    spread = dealt.withColumns({"docs": F.sum("docs").over(term), "all": F.sum("n").over(term),
+                                "first": F.row_number().over(term.orderBy("source")) == 1})
+    return spread.where((F.col("docs") >= least_docs) | (F.col("term") == "")).drop("docs")
+
+
+def number_terms(common: DataFrame, langs: DataFrame) -> DataFrame:
+    """Number the terms of each language from 0 within each `slice` of the vocabulary.
+
+    A slice holds about SLICE_TERMS terms, however many there are.
     """
-    terms = counts.where("term <> ''").groupBy("lang", "term").agg(F.sum("n").alias("all"), F.sum("docs").alias("docs"))
-    terms = materialize(terms.where(F.col("docs") >= least_docs).drop("docs"))
-    sizes = terms.groupBy("lang").agg(F.count("*").alias("terms"))
     cut = F.pmod(F.xxhash64("term"), F.ceil(F.col("terms") / SLICE_TERMS)).cast("int")
-    place = F.row_number().over(Window.partitionBy("lang", "slice").orderBy("term")) - 1
-    return terms.join(sizes, "lang").withColumn("slice", cut).withColumn("id", place)
+    place = F.dense_rank().over(Window.partitionBy("lang", "slice").orderBy("term")) - 1
+    return common.join(langs.select("lang", "terms"), "lang").withColumn("slice", cut).withColumn("id", place)
 
 
 def price(times: Column, total: Column) -> Column:
@@ -126,14 +135,15 @@ def difference(a: tuple[np.ndarray, np.ndarray, int], b: tuple[np.ndarray, np.nd
         + np.abs(others[only_many] - none_few).sum() + absent * abs(none_few - none_many))
 
 
-def pair_values(groups: DataFrame, counted: DataFrame, terms: DataFrame) -> DataFrame:
+def pair_values(groups: DataFrame, numbered: DataFrame) -> DataFrame:
     """`lang`, `source`, `item` (another source of the language) and `value`, both ways.
 
     Each pair of groups is one task for each slice of the vocabulary, so no task holds more than two
     lists of about SLICE_TERMS terms.
     """
-    lists = counted.groupBy(*GROUP, "slice").agg(F.array_sort(F.collect_list(F.struct("id", "n"))).alias("own"))
-    sides = groups.join(terms.groupBy("lang", "slice").agg(F.count("*").alias("width")), "lang").join(lists, [*GROUP, "slice"], "left")
+    lists = materialize(numbered.groupBy(*GROUP, "slice").agg(F.array_sort(F.collect_list(F.struct("id", "n"))).alias("own")))
+    widths = lists.groupBy("lang", "slice").agg((F.max(F.element_at("own", -1)["id"]) + 1).alias("width"))
+    sides = groups.join(widths, "lang").join(lists, [*GROUP, "slice"], "left")
     sides = materialize(sides.select(*GROUP, "slice", "width", "total", F.col("own.id").alias("ids"), F.col("own.n").alias("times")))
     others = groups.select("lang", F.col("source").alias("item"))
     paired = sides.join(others, "lang")
@@ -143,7 +153,7 @@ def pair_values(groups: DataFrame, counted: DataFrame, terms: DataFrame) -> Data
     right = paired.where("source > item").select(F.col("item").alias("a"), F.col("source").alias("b"), *values)
 
     def compare(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
-        side = lambda t: (*(np.array(t[c][0].as_py() or [], np.int64) for c in ("ids", "times")), t["total"][0].as_py())
+        side = lambda t: (*(np.asarray(t[c].combine_chunks().flatten()) for c in ("ids", "times")), t["total"][0].as_py())
         value = difference(side(left), side(right), left["width"][0].as_py())
         return pa.table({"lang": [key[0].as_py()], "a": [key[2].as_py()], "b": [key[3].as_py()], "value": [value]})
 
@@ -162,22 +172,20 @@ def source_divergence(docs: DataFrame, least_docs: int = 30, most_terms: int = 5
     that are dearer in the source than in its language, with the difference. `rank` counts from the
     largest value of a source and part; equal values go by the item's bytes. No documents give no rows.
     """
-    counts = materialize(count_terms(docs))
-    terms = materialize(common_terms(counts, least_docs))
-    counted = counts.join(terms, ["lang", "term"]).select(*GROUP, "term", "slice", "id", "n", "all")
-    sums = counted.groupBy(*GROUP).agg(F.sum("n").alias("words"))
-    langs = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("all").alias("words"))
-    langs = langs.select("lang", "terms", (F.col("words") + SMOOTHING * F.col("terms")).alias("lang_total"))
-    groups = counts.where("term = ''").select(*GROUP).join(sums, GROUP, "left").join(langs, "lang", "left")
-    total = F.coalesce("words", F.lit(0)) + SMOOTHING * F.coalesce("terms", F.lit(0))
-    groups = materialize(groups.select(*GROUP, total.alias("total"), "lang_total"))
+    found = materialize(common_terms(count_terms(docs), least_docs))
+    common = found.where("term <> ''")
+    langs = common.where("first").groupBy("lang").agg(F.count("*").alias("terms"), F.sum("all").alias("words"))
+    langs = materialize(langs.select("lang", "terms", (F.col("words") + SMOOTHING * F.col("terms")).alias("lang_total")))
+    words = found.groupBy(*GROUP).agg(F.sum("n").alias("words")).join(langs, "lang", "left")
+    total = F.col("words") + SMOOTHING * F.coalesce("terms", F.lit(0))
+    groups = materialize(words.select(*GROUP, total.alias("total"), "lang_total"))
 
     pairs = groups.select(*GROUP).join(groups.select("lang", F.col("source").alias("item")), "lang").where("source <> item")
-    values = pair_values(groups.select(*GROUP, "total"), counted, terms)
+    values = pair_values(groups.select(*GROUP, "total"), number_terms(common, langs))
     pairs = pairs.join(values, [*GROUP, "item"], "left").select(
         *GROUP, F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).cast("long").alias("value"))
     dearer = price(F.col("n"), F.col("total")) - price(F.col("all"), F.col("lang_total"))
-    favoured = counted.join(groups, GROUP).where("n > 0").select(
+    favoured = common.join(groups, GROUP).select(
         *GROUP, F.lit("term").alias("part"), F.col("term").alias("item"), dearer.alias("value")).where("value > 0")
     place = F.row_number().over(Window.partitionBy(*GROUP).orderBy(F.desc("value"), "item"))
     top = favoured.withColumn("rank", place).where(F.col("rank") <= most_terms)
