@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillsight.operators.joins import bounded_broadcast
 from tillsight.session import materialize
 
 #: Prices are parts of a thousand million; the smoothing adds so many occurrences to every term.
@@ -80,7 +81,7 @@ def number_terms(common: DataFrame, langs: DataFrame) -> DataFrame:
     """
     cut = F.pmod(F.xxhash64("term"), F.ceil(F.col("terms") / SLICE_TERMS)).cast("int")
     place = F.dense_rank().over(Window.partitionBy("lang", "slice").orderBy("term")) - 1
-    return common.join(langs.select("lang", "terms"), "lang").withColumn("slice", cut).withColumn("id", place)
+    return common.join(bounded_broadcast(langs.select("lang", "terms")), "lang").withColumn("slice", cut).withColumn("id", place)
 
 
 def price(times: Column, total: Column) -> Column:
@@ -185,7 +186,7 @@ def source_divergence(docs: DataFrame, least_docs: int = 30, most_terms: int = 5
     pairs = pairs.join(values, [*GROUP, "item"], "left").select(
         *GROUP, F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).cast("long").alias("value"))
     dearer = price(F.col("n"), F.col("total")) - price(F.col("all"), F.col("lang_total"))
-    favoured = common.join(groups, GROUP).select(
+    favoured = common.join(bounded_broadcast(groups), GROUP).select(
         *GROUP, F.lit("term").alias("part"), F.col("term").alias("item"), dearer.alias("value")).where("value > 0")
     place = F.row_number().over(Window.partitionBy(*GROUP).orderBy(F.desc("value"), "item"))
     top = favoured.withColumn("rank", place).where(F.col("rank") <= most_terms)
