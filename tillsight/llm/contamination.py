@@ -103,7 +103,7 @@ def item_windows(docs: DataFrame, items: DataFrame, size: int, least: float, mos
                                    lambda k: F.when(begin(k) <= end(k), F.sequence(begin(k), end(k))).otherwise(none)))
     places = materialize(hits.select(*key, F.struct("length", F.array_distinct(starts).alias("starts")).alias("own"))
                          .where(F.size("own.starts") > 0).groupBy(*key).agg(F.collect_list("own").alias("places")))
-    own = with_shingles(docs.dropDuplicates(key).join(sized(places, most), key), size)
+    own = with_shingles(docs.join(sized(places, most), key).dropDuplicates(key), size)
     own = own.select("doc_id", "_shingles", F.explode_outer("places").alias("p"))
     own = own.select("doc_id", "_shingles", "p.length", F.explode_outer("p.starts").alias("start"))
     return own.select("doc_id", "start", "length", F.slice("_shingles", F.col("start") + 1, F.col("length")).alias("window"))
