@@ -21,13 +21,14 @@ from tillsight.llm.simhash import drop_near_copies
 from tillsight.session import run_dir
 
 
-#: Mean probability of the likeliest language below which a text is taken for another language. On held-out
-#: documents 0.3% of the texts, mostly of a few letters, lie below it, and nearly all in most other languages.
-SURE_ENOUGH = 0.65
+#: Mean probability of the likeliest language below which a text is taken for another language. About one
+#: clean document in a thousand lies below it, and half or more of the texts in a language never learned,
+#: fewer where it resembles a learned one.
+SURE_ENOUGH = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in none of the languages that `lang` names, and those without letters."""
+    """Drop documents that seem to be in none of the languages that `lang` names, and those without letters."""
     net = learn_languages(docs.where(~held_out(F.col("doc_id"))))
     found = identify_languages(docs, net)
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= SURE_ENOUGH)).select(docs.columns)
