@@ -16,7 +16,7 @@ def folder():
 
 def with_rows(docs, texts):
     """The documents and new ones with ids from 1,000,001."""
-    rows = [(1_000_001 + k, t, "en", "made up", 0) for k, t in enumerate(texts)]
+    rows = [(1_000_001 + k, t, None, "made up", 0) for k, t in enumerate(texts)]
     return docs.unionByName(docs.sparkSession.createDataFrame(rows, docs.schema))
 
 
