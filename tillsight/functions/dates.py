@@ -28,6 +28,11 @@ def parse_dates(c: Column | str, shape: str = MDY_SHAPE, fmt: str = MDY_FORMAT)
     return F.when(s.rlike(shape), F.try_to_date(s, fmt))
 
 
+def utc_day(time: Column | str) -> Column:
+    """The UTC day of a time, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int"))
+
+
 def date_parts(d: Column) -> dict[str, Column]:
     """Calendar year, month and quarter of a date."""
     return {"year": F.year(d), "month": F.month(d), "quarter": F.quarter(d)}

@@ -19,21 +19,21 @@ LINE_VALUES = ["store_id", "customer_id", "product_id", "quantity", "sold_at"]
 STATE = ["exported_at", "lowest", "highest"]
 
 
-def line_states(exports: DataFrame) -> DataFrame:
-    """Exported rows in the form that ``latest_states`` merges."""
+def line_states(exports: DataFrame, *keys: str) -> DataFrame:
+    """Exported rows in the form that ``latest_states`` merges, with the columns ``keys``."""
     values = F.struct(*LINE_VALUES)
-    return exports.select(*LINE_KEY, "exported_at", values.alias("lowest"), values.alias("highest"))
+    return exports.select(*LINE_KEY, *keys, "exported_at", values.alias("lowest"), values.alias("highest"))
 
 
-def latest_states(states: DataFrame) -> DataFrame:
-    """One row per receipt line: its latest export, with the lowest and highest form found there.
+def latest_states(states: DataFrame, *keys: str) -> DataFrame:
+    """One row per receipt line and ``keys``: its latest export, with the lowest and highest form found there.
 
     The order of the rows and repeats among them change nothing, so exports can be merged in any order.
     """
     age = (-F.unix_micros("exported_at")).alias("age")
-    return states.groupBy(*LINE_KEY).agg(
+    return states.groupBy(*LINE_KEY, *keys).agg(
         F.min(F.struct(age, "lowest")).alias("low"), F.max(F.struct("exported_at", "highest")).alias("high"),
-    ).select(*LINE_KEY, "high.exported_at", "low.lowest", "high.highest")
+    ).select(*LINE_KEY, *keys, "high.exported_at", "low.lowest", "high.highest")
 
 
 def agreed_lines(states: DataFrame) -> DataFrame:
@@ -51,12 +51,12 @@ def current_lines(exports: DataFrame) -> DataFrame:
     return agreed_lines(latest_states(line_states(exports)))
 
 
-def priced_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Receipt lines with product labels, sales and profit; a product exported twice counts once."""
+def priced_lines(lines: DataFrame, products: DataFrame, *keep: str) -> DataFrame:
+    """Receipt lines with product labels, sales and profit, and the columns ``keep``; a product exported twice counts once."""
     prices = products.select("product_id", "product_name", "product_brand", "product_retail_price", "product_cost")
     priced = lines.join(bounded_broadcast(prices.dropDuplicates(["product_id"])), "product_id", "left")
     return fill_unknown(line_measures(priced), ["product_name", "product_brand"]).select(
-        *LINE_KEY, *LINE_VALUES, "exported_at", "product_name", "product_brand", "sales", "profit")
+        *LINE_KEY, *LINE_VALUES, "exported_at", "product_name", "product_brand", "sales", "profit", *keep)
 
 
 def receipt_hours(priced: DataFrame) -> DataFrame:

@@ -817,3 +817,76 @@ TITLED_PRODUCTS = f"""
 SELECT rank AS "Rank", product_name AS "Product Name", product_brand AS "Product Brand", sales AS "Sales", profit AS "Profit",
        quantity AS "Quantity"
 FROM ({TOP_PRODUCTS})"""
+
+TRACED_RETURNS = f"""
+WITH {_RETURNS}, n AS (SELECT *, row_number() OVER () AS line FROM r), l AS (
+  SELECT store_id, product_id, {_mdy('transaction_date')} AS d, quantity FROM ({SALES_LINES})
+), s AS (
+  SELECT line, max(d) AS last_sale_date, coalesce(sum(quantity), 0) AS sold
+  FROM n LEFT JOIN l ON l.store_id = n.store_id AND l.product_id = n.product_id AND d <= return_date GROUP BY line
+), b AS (
+  SELECT n.line, coalesce(sum(o.return_quantity), 0) AS returned
+  FROM n JOIN n o ON o.store_id = n.store_id AND o.product_id = n.product_id AND o.return_date <= n.return_date
+  GROUP BY n.line
+)
+SELECT return_date, store_id, product_id, return_quantity, last_sale_date,
+       CAST(return_date - last_sale_date AS INTEGER) AS days_since_sale,
+       CAST(CASE WHEN returned IS NOT NULL THEN sold END AS BIGINT) AS units_sold,
+       CAST(returned AS BIGINT) AS units_returned, returned <= sold AS covered
+FROM n JOIN s USING (line) LEFT JOIN b USING (line)"""
+
+EMPTY_SHELVES = f"""
+WITH l AS (
+  SELECT DISTINCT store_id, product_id, {_mdy('transaction_date')} AS d FROM ({SALES_LINES})
+  WHERE store_id IS NOT NULL AND product_id IS NOT NULL AND {_mdy('transaction_date')} IS NOT NULL
+), t AS (SELECT DISTINCT store_id, d FROM l),
+span AS (SELECT store_id, product_id, min(d) AS a, max(d) AS z, count(*) AS s FROM l GROUP BY ALL),
+often AS (
+  SELECT store_id, product_id, s / count(*) AS share
+  FROM span JOIN t USING (store_id) WHERE d BETWEEN a AND z GROUP BY store_id, product_id, s
+), gap AS (
+  SELECT store_id, product_id, d AS a, lead(d) OVER (PARTITION BY store_id, product_id ORDER BY d) AS z FROM l
+), spell AS (
+  SELECT store_id, product_id, min(d) AS first_day, max(d) AS last_day, count(*) AS trading_days
+  FROM gap JOIN t USING (store_id) WHERE d > a AND d < z GROUP BY store_id, product_id, a
+)
+SELECT store_id, product_id, first_day, last_day, trading_days, (1 - share) ** trading_days AS chance
+FROM spell JOIN often USING (store_id, product_id) WHERE chance < 0.001"""
+
+SALES_HISTORY = f"""
+WITH {_PRICES}, h AS (
+  SELECT 'extract_' || source_extract AS source, {_mdy('transaction_date')} AS sale_date, store_id, customer_id,
+         product_id, quantity FROM ({SALES_LINES})
+  UNION ALL
+  SELECT 'receipts', CAST(sold_at AS DATE), store_id, customer_id, product_id, quantity
+  FROM ({BUILD_RECEIPT_FACT}) WHERE quantity IS DISTINCT FROM 0
+  UNION ALL
+  SELECT 'files', transaction_date, store_id, customer_id, product_id, quantity FROM ({LOAD_DELIVERED_FILES})
+)
+SELECT source, sale_date, store_id, customer_id, h.product_id, quantity, CAST(quantity * price AS DOUBLE) AS sales
+FROM h LEFT JOIN p ON h.product_id = p.product_id"""
+
+# The receipt lines are judged anew for every month's end, from the exports before it.
+RESTATED_STORE_SALES = f"""
+WITH {_PRICES}, e AS (
+  SELECT receipt_id, line_no, store_id, customer_id, product_id, quantity, sold_at,
+         CAST(exported_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS exported_at,
+         CAST(date_trunc('month', sold_at AT TIME ZONE 'UTC') AS DATE) AS sale_month
+  FROM receipt_lines
+), m AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(exported_at)) + INTERVAL 1 MONTH,
+                                     date_trunc('month', max(exported_at)) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS DATE) AS as_of
+  FROM e
+), known AS (SELECT m.as_of, e.* FROM m JOIN e ON exported_at < as_of),
+newest AS (
+  SELECT DISTINCT * FROM known
+  QUALIFY exported_at = max(exported_at) OVER (PARTITION BY as_of, receipt_id, line_no)
+), kept AS (SELECT * FROM newest QUALIFY count(*) OVER (PARTITION BY as_of, receipt_id, line_no) = 1),
+sold AS (
+  SELECT as_of, store_id, sale_month, sum(quantity * price) AS sales FROM kept LEFT JOIN p USING (product_id) GROUP BY ALL
+), c AS (
+  SELECT as_of, store_id, sale_month, CAST(coalesce(sales, 0) AS DOUBLE) AS sales
+  FROM (SELECT DISTINCT as_of, store_id, sale_month FROM known) LEFT JOIN sold USING (as_of, store_id, sale_month)
+)
+SELECT c.as_of, c.store_id, c.sale_month, c.sales, b.sales AS previous_sales
+FROM c LEFT JOIN c b ON b.store_id = c.store_id AND b.sale_month = c.sale_month AND b.as_of + INTERVAL 1 MONTH = c.as_of"""
