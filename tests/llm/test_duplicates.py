@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from tests.llm.conftest import ODD, made_text
-from tillsight.llm import components, contamination, fingerprints, licenses, sharding, simhash
+from tillsight.llm import components, contamination, fingerprints, licenses, sharding, simhash, text_arrays
 
 
 def test_simhash_follows_its_definition(spark, texts):
@@ -21,6 +21,13 @@ def test_simhash_follows_its_definition(spark, texts):
         assert got & (1 << 64) - 1 == sum(1 << b for b in range(64) if 2 * sum(c >> b & 1 for c in codes) > len(codes))
 
 
+def test_text_runs_are_bounded_by_bytes():
+    texts = ["é" * 3, None, "ab", "x" * 50, "", "c", "d", "e", "f"]
+    runs = list(text_arrays.text_runs(pa.array(["cut off", *texts])[1:], limit=8, most=4))
+    assert runs == [["ééé", "", "ab"], ["x" * 50], ["", "c", "d", "e"], ["f"]]
+    assert list(text_arrays.text_runs(pa.array([], pa.string()))) == []
+
+
 def test_close_pairs_miss_none(spark):
     rng = random.Random(1)
     codes = {rng.getrandbits(64) for _ in range(150)}

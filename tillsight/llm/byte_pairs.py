@@ -19,6 +19,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.llm.text_arrays import text_runs
+
 #: White space as Unicode defines it, for use inside a character class.
 SPACE = r"\t-\r \x85\xa0  -     　"
 #: How byte-level tokenizers part a text: letters, digits, contractions, signs, white space.
@@ -296,8 +298,8 @@ def code_documents(docs: DataFrame, vocabulary: Vocabulary, transducer: Transduc
     def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(parts.value[0], Transducer(**mapped(parts.value[1])))
         for batch in batches:
-            for a in range(0, len(batch), 256):
-                ids, offsets = encoder.encode(batch[a : a + 256].fill_null("").to_pylist())
+            for texts in text_runs(batch):
+                ids, offsets = encoder.encode(texts)
                 lists = pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))
                 decoded = pa.array(decode_ids(parts.value[0], ids, offsets), pa.string())
                 yield pa.StructArray.from_arrays([lists, decoded], ["ids", "decoded"])

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm.components import smallest_reachable
+from tillsight.llm.text_arrays import text_runs
 from tillsight.session import materialize
 
 LANES = np.uint64(0x0101010101010101)
@@ -65,8 +66,8 @@ def add_simhash(docs: DataFrame, size: int = 3) -> DataFrame:
     def simhash(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             found = [np.zeros(0, np.uint64)]
-            for a in range(0, len(batch), 256):
-                codes = [shingle_codes(t, size) for t in batch[a : a + 256].fill_null("").to_pylist()]
+            for texts in text_runs(batch):
+                codes = [shingle_codes(t, size) for t in texts]
                 flat = np.concatenate([np.array(c, np.uint64) for c in codes])
                 found.append(majority_bits(flat, np.array([len(c) for c in codes])))
             yield pa.array(np.concatenate(found).view(np.int64))

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 19
 
@@ -50,6 +51,21 @@ def pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[np.ndarr
         first = last
 
 
+def text_runs(texts: pa.Array, limit: int = 4 * PIECE_BYTES, most: int = 256) -> Iterator[list[str]]:
+    """Yield runs of at most `most` whole texts that have about `limit` bytes at most.
+
+    A text longer than the limit is a run of its own. NULL counts as empty.
+    """
+    texts = texts.fill_null("")
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first = 0
+    while first < len(texts):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, min(first + most, int(np.searchsorted(ends, before + limit, "right"))))
+        yield texts[first:last].to_pylist()
+        first = last
+
+
 def find_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray):
     """Starts and ends of the words of all texts, and each text's first word (with the total last)."""
     begins = inside.copy()
