@@ -137,6 +137,17 @@ def test_offers_equal_a_plain_sum_over_all_products(spark):
         assert sum(got[k][0] != want[k][0] for k in want) <= len(want) // 100  # scores equal but for rounding may swap
 
 
+def test_likeness_moves_as_one_row_per_product_and_part(spark):
+    # Three customers, one of them in a task of its own; places 1 to 5, two offers a part.
+    owned = spark.createDataFrame([(c // 2, part, places) for c, places in enumerate([[1, 2, 3], [1, 2], [2, 5, 4]]) for part in range(3)],
+                                  "deal int, part int, places array<int>")
+    ranking = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (4, 1), (5, 1)], "place int, buyers long")
+    rows = recommend.similar_products(owned, ranking, 5, 2).collect()
+    found = {(r.place, r.part): r.likeness for r in rows}
+    assert len(rows) == len(found) <= 15
+    assert found[1, 0][1] == round((1 / 4 + 1 / 3) / 2 ** 0.5, 12) and found[2, 2] == [round(1 / 4 / 3 ** 0.5, 12)]
+
+
 def test_a_large_group_is_spread_over_tasks(spark):
     rows = [(1, k) for k in range(2000)] + [(2, k) for k in range(5)] + [(3, 7)]
     found = pairs_within(spark.createDataFrame(rows, "g int, item int"), "g", "item", most=100)

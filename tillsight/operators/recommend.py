@@ -7,6 +7,8 @@ after that the best-sellers they lack, so everyone gets a full list.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -14,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.operators.pairs import pairs_within
+from tillsight.session import materialize
 
 BUYER = ["customer_id", "product_id"]
 
@@ -25,17 +27,6 @@ def best_sellers(held: DataFrame) -> DataFrame:
     return sold.withColumn("place", F.row_number().over(Window.orderBy(F.desc("buyers"), "product_id")))
 
 
-def similar_products(held: DataFrame) -> DataFrame:
-    """The likeness of each product to every other that some customer also bought."""
-    weights = held.groupBy("customer_id").agg((1 / (F.count(F.lit(1)) + 1)).alias("weight"))
-    pairs = (pairs_within(held, "customer_id", "product_id").join(weights, "customer_id")
-             .groupBy("product_id", F.col("other").alias("offer")).agg(F.sum("weight").alias("shared")))
-    buyers = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
-    # Rounded, as the order in which Spark adds up decides the last digits.
-    return pairs.join(buyers, "product_id").select(
-        "product_id", "offer", F.round(F.col("shared") / F.sqrt("buyers"), 12).alias("likeness"))
-
-
 def missing_best_sellers(held: DataFrame, ranking: DataFrame, most: int = 10) -> DataFrame:
     """At least ``most`` best-sellers that each customer lacks: as many places more as products they hold."""
     places = held.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")).select(
@@ -50,7 +41,47 @@ def ranked_offers(offers: DataFrame, ranking: DataFrame, most: int = 10) -> Data
     return ranked.where(F.col("rank") <= most).select("customer_id", "rank", "product_id", "score")
 
 
-def recommend(held: DataFrame, ranking: DataFrame, most: int = 10, offers_at_once: int = 1024, customers_at_once: int = 20_000) -> DataFrame:
+def arrays(column: pa.ChunkedArray) -> Iterator[np.ndarray]:
+    """The lists of a column, one by one, without a Python object for each number."""
+    for chunk in column.chunks:
+        numbers, ends = np.asarray(chunk.values), np.asarray(chunk.offsets)
+        yield from (numbers[a:b] for a, b in pairwise(ends))
+
+
+def list_column(rows: np.ndarray) -> pa.ListArray:
+    """Equally long rows as a column of lists."""
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
+
+
+def similar_products(owned: DataFrame, ranking: DataFrame, products: int, offers_at_once: int) -> DataFrame:
+    """The likeness of each product to the offers of each ``part`` of the ranking, as one array per part.
+
+    ``owned`` has the ``places`` of each customer's products in the ranking, once for every part. A task adds up
+    what some customers share, so the rows that are shuffled grow with the tasks and not with the pairs.
+    """
+
+    def share(key: tuple, own: pa.Table) -> pa.Table:
+        first = key[1].as_py() * offers_at_once
+        shared = np.zeros((products, min(offers_at_once, products - first)))
+        for mine in arrays(own["places"]):
+            mine = mine - 1
+            inside = mine[(mine >= first) & (mine < first + shared.shape[1])] - first
+            shared[mine[:, None], inside] += 1 / (len(mine) + 1)
+        found = np.flatnonzero(shared.any(axis=1))
+        return pa.table([pa.array(np.full(len(found), key[1].as_py(), np.int32)), pa.array((found + 1).astype(np.int32)),
+                         list_column(shared[found])], ["part", "place", "shared"])
+
+    def add_up(key: tuple, tasks: pa.Table) -> pa.Table:
+        # Rounded, as the order in which the tasks are added up decides the last digits.
+        likeness = np.round(sum(arrays(tasks["shared"])) / np.sqrt(tasks["buyers"][0].as_py()), 12)
+        return pa.table([pa.array([k.as_py()], pa.int32()) for k in key] + [list_column(likeness[None])], ["part", "place", "likeness"])
+
+    shared = owned.groupBy("deal", "part").applyInArrow(share, "part int, place int, shared array<double>")
+    return shared.join(F.broadcast(ranking.select("place", "buyers")), "place").groupBy("part", "place").applyInArrow(
+        add_up, "part int, place int, likeness array<double>")
+
+
+def recommend(held: DataFrame, ranking: DataFrame, most: int = 10, offers_at_once: int = 1024, customers_at_once: int = 100_000) -> DataFrame:
     """The ``most`` products that each customer lacks and is likeliest to buy, by rank.
 
     The score of an offer adds up its likeness to every product of the customer; equal scores go by the
@@ -58,36 +89,41 @@ def recommend(held: DataFrame, ranking: DataFrame, most: int = 10, offers_at_onc
     are ranked together. ``held`` has one row per customer and product; it is read several times and
     should be a written table.
     """
-    places = ranking.select("product_id", F.col("place").cast("int").alias("place"))
-    products, customers = places.count(), held.agg(F.count_distinct("customer_id")).first()[0]
-    deals, parts = (max(1, ceil(n / size)) for n, size in ((customers, customers_at_once), (products, offers_at_once)))
+    ranking = ranking.select("product_id", "buyers", F.col("place").cast("int").alias("place"))
+    places = F.broadcast(ranking.select("product_id", "place"))
+    products = ranking.count()
+    owned = materialize(held.join(places, "product_id").groupBy("customer_id").agg(F.collect_list("place").alias("places")))
+    deals, parts = (max(1, ceil(n / size)) for n, size in ((owned.count(), customers_at_once), (products, offers_at_once)))
     numbers = lambda n, name: F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(name)
-
-    owned = held.join(places, "product_id").groupBy("customer_id").agg(F.collect_list("place").alias("places"))
-    owned = owned.select("*", F.pmod(F.xxhash64("customer_id"), F.lit(deals)).cast("int").alias("deal"), numbers(parts, "part"))
-    offers = places.select(F.col("product_id").alias("offer"), F.col("place").alias("offer_place"))
-    part = F.floor((F.col("offer_place") - 1) / offers_at_once).cast("int").alias("part")
-    similar = similar_products(held).join(places, "product_id").join(offers, "offer").select(
-        "place", "offer_place", "likeness", part, numbers(deals, "deal"))
+    # Named numbers of partitions keep Spark from merging these small tables into a few long tasks.
+    spread = lambda rows: rows.repartition(2 * deals * parts, "deal", "part")
+    owned = spread(owned.select("*", F.pmod(F.xxhash64("customer_id"), F.lit(deals)).cast("int").alias("deal"), numbers(parts, "part")))
+    similar = spread(similar_products(owned, ranking, products, offers_at_once).select("*", numbers(deals, "deal")))
 
     def score(key: tuple, own: pa.Table, similar: pa.Table) -> pa.Table:
         first = key[1].as_py() * offers_at_once
         likeness = np.zeros((products, min(offers_at_once, products - first)))
-        likeness[np.asarray(similar["place"]) - 1, np.asarray(similar["offer_place"]) - 1 - first] = np.asarray(similar["likeness"])
-        customer, place, scores = [], [], []
-        for who, mine in zip(own["customer_id"].to_pylist(), own["places"].to_pylist(), strict=True):
-            mine = np.array(mine) - 1
+        for place, row in zip(np.asarray(similar["place"]), arrays(similar["likeness"]), strict=True):
+            likeness[place - 1] = row
+        offers, scores = [], []
+        for mine in arrays(own["places"]):
+            mine = mine - 1
             total = np.round(likeness[mine].sum(axis=0), 9)
             total[mine[(mine >= first) & (mine < first + len(total))] - first] = -1  # they have it already
-            best = np.argsort(-total, kind="stable")[:most]
-            best = best[total[best] >= 0]
-            customer, place, scores = customer + [who] * len(best), place + (best + first + 1).tolist(), scores + total[best].tolist()
-        return pa.table([pa.array(customer, pa.int64()), pa.array(place, pa.int32()), pa.array(scores, pa.float64())],
-                        ["customer_id", "place", "score"])
+            least = np.partition(total, -most)[-most] if len(total) > most else -1
+            best = np.flatnonzero(total >= max(least, 0))
+            best = best[np.argsort(-total[best], kind="stable")[:most]]
+            offers.append(best + first + 1)
+            scores.append(total[best])
+        who = np.repeat(np.arange(len(own)), [len(x) for x in offers])
+        return pa.table([own["customer_id"].take(pa.array(who)), pa.array(np.concatenate(offers).astype(np.int32)),
+                         pa.array(np.concatenate(scores))], ["customer_id", "place", "score"])
 
     scored = owned.groupBy("deal", "part").cogroup(similar.groupBy("deal", "part")).applyInArrow(
         score, "customer_id long, place int, score double")
-    return ranked_offers(scored.join(places, "place").select(*BUYER, "score"), ranking, most)
+    order = Window.partitionBy("customer_id").orderBy(F.desc("score"), "place")
+    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    return ranked.join(places, "place").select("customer_id", "rank", "product_id", "score")
 
 
 def hit_share(offers: DataFrame, new_purchases: DataFrame) -> float | None:
