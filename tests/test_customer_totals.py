@@ -4,6 +4,7 @@ import pytest
 
 from tillsight.operators import aggregates, grids, ranking
 from tillsight.operators.distinct import headline, summarize
+from tillsight.operators.joins import join_customers
 from tillsight.plans.fact import customer_sales_of, sales_fact_of
 from tillsight.functions.measures import money_sum
 from pyspark.sql import functions as F
@@ -65,3 +66,18 @@ def test_ids_of_any_size_are_counted(spark):
     found = headline(summarize(rows.withColumns({"sales": F.lit(1).cast("decimal(10,2)"), "profit": F.lit(None).cast("decimal(10,2)")}))).first()
     assert found.active_customers == found.active_stores == len(set(ids) - {None}) and found.lines == len(ids)
     assert headline(summarize(rows.where("false").withColumns({"sales": F.lit(1), "profit": F.lit(1)}))).first().active_customers == 0
+
+
+@pytest.mark.parametrize("far_apart", [1, 1 << 40])
+def test_many_customers_are_joined_like_few(spark, far_apart):
+    ids = [k * far_apart for k in (-70, -1, 0, 1, 63, 64, 200, 201, 202)]
+    customers = spark.createDataFrame(
+        [(c, "F", None, f"job {i % 2}", "Gold") for i, c in enumerate(ids)] + [(ids[3], "F", None, "job 1", "Gold"), (ids[4], None, None, None, None)],
+        "customer_id long, gender string, education string, occupation string, member_card string")
+    lines = spark.createDataFrame([(c, n) for n, c in enumerate([*ids, *ids[:5], 7, None])], "customer_id long, n long")
+    want = lines.join(customers, "customer_id", "left")
+    found = join_customers(lines, customers, max_rows=8)
+    rows = lambda df: sorted(map(str, df.select(sorted(df.columns)).collect()))
+    assert rows(found) == rows(want)
+    if far_apart == 1:
+        assert "SortMergeJoin" not in plan_of(found) and "hashpartitioning(customer_id" not in plan_of(found)
