@@ -50,6 +50,10 @@ def test_headline_reads_lines_once_without_copies(spark, odd_dir):
     assert "Expand" not in plan and plan.count("transactions_1997.parquet") == 1
 
 
+def test_slice_grid_counts_ids_without_copies_of_the_lines(spark, odd_dir):
+    assert "Expand" not in plan_of(aggregates.kpi_slice_grid(sales_fact_of(spark, odd_dir)))
+
+
 def test_summaries_of_separate_loads_add_up(spark, odd_dir):
     fact = sales_fact_of(spark, odd_dir)
     early = F.coalesce(F.col("year") == 1997, F.lit(False))

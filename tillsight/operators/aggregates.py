@@ -363,29 +363,21 @@ def kpi_slice_grid(fact: DataFrame) -> DataFrame:
 
     A rolled-up column is NULL with its ``*_all`` flag true. Lines without a
     date are left out of the sets that group by year. Distinct counts are
-    exact within each row's group. The lines are first reduced to one row per
-    (year, region, gender, customer, store), which keeps both distinct counts
-    exact and shrinks what the eight grouping sets expand.
+    exact within each row's group: ids are kept as bits (see ``distinct``), so
+    no grouping set holds a customer's id in memory.
     """
     keys = ["year", "sales_region", "gender"]
-    pre = fact.groupBy(*keys, "customer_id", "store_id").agg(
-        money_sum("sales").alias("sales"), money_sum("profit").alias("profit"),
-        quantity_sum().alias("quantity"), count_lines().alias("lines"))
-    g = pre.cube(*keys).agg(
-        F.sum("sales").alias("total_sales"), F.sum("profit").alias("total_profit"),
-        F.sum("quantity").alias("total_quantity"),
-        F.count_distinct("customer_id").alias("active_customers"),
-        F.count_distinct("store_id").alias("active_stores"), F.sum("lines").alias("lines"),
-        F.grouping("year").alias("g_year"), F.grouping("sales_region").alias("g_region"),
-        F.grouping("gender").alias("g_gender"))
-    g = g.where(~((F.col("g_year") == 0) & F.col("year").isNull()))
+    every = {k: F.lit(0).alias(f"all_{k}") for k in keys}
+    rolled = lambda k: F.struct(F.lit(None).cast(fact.schema[k].dataType).alias(k), F.lit(1).alias(f"all_{k}"))
+    sets = summarize(fact, keys)
+    for k in keys:
+        sets = sets.withColumn("_set", F.explode(F.array(F.struct(k, every[k]), rolled(k)))).drop(k).select("*", "_set.*").drop("_set")
+    g = headline(sets, [*keys, *[f"all_{k}" for k in keys]])
+    g = g.where("all_year = 1 OR year IS NOT NULL")
     return g.select(
-        "year", (F.col("g_year") == 1).alias("year_all"),
-        "sales_region", (F.col("g_region") == 1).alias("sales_region_all"),
-        "gender", (F.col("g_gender") == 1).alias("gender_all"),
+        *[c for k in keys for c in (F.col(k), (F.col(f"all_{k}") == 1).alias(f"{k}_all"))],
         _dbl("total_sales").alias("total_sales"), _dbl("total_profit").alias("total_profit"),
-        F.col("total_quantity").cast("bigint").alias("total_quantity"),
-        "active_customers", "active_stores", F.col("lines").cast("bigint").alias("lines"))
+        "total_quantity", "active_customers", "active_stores", "lines")
 
 
 def customer_retention_by_cohort(fact: DataFrame) -> DataFrame:
