@@ -54,6 +54,10 @@ def test_slice_grid_counts_ids_without_copies_of_the_lines(spark, odd_dir):
     assert "Expand" not in plan_of(aggregates.kpi_slice_grid(sales_fact_of(spark, odd_dir)))
 
 
+def test_growth_over_a_year_reads_the_lines_once(spark, odd_dir):
+    assert "transactions_1997.parquet" not in plan_of(aggregates.monthly_sales_yoy(sales_fact_of(spark, odd_dir)))
+
+
 def test_summaries_of_separate_loads_add_up(spark, odd_dir):
     fact = sales_fact_of(spark, odd_dir)
     early = F.coalesce(F.col("year") == 1997, F.lit(False))

@@ -272,7 +272,7 @@ def monthly_active_customers(fact: DataFrame) -> DataFrame:
 
 def monthly_sales_yoy(fact: DataFrame) -> DataFrame:
     """Monthly sales beside the same month a year earlier, and growth in percent."""
-    m = sum_dated(fact, ["year", "month"], money_sum("sales").alias("sales"))
+    m = materialize(sum_dated(fact, ["year", "month"], money_sum("sales").alias("sales")))  # read twice
     prior = m.select((F.col("year") + 1).alias("year"), "month",
                      F.col("sales").alias("prior_sales"))
     j = m.join(prior, ["year", "month"], "left")
