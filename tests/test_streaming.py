@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tillsight.operators.aggregates import store_daily_sales
 from tillsight.plans.fact import fact_from
+from tillsight.streaming import late_lines
 from tillsight.streaming.daily_store import Dimensions, run_daily_store_sales
 from tillsight.streaming.kpi import run_kpi_totals
 from tillsight.streaming.late_lines import run_late_lines
@@ -61,3 +62,23 @@ def test_late_lines_are_set_aside(spark, scratch):
     assert [r.final for r in spark.read.parquet(f"{job}/day_status").collect()] == [True]
     again = run_late_lines(spark, landing, _dims(tables), job, glob="*.parquet").collect()
     assert [tuple(r) for r in again] == [tuple(r) for r in rows]
+
+
+def test_late_lines_sum_each_batch_once_from_few_columns(spark, scratch, monkeypatch):
+    tables, handed = edge_tables(spark), []
+    tables.transactions_1997.coalesce(1).write.parquet(f"{scratch}/landing")
+    day_totals = late_lines.day_totals
+    monkeypatch.setattr(late_lines, "day_totals", lambda lines: handed.append(lines.columns) or day_totals(lines))
+    run_late_lines(spark, f"{scratch}/landing", _dims(tables), f"{scratch}/job", glob="*.parquet")
+    assert handed == [["transaction_date", "late", "sales", "posted_at"]]
+
+
+def test_days_with_late_lines_only_move_the_clock(spark):
+    posted = dt.datetime(1997, 2, 1)
+    lines = spark.createDataFrame(
+        [(dt.date(1997, 1, 1), True, 5, posted), (dt.date(1997, 1, 31), False, None, posted - dt.timedelta(1)),
+         (dt.date(1997, 1, 31), False, 2, None)],
+        "transaction_date date, late boolean, sales int, posted_at timestamp")
+    rows = late_lines.day_totals(lines.withColumn("sales", F.col("sales").cast("decimal(38,6)"))).orderBy("transaction_date").collect()
+    assert [(int(r.on_time_sales), r.on_time_lines) for r in rows] == [(0, 0), (2, 2)]
+    assert rows[0].posted_until - rows[1].posted_until == 86_400

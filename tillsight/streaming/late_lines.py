@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.measures import count_lines, money_sum
+from tillsight.functions.measures import money_sum
+from tillsight.session import materialize
 from tillsight.sources.versioned import VersionedTable
 from tillsight.streaming.common import sales_file_stream
 from tillsight.streaming.daily_store import Dimensions
@@ -39,6 +40,15 @@ def classify(fact: DataFrame) -> DataFrame:
             .withColumn("late", F.unix_seconds("posted_at") >= deadline_seconds()))
 
 
+def day_totals(lines: DataFrame) -> DataFrame:
+    """On-time totals of classified lines per sale day, with the latest posting time of all its lines."""
+    on_time = lambda value: F.when(~F.col("late"), value)
+    return lines.groupBy("transaction_date").agg(
+        money_sum(on_time(F.col("sales"))).cast("decimal(38,6)").alias("on_time_sales"),
+        F.count(on_time(F.lit(1))).alias("on_time_lines"),
+        F.max(F.unix_seconds("posted_at")).alias("posted_until"))
+
+
 def run_late_lines(spark: SparkSession, source_dir: str, dims: Dimensions, job_dir: str,
                    glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
     """Process every arrived file; return on-time and late totals per sale day.
@@ -60,16 +70,15 @@ def run_late_lines(spark: SparkSession, source_dir: str, dims: Dimensions, job_d
     clock = VersionedTable(spark, f"{job_dir}/posting_clock", ["clock"], ["posted_until"])
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        on_time = (batch.where(~F.col("late")).groupBy("transaction_date")
-                   .agg(money_sum("sales").cast("decimal(38,6)").alias("on_time_sales"),
-                        count_lines().alias("on_time_lines")))
-        days.merge(f"batch-{batch_id}", on_time)
-        latest = batch.agg(F.lit("posted").alias("clock"),
-                           F.max(F.unix_seconds("posted_at")).alias("posted_until"))
+        totals = materialize(day_totals(batch))  # read by both merges
+        days.merge(f"batch-{batch_id}", totals.where(F.col("on_time_lines") > 0))
+        latest = totals.agg(F.lit("posted").alias("clock"), F.max("posted_until").alias("posted_until"))
         clock.merge(f"batch-{batch_id}", latest.where(F.col("posted_until").isNotNull()),
                     how="max")
 
-    day_query = (lines.writeStream.foreachBatch(merge_batch)
+    # A batch computes every column that it is handed.
+    day_query = (lines.select("transaction_date", "late", "sales", "posted_at")
+                 .writeStream.foreachBatch(merge_batch)
                  .option("checkpointLocation", f"{job_dir}/checkpoint_days")
                  .trigger(availableNow=True).start())
     late_query.awaitTermination()
