@@ -1,14 +1,20 @@
 """Reports by customer label: the same whether customers are broadcast or joined after summing."""
 
+from functools import partial
+
 import pytest
 
-from tillsight.operators import aggregates, grids, ranking
+from tillsight.operators import aggregates, grids, joins, ranking
 from tillsight.operators.distinct import headline, summarize
 from tillsight.operators.joins import join_customers
+from tillsight.plans import loads, reports
 from tillsight.plans.fact import customer_sales_of, sales_fact_of
 from tillsight.functions.measures import money_sum
+from tillsight.sources.tables import FACT_TABLES
 from pyspark.sql import functions as F
 
+from tests.edge_tables import edge_tables
+
 REPORTS = {
     "education": lambda s: aggregates.ranked_breakdown(s, "education"),
     "gender": aggregates.sales_by_gender,
@@ -89,3 +95,20 @@ def test_many_customers_are_joined_like_few(spark, far_apart):
     assert rows(found) == rows(want)
     if far_apart == 1:
         assert "SortMergeJoin" not in plan_of(found) and "hashpartitioning(customer_id" not in plan_of(found)
+
+
+@pytest.mark.parametrize("report", [
+    reports.filter_labels,
+])
+def test_many_customers_leave_the_lines_where_they_are(spark, scratch, monkeypatch, report):
+    tables = edge_tables(spark)
+    for name in FACT_TABLES:
+        getattr(tables, name).write.parquet(f"{scratch}/{name}.parquet")
+    customers = [(i, "F", "Degree", ["Sales", "Teaching", None][i % 3], "Gold") for i in range(12)]
+    spark.createDataFrame(customers, tables.customers.schema).write.mode("overwrite").parquet(f"{scratch}/customers.parquet")
+    rows = lambda df: sorted(map(str, df.collect()))
+    want = rows(report(spark, scratch))
+    monkeypatch.setattr(joins, "join_customers", partial(joins.join_customers, max_rows=11))
+    found = report(spark, scratch)
+    assert "SortMergeJoin" not in plan_of(found) and "hashpartitioning(customer_id" not in plan_of(found)
+    assert rows(found) == want and want
