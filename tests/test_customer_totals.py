@@ -101,6 +101,7 @@ def test_many_customers_are_joined_like_few(spark, far_apart):
     reports.filter_labels,
     loads.replace_year_extract,
     reports.top_occupation_lines,
+    reports.narrow_fact_types,
 ])
 def test_many_customers_leave_the_lines_where_they_are(spark, scratch, monkeypatch, report):
     tables = edge_tables(spark)
