@@ -102,6 +102,7 @@ def test_many_customers_are_joined_like_few(spark, far_apart):
     loads.replace_year_extract,
     reports.top_occupation_lines,
     reports.narrow_fact_types,
+    reports.filter_years,
 ])
 def test_many_customers_leave_the_lines_where_they_are(spark, scratch, monkeypatch, report):
     tables = edge_tables(spark)
