@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tillsight.llm import embeddings
 
@@ -55,3 +56,19 @@ def test_rows_without_ids_and_empty_tables(spark):
     found = sorted((tuple(r) for r in embeddings.link_embeddings(rows).collect()), key=str)
     assert found == [(5, 1, 5, True), (7, 1, 5, False), (None, 0, None, True)]
     assert embeddings.link_embeddings(rows.limit(0)).count() == 0
+
+
+def test_a_tile_is_compared_with_itself_in_any_order_of_its_rows(spark):
+    rows = [(n, 1, [1.0, x], (1, 2, 0)) for n, x in enumerate([0.0, 0.1, 5.0, 0.2, 9.0])]
+    schema = "node long, copies long, embedding array<float>, tile_key struct<label int, dims int, tile int>"
+    orders = [spark.createDataFrame(r, schema).coalesce(1) for r in (rows, rows[::-1])]
+
+    class Tiles:
+        """One table whose rows come in another order each time that it is joined."""
+
+        def join(self, *args):
+            return orders.pop().join(*args)
+
+    pairs = F.broadcast(orders[0].select(F.col("tile_key").alias("a"), F.col("tile_key").alias("b")).limit(1))
+    found = embeddings.tile_links(pairs, Tiles(), {}, 0.93).collect()
+    assert {r.node: r.links for r in found} == {0: 2, 1: 2, 3: 2, 2: 1, 4: 1}

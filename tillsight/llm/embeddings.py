@@ -122,7 +122,7 @@ def tile_links(pairs: DataFrame, tiles: DataFrame, directions: dict[int, np.ndar
         both = left if itself else pa.concat_tables([left, right])
         copies, nodes = np.asarray(both["copies"]), np.asarray(both["node"])
         links, root, beyond = np.zeros(len(both), np.int64), np.arange(len(both)), 0 if itself else len(left)
-        others = blocks(right)
+        others = blocks(left if itself else right)  # the same rows can arrive in another order on the right
         for p, own in enumerate(blocks(left)):
             for q, other in enumerate(others):
                 if itself and q < p:
