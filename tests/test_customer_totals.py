@@ -116,3 +116,18 @@ def test_many_customers_leave_the_lines_where_they_are(spark, scratch, monkeypat
     found = report(spark, scratch)
     assert "SortMergeJoin" not in plan_of(found) and "hashpartitioning(customer_id" not in plan_of(found)
     assert rows(found) == want and want
+
+
+def test_loads_of_several_extracts_number_their_customers_once(spark, scratch, monkeypatch):
+    tables, made, label_numbers = edge_tables(spark), [], joins.label_numbers
+    for name in FACT_TABLES:
+        getattr(tables, name).write.parquet(f"{scratch}/{name}.parquet")
+    # Every id is listed twice, and a customer has no id.
+    customers = tables.customers.union(tables.customers).union(tables.customers.limit(1).withColumn("customer_id", F.lit(None)))
+    customers.write.mode("overwrite").parquet(f"{scratch}/customers.parquet")
+    rows = lambda df: sorted(map(str, df.collect()))
+    want = rows(loads.replace_year_extract(spark, scratch))
+    monkeypatch.setattr(joins, "join_customers", partial(joins.join_customers, max_rows=8))
+    monkeypatch.setattr(joins, "label_numbers", lambda customers: made.append(1) or label_numbers(customers))
+    assert rows(loads.replace_year_extract(spark, scratch)) == want
+    assert len(made) == 1
