@@ -4,13 +4,14 @@ import datetime as dt
 import glob
 import json
 import os
+import re
 from dataclasses import replace
 
 from pyspark.sql import functions as F
 
 from tillsight.operators import ranking
 from tillsight.plans import loads
-from tillsight.plans.fact import fact_from
+from tillsight.plans.fact import fact_from, sales_fact_of
 from tillsight.sources.versioned import VersionedTable
 
 from tests.edge_tables import edge_tables
@@ -79,3 +80,13 @@ def test_export_keeps_null_fields(spark, scratch):
                for r in records)
     assert any(r["product_brand"] is None for r in records)
     assert os.path.isdir(f"{scratch}/json")
+
+
+def test_fact_reaches_its_monthly_folders_in_order(spark, odd_dir, scratch, monkeypatch):
+    handed, write = [], loads.write_sales_fact
+    monkeypatch.setattr(loads, "write_sales_fact", lambda fact, out: handed.append(fact) or write(fact, out))
+    written = loads.build_sales_fact(spark, odd_dir, f"{scratch}/fact")
+    order = handed[0]._jdf.queryExecution().sparkPlan().outputOrdering().toString()
+    assert re.search(r"\(year#\d+ ASC.*, month#\d+ ASC", order)  # wide rows need no sort
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(written) == rows(loads.reported(sales_fact_of(spark, odd_dir)))

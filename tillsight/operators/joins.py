build_sales_fact: sort lines by month before they become wide

Symptom: The fact is written in monthly folders, so each task sorted its finished rows of 28 columns and spilled them to disk.
Evidence: Over 30 times sf0.1 (19.3 million lines, local[6], 3 GB heap): 2,391 MB spilled, 501 CPU seconds, up to 280 MB of execution memory in a task. Over 10 times sf0.1 (the profiler): 252 MB in a task, none spilled, 1482 CPU seconds a GB.
Fix: Lines are sorted while they have only their six columns. The joins keep that order, so the wide rows are not sorted. Lines that have to be shuffled to their customers are sorted when written, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1798 -> 1861 s, shuffle 0.11 -> 0.11 GB, spill 6.56 -> 0.00 GB, read 2.83 -> 2.82 GB, longest task 57 -> 68 s, peak JVM execution memory of a task 894 -> 357 MB; at 6 GB of input CPU 9065 -> 9011 s, shuffle 0.65 -> 0.65 GB, spill 43.76 -> 0.00 GB, read 16.83 -> 16.77 GB, longest task 96 -> 88 s, peak JVM execution memory of a task 2142 -> 565 MB; with hot keys, at 1 GB of input CPU 1919 -> 1644 s, shuffle 0.11 -> 0.11 GB, spill 6.47 -> 0.00 GB, read 2.78 -> 2.78 GB, longest task 62 -> 48 s, peak JVM execution memory of a task 928 -> 357 MB.

@@ -124,11 +124,24 @@ FACT_COLUMNS = [
 ]
 
 
-def dated_lines(lines: DataFrame) -> DataFrame:
-    """Parse the sale date text and add its parts; unreadable dates become NULL."""
-    return with_date_columns(
-        lines.withColumn("transaction_date", parse_dates("transaction_date")),
-        "transaction_date")
+def dated_lines(lines: DataFrame, by_month: bool = False) -> DataFrame:
+    """Parse the sale date text and add its parts; unreadable dates become NULL.
+
+    With ``by_month``, the lines of each task come sorted by year and month.
+    """
+    dated = lines.withColumn("transaction_date", parse_dates("transaction_date"))
+    return with_date_columns(sorted_by_month(dated) if by_month else dated, "transaction_date")
+
+
+def sorted_by_month(lines: DataFrame) -> DataFrame:
+    """Sort the lines of each task by year and month while they have few columns.
+
+    A table partitioned by month is written from sorted rows. Broadcast joins keep this order, so the wide
+    rows need no sort. Spark drops a sort that has only joins after it, but not one whose rows are counted:
+    query listeners get the count as ``sales lines``.
+    """
+    return lines.sortWithinPartitions(F.year("transaction_date"), F.month("transaction_date")).observe(
+        "sales lines", F.count(F.lit(1)).alias("lines"))
 
 
 CUSTOMER_LABELS = ["gender", "education", "occupation", "member_card"]
@@ -169,6 +182,10 @@ class CustomerLabels:
         """Rows of the larger table of ``numbers``."""
         return max(table.count() for table in self.numbers)
 
+    def can_broadcast(self, max_rows: int = BROADCAST_ROWS) -> bool:
+        """True if lines meet their customer without a shuffle."""
+        return is_bounded(self.rows, max_rows) or self.largest <= max_rows
+
 
 def join_customers(lines: DataFrame, customers: DataFrame | CustomerLabels, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Sales lines with the labels of their customer, without a shuffle of the lines.
@@ -181,7 +198,7 @@ def join_customers(lines: DataFrame, customers: DataFrame | CustomerLabels, max_
         customers = CustomerLabels(customers)
     if is_bounded(customers.rows, max_rows):
         return lines.join(F.broadcast(customers.rows), "customer_id", "left")
-    if customers.largest > max_rows:
+    if not customers.can_broadcast(max_rows):
         return join_dimension(lines, customers.rows, "customer_id", max_rows)
     blocks, labels = customers.numbers
     numbered = (lines.withColumn("customer_block", id_block("customer_id")).join(F.broadcast(blocks), "customer_block", "left")
@@ -190,9 +207,14 @@ def join_customers(lines: DataFrame, customers: DataFrame | CustomerLabels, max_
 
 
 def line_fact(lines: DataFrame, products: DataFrame, stores: DataFrame, regions: DataFrame,
-              customers: DataFrame | CustomerLabels | None = None) -> DataFrame:
-    """Lines with dates, product, store and region, and their customer if given. Labels are as stored."""
-    lines = dated_lines(lines)
+              customers: DataFrame | CustomerLabels | None = None, by_month: bool = False) -> DataFrame:
+    """Lines with dates, product, store and region, and their customer if given. Labels are as stored.
+
+    ``by_month`` is for tables written by month. Lines that are shuffled to their customer are sorted when written.
+    """
+    if isinstance(customers, DataFrame):
+        customers = CustomerLabels(customers)
+    lines = dated_lines(lines, by_month and (customers is None or customers.can_broadcast()))
     if customers is not None:
         lines = join_customers(lines, customers)
     prod = products.select("product_id", "product_name", "product_brand",
@@ -206,15 +228,16 @@ def line_fact(lines: DataFrame, products: DataFrame, stores: DataFrame, regions:
 
 def sales_fact(lines: DataFrame, customers: DataFrame | CustomerLabels, products: DataFrame,
                stores: DataFrame, regions: DataFrame, fill_labels: bool = True,
-               keep: Iterable[str] = ()) -> DataFrame:
+               keep: Iterable[str] = (), by_month: bool = False) -> DataFrame:
     """The wide sales fact: lines with dates, customer, product, store and region.
 
     ``lines`` are raw extract rows. Money columns are exact decimals; see
     ``cleaning.reported`` for the double form. With ``fill_labels`` the nine
     labels are filled with 'Unknown' and stripped. ``keep`` names extra line
-    columns to carry, such as the source extract.
+    columns to carry, such as the source extract. ``by_month`` makes the fact
+    ready to be written partitioned by year and month.
     """
-    fact = line_fact(lines, products, stores, regions, customers)
+    fact = line_fact(lines, products, stores, regions, customers, by_month)
     if fill_labels:
         fact = fill_unknown(fact, FACT_LABELS)
     return fact.select(*FACT_COLUMNS, *keep)

@@ -21,11 +21,11 @@ def sales_lines(tables: RetailTables, tag: bool = False) -> DataFrame:
     return tagged_extracts(ex) if tag else union_extracts(ex.values())
 
 
-def fact_from(tables: RetailTables, fill_labels: bool = True, tag: bool = False) -> DataFrame:
+def fact_from(tables: RetailTables, fill_labels: bool = True, tag: bool = False, by_month: bool = False) -> DataFrame:
     """The wide sales fact (exact decimal money) of the given tables."""
     return sales_fact(sales_lines(tables, tag), tables.customers, tables.products,
                       tables.stores, tables.regions, fill_labels=fill_labels,
-                      keep=("source_extract",) if tag else ())
+                      keep=("source_extract",) if tag else (), by_month=by_month)
 
 
 def sampled_fact_of(spark: SparkSession, root: str, fraction: float = 0.1) -> DataFrame:
