@@ -1,6 +1,7 @@
 """Streaming jobs survive a stop and restart without losing or repeating lines."""
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
@@ -73,6 +74,20 @@ def test_late_lines_sum_each_batch_once_from_few_columns(spark, scratch, monkeyp
     assert handed == [["transaction_date", "late", "sales", "posted_at"]]
 
 
+def test_late_lines_join_only_customers_listed_again(spark, scratch, monkeypatch):
+    tables, joined, fact = edge_tables(spark), [], Dimensions.fact
+    tables.transactions_1997.coalesce(1).write.parquet(f"{scratch}/landing")
+    # Customer 2 is listed three times, and two customers have no id.
+    second, nobody = tables.customers.where("customer_id = 2"), tables.customers.limit(1).withColumn("customer_id", F.lit(None))
+    customers = tables.customers.union(second).union(second).union(nobody).union(nobody)
+    monkeypatch.setattr(Dimensions, "fact", lambda dims, lines: joined.append(dims.customers) or fact(dims, lines))
+    rows = run_late_lines(spark, f"{scratch}/landing", replace(_dims(tables), customers=customers), f"{scratch}/job", glob="*.parquet")
+    want = fact_from(replace(tables, customers=customers)).where("year = 1997").groupBy("transaction_date").agg(
+        F.sum("sales").cast("double"), F.count("*"))
+    assert sorted(map(tuple, rows.select("transaction_date", "on_time_sales", "on_time_lines").collect())) == sorted(map(tuple, want.collect()))
+    assert [{r.customer_id for r in c.collect()} for c in joined] == [{2}]
+
+
 def test_days_with_late_lines_only_move_the_clock(spark):
     posted = dt.datetime(1997, 2, 1)
     lines = spark.createDataFrame(

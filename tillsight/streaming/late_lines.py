@@ -13,10 +13,13 @@ assumes lines arrive in posting order, as a live feed delivers them.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.measures import money_sum
+from tillsight.operators.joins import CUSTOMER_LABELS
 from tillsight.session import materialize
 from tillsight.sources.versioned import VersionedTable
 from tillsight.streaming.common import sales_file_stream
@@ -49,12 +52,20 @@ def day_totals(lines: DataFrame) -> DataFrame:
         F.max(F.unix_seconds("posted_at")).alias("posted_until"))
 
 
+def listed_again(customers: DataFrame) -> DataFrame:
+    """Customers whose id is listed more than once. Lines join each of them, so they count that often."""
+    again = customers.groupBy("customer_id").count().where("count > 1")
+    return customers.join(again, "customer_id", "left_semi")
+
+
 def run_late_lines(spark: SparkSession, source_dir: str, dims: Dimensions, job_dir: str,
                    glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
     """Process every arrived file; return on-time and late totals per sale day.
 
     ``day_status`` in the job's folder holds the on-time totals with a flag for the days that are final.
     """
+    # No customer label is kept, so all other customers would be read and sent out for every batch in vain.
+    dims = replace(dims, customers=materialize(listed_again(dims.customers.select("customer_id", *CUSTOMER_LABELS))))
     lines = classify(dims.fact(sales_file_stream(spark, source_dir, glob, files_per_batch)))
 
     late_query = (lines.where("late")
